@@ -181,9 +181,29 @@ def cards(page: Column, card: Selector, heading: Selector) -> Column:
     return F.flatten(let(stretches, paired))
 
 
+def cards_and_headings(page: Column, card: Selector, heading: Selector) -> Column:
+    """Both kinds of element in page order: the ``kind``, a card's ``href``, a heading's ``text``."""
+
+    def describe(stretch: Column) -> Column:
+        is_card = has_element(stretch, card)
+        return F.struct(
+            F.when(is_card, "card").otherwise("heading").alias("kind"),
+            F.when(is_card, _href(stretch)).alias("href"),
+            element_text(stretch, heading).alias("text"),
+        )
+
+    start = f"(?:{card.start_pattern}|{heading.start_pattern})"
+    return F.transform(_matches(page, start + _until(start)), describe)
+
+
+def _unescape(text: str) -> str:
+    # Python refuses to parse thousands of digits, and eight are already beyond Unicode.
+    bounded = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)
+    return html.unescape(bounded).replace(_BLANK, "")
+
+
 def _decode(texts: pa.Array) -> pa.Array:
-    decoded = [text and html.unescape(text).replace(_BLANK, "") for text in texts.to_pylist()]
-    return pa.array(decoded, texts.type)
+    return pa.array([text and _unescape(text) for text in texts.to_pylist()], texts.type)
 
 
 def plain_text(extracted: Column) -> Column:

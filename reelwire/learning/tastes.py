@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from reelwire.functions.arrays import literal_array
 from reelwire.operators.skew import lookup_join
-from reelwire.ratings.genres import genre_columns
+from reelwire.ratings.genres import genre_flags
 from reelwire.schemas import DOUBLE
 from reelwire.scratch import materialize_counted, materialize_measured
 
@@ -21,8 +21,9 @@ TOLERANCE = 0.005
 
 def genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, their ``entry_count`` of rated genres and each genre's share as ``profile``."""
-    flags = [F.col(f"`{flag}`") for flag in genre_columns(movies).values()]
-    rated = lookup_join(ratings.select("user_id", "movie_id"), movies.select("movie_id", *flags), "movie_id")
+    flags = genre_flags(movies).values()
+    picks = ratings.select("user_id", "movie_id")
+    rated = lookup_join(picks, movies.select("movie_id", *flags), "movie_id")
     entries = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
     return (
         rated.groupBy("user_id")

@@ -127,6 +127,11 @@ def follow_links(links: DataFrame, pages: DataFrame, layouts: Sequence[Layout] =
     )
 
 
+def first_usable(usable: DataFrame, max_articles: int = MAX_ARTICLES) -> DataFrame:
+    """The first ``max_articles`` of each visit's usable links."""
+    return top_per_group(usable, VISIT, ["link_pos"], max_articles).drop("rank")
+
+
 def articles_from_pages(
     tickers: DataFrame,
     sources: DataFrame,
@@ -139,7 +144,7 @@ def articles_from_pages(
     links = wanted_links(tickers, sources, pages, layouts, max_articles, max_cards)
     usable = follow_links(materialize(links), pages, layouts)
     if any(layout.kind == FEED for layout in layouts):
-        usable = top_per_group(usable, VISIT, ["link_pos"], max_articles).drop("rank")
+        usable = first_usable(usable, max_articles)
     return extraction.with_title_and_text(usable).drop("article", "kind")
 
 

@@ -16,7 +16,8 @@ NO_TITLE = "No Title"
 
 def brought_page() -> Column:
     """Whether a row of the fetch log holds a usable page; never null."""
-    return F.coalesce(F.col("status") < FIRST_ERROR_STATUS, F.lit(False)) & F.col("html").isNotNull()
+    status = F.col("status")
+    return status.isNotNull() & (status < FIRST_ERROR_STATUS) & F.col("html").isNotNull()
 
 
 def fetched_pages(fetches: DataFrame) -> DataFrame:

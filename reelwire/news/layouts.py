@@ -41,6 +41,12 @@ class FeedLayout:
         links = markup.cards(markup.outline(html, self.card, self.heading), self.card, self.heading)
         return F.when(markup.may_contain(html, self.card), links)
 
+    def elements(self, html: Column) -> Column:
+        """The cards and headings unpaired, which shows a heading or card that lacks the other."""
+        page = markup.outline(html, self.card, self.heading)
+        has_any = markup.may_contain(html, self.card) | markup.may_contain(html, self.heading)
+        return F.when(has_any, markup.cards_and_headings(page, self.card, self.heading))
+
 
 Layout = SearchLayout | FeedLayout
 

@@ -120,6 +120,10 @@ def _tile_products(cells: DataFrame, busy: HotKeys, threshold: int) -> DataFrame
     return tiles.groupBy("low", "high", "shard").applyInArrow(multiply, PAIRS)
 
 
+def _sum_up(parts: DataFrame, threshold: int) -> DataFrame:
+    return parts.groupBy("item_x", "item_y").agg(*moments.merged()).where(F.col("n") >= threshold)
+
+
 def _contributions(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """What the owners of ``cells`` add to each of the given pairs."""
     x = cells.select("owner", F.col("item").alias("item_x"), F.col("value").alias("x"))
@@ -142,13 +146,11 @@ def pair_moments(
     """
     busy = HotKeys.above(cells, ["owner"], busy_owner_cells)
     blocked = _assign_blocks(cells, min_shared)
-    if busy:
-        busiest = busy.table.orderBy(F.desc(SHARDS), "owner").limit(min_shared // 2).collect()
-        is_set_aside = F.col("owner").isin([row.owner for row in busiest])
-        candidates = materialize(
-            _tile_products(blocked.where(~is_set_aside), busy, min_shared - len(busiest))
-        )
-        parts = candidates.unionByName(_contributions(candidates, blocked.where(is_set_aside)))
-    else:
-        parts = _tile_products(blocked, busy, min_shared)
-    return parts.groupBy("item_x", "item_y").agg(*moments.merged()).where(F.col("n") >= min_shared)
+    if not busy:
+        return _sum_up(_tile_products(blocked, busy, min_shared), min_shared)
+
+    busiest = busy.table.orderBy(F.desc(SHARDS), "owner").limit(min_shared // 2).collect()
+    is_set_aside, lowered = F.col("owner").isin([row.owner for row in busiest]), min_shared - len(busiest)
+    candidates = materialize(_sum_up(_tile_products(blocked.where(~is_set_aside), busy, lowered), lowered))
+    completed = candidates.unionByName(_contributions(candidates, blocked.where(is_set_aside)))
+    return _sum_up(completed, min_shared)

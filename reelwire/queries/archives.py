@@ -15,7 +15,8 @@ def expand_archives(
     """Unpack the archives not yet unpacked, and list all members and corrupt archives."""
     zips = read_input(spark, data_dir, "dataset_archives")
     path = f"{output_folder(spark, output)}/members"
-    return archives.manifest(archives.expand_archives(spark, zips, path, strict=strict).read())
+    table = archives.expand_archives(spark, zips, path, archives.require_sound if strict else None)
+    return archives.manifest(table.read())
 
 
 def load_dataset(

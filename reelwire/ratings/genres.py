@@ -13,24 +13,24 @@ from reelwire.ratings.totals import MIN_RATINGS, add_up, mean_rating, rating_tot
 from reelwire.scratch import materialize
 
 GENRE_PREFIX = "genre_"
-UNKNOWN_GENRE = "genre_unknown"
+UNKNOWN_GENRE = "unknown"
 REACH_SKETCH_BITS = 14
 
 
-def flag_columns(movies: DataFrame) -> list[str]:
-    """All flag columns, found by name so that added genres are picked up."""
-    return [name for name in movies.columns if GENRE_PREFIX in name]
+def all_flags(movies: DataFrame) -> dict[str, Column]:
+    """Every flag column by genre name, in name order. Added flags are picked up by their prefix."""
+    found = {name.replace(GENRE_PREFIX, ""): name for name in movies.columns if GENRE_PREFIX in name}
+    return {genre: F.col(f"`{found[genre]}`") for genre in sorted(found)}
 
 
-def genre_columns(movies: DataFrame) -> dict[str, str]:
-    """Each real genre's name and flag column, in name order."""
-    flags = [name for name in flag_columns(movies) if name != UNKNOWN_GENRE]
-    return dict(sorted((name.replace(GENRE_PREFIX, ""), name) for name in flags))
+def genre_flags(movies: DataFrame) -> dict[str, Column]:
+    """The flags that stand for a real genre."""
+    return {genre: flag for genre, flag in all_flags(movies).items() if genre != UNKNOWN_GENRE}
 
 
 def genre_list(movies: DataFrame) -> Column:
     """The sorted names of a movie's genres: those whose flag is exactly 1."""
-    named = [F.when(F.col(f"`{flag}`") == 1, name) for name, flag in genre_columns(movies).items()]
+    named = [F.when(flag == 1, genre) for genre, flag in genre_flags(movies).items()]
     return F.array_compact(F.array(*named).cast("array<string>")).alias("genres")
 
 

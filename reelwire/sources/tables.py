@@ -8,7 +8,8 @@ the folders that then make up the table. The file system must rename folders ato
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,6 @@ def _version_of(folder: str) -> int:
     return int(folder.split("/")[0][1:])
 
 
-def _in_partitions(folder: str, values: Iterable) -> bool:
-    return folder.endswith(tuple(f"/{PARTITION_COLUMN}={value}" for value in values))
-
-
 class Table:
     """A table as it stood when it was opened, together with the changes made through this object.
 
@@ -64,39 +61,54 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, *, after_version: int = 0, partitions: Iterable | None = None) -> DataFrame:
-        """The table's rows, or only those written after a version or lying in some partitions."""
+    def read(self, after_version: int = 0) -> DataFrame:
+        """The table's rows, or only those written after a version."""
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written at {self._root.path}")
-        paths = [
-            f"{self._root.path}/{folder}"
-            for folder in self._folders
-            if _version_of(folder) > after_version
-            and (partitions is None or _in_partitions(folder, partitions))
-        ]
-        if not paths:
-            return literal_frame(self._spark, [], self.schema)
-        return self._spark.read.schema(self.schema).parquet(*paths)
+        newer = [folder for folder in self._folders if _version_of(folder) > after_version]
+        return self._read_folders(newer, self.schema)
 
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists:
-            self._commit(self._new_staging(), self.schema, [], {})
+            with self._staging() as staging:
+                self._commit(staging, self.schema, [])
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Add rows and return their number. No rows and no progress leave the table untouched."""
-        return self._write(rows, self._folders, progress, skip_empty=not progress)
+    def append(
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> int:
+        """Add rows and return their number. No rows and no progress leave the table untouched.
+
+        ``check`` sees the written rows before they are committed, and rejects them by raising.
+        """
+        with self._staging() as staging:
+            count = self._write(rows, staging)
+            if check:
+                check(self._read_folders([staging], rows.schema))
+            if count or progress:
+                self._commit(staging, rows.schema, [*self._folders, self._next_folder], progress)
+        return count
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Make ``rows`` the whole table and return their number. They may be read from it."""
-        return self._write(rows, [], progress)
+        with self._staging() as staging:
+            count = self._write(rows, staging)
+            self._commit(staging, rows.schema, [self._next_folder], progress)
+        return count
 
-    def replace_partitions(
-        self, rows: DataFrame, partition: Column, values: list, progress: Progress | None = None
-    ) -> int:
+    def replace_partitions(self, rows: DataFrame, partition: Column, values: list) -> int:
         """Make ``rows`` the content of the partitions with these integer or date values."""
-        kept = [folder for folder in self._folders if not _in_partitions(folder, values)]
-        return self._write(rows, kept, progress, partition=partition)
+        replaced = {f"{PARTITION_COLUMN}={value}" for value in values}
+        kept = [folder for folder in self._folders if folder.split("/")[-1] not in replaced]
+        with self._staging() as staging:
+            count = self._write(rows.withColumn(PARTITION_COLUMN, partition), staging, PARTITION_COLUMN)
+            filled = replaced.intersection(Folder(self._spark, f"{self._root.path}/{staging}").names())
+            added = [f"{self._next_folder}/{name}" for name in sorted(filled)]
+            self._commit(staging, rows.schema, kept + added)
+        return count
 
     def drop_own_superseded(self, keep: int = 3) -> None:
         """Remove versions that this object wrote and replaced, sparing the last few for readers."""
@@ -106,42 +118,36 @@ class Table:
             self._root.remove_own(_version_folder(version))
             self._own_versions.remove(version)
 
-    @staticmethod
-    def _new_staging() -> str:
-        return f"_staging-{uuid.uuid4().hex}"
+    @property
+    def _next_folder(self) -> str:
+        return _version_folder(self.version + 1)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kept: list[str],
-        progress: Progress | None,
-        partition: Column | None = None,
-        skip_empty: bool = False,
-    ) -> int:
-        staging, target = self._new_staging(), _version_folder(self.version + 1)
-        path = f"{self._root.path}/{staging}"
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        """A fresh folder name; whatever is still there at the end was never committed."""
+        name = f"_staging-{uuid.uuid4().hex}"
         try:
-            if partition is None:
-                counted.write.parquet(path)
-                added = [target]
-            else:
-                labelled = counted.withColumn(PARTITION_COLUMN, partition)
-                labelled.write.partitionBy(PARTITION_COLUMN).parquet(path)
-                names = Folder(self._spark, path).names()
-                added = [f"{target}/{name}" for name in names if name.startswith(PARTITION_COLUMN)]
-            if written.get["rows"] or not skip_empty:
-                self._commit(staging, rows.schema, kept + added, progress or {})
+            yield name
         finally:
-            self._root.remove_own(staging)
+            self._root.remove_own(name)
+
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return literal_frame(self._spark, [], schema)
+        paths = [f"{self._root.path}/{folder}" for folder in folders]
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, staging: str, partition_by: str | None = None) -> int:
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self._root.path}/{staging}", partitionBy=partition_by)
         return written.get["rows"]
 
     def _commit(
-        self, staging: str, schema: StructType, folders: list[str], progress: Progress
+        self, staging: str, schema: StructType, folders: list[str], progress: Progress | None = None
     ) -> None:
-        target = _version_folder(self.version + 1)
-        progress = self.progress | progress
+        target = self._next_folder
+        progress = self.progress | (progress or {})
         contents = {"schema": schema.jsonValue(), "folders": folders, "progress": progress}
         conflict = ConcurrentWrite(f"another writer changed {self._root.path}; run the job again")
         if self._root.has(target):
