@@ -51,7 +51,8 @@ def _news(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of ratings archives and publish the four reports."""
-    job = RatingsJob(spark, args.archives, args.target, args.output, args.strict, args.member_folder)
+    options = {"strict": args.strict, "member_folder": args.member_folder}
+    job = RatingsJob(spark, args.archives, args.target, args.output, **options)
     return job.run().orderBy("report", "rank", "label", "age_group")
 
 
@@ -86,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         "--model": dict(help="saved sentiment model to use instead of the word lists"),
         "--max-articles": dict(type=int, default=MAX_ARTICLES, help="per ticker and source"),
         "--store": dict(required=True, help="the score store, created if missing"),
-        "--archives": dict(required=True, help="folder of ZIP files"),
+        "--archives": dict(required=True, help="folder of ZIP files, or the URL of one"),
         "--member-folder": dict(default=MEMBER_FOLDER, help="folder of the files in an archive"),
         "--target": dict(required=True, help="title to find similar titles for"),
         "--output": dict(required=True, help="folder for the tables"),

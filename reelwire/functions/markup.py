@@ -111,7 +111,8 @@ def _up_to_end(following: Column, selector: Selector) -> Column:
         inside = F.aggregate(rest(pieces), start, advance)["inside"]
         return F.array_join(F.slice(pieces, 1, inside), "")
 
-    return let(_matches(F.concat(F.lit(_BLANK), following), rf"(?:\A|{tag}){_until(tag)}"), join_inner)
+    cut_at_tags = _matches(F.concat(F.lit(_BLANK), following), rf"(?:\A|{tag}){_until(tag)}")
+    return let(cut_at_tags, join_inner)
 
 
 def _content(page: Column, selector: Selector) -> Column:
@@ -182,7 +183,7 @@ def cards(page: Column, card: Selector, heading: Selector) -> Column:
 
 
 def cards_and_headings(page: Column, card: Selector, heading: Selector) -> Column:
-    """Both kinds of element in page order: the ``kind``, a card's ``href``, a heading's ``text``."""
+    """Both in page order, each with its ``kind`` and a card's ``href`` or heading's ``text``."""
 
     def describe(stretch: Column) -> Column:
         is_card = has_element(stretch, card)

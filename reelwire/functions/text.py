@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space plus U+001C to U+001F. Spark's ``trim`` and ``\s`` know only a few of them.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_WHITESPACE_CLASS = r"\p{IsWhite_Space}\x1C-\x1F"
 
 # How much of an article's text, besides its title, decides whether it repeats another.
 CONTENT_KEY_CHARS = 200
 
-_OTHER_SPACE = (
-    r"\t-\r\x1C-\x1F\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
-
 
 def strip_whitespace(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
@@ -20,12 +17,12 @@ def strip_whitespace(text: Column) -> Column:
 
 def collapse_whitespace(text: Column) -> Column:
     """Replace each stretch of white space with one space. Lone spaces are not even matched."""
-    return F.regexp_replace(text, f"[ {_OTHER_SPACE}](?:[ {_OTHER_SPACE}]++|(?<! ))", " ")
+    return F.regexp_replace(text, f"[{_WHITESPACE_CLASS}](?:[{_WHITESPACE_CLASS}]++|(?<! ))", " ")
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space."""
-    return text.isNull() | ~text.rlike(f"[^ {_OTHER_SPACE}]")
+    return text.isNull() | ~text.rlike(f"[^{_WHITESPACE_CLASS}]")
 
 
 def content_key(title: Column, text: Column, chars: int | None = CONTENT_KEY_CHARS) -> Column:
@@ -40,4 +37,4 @@ def content_hash(title: Column, text: Column, chars: int | None = CONTENT_KEY_CH
 
 def words(text: Column) -> Column:
     """The lower-cased words and sentence-ending marks of a text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++|[.!?;]"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{javaLetterOrDigit}++|[.!?;]"), 0)

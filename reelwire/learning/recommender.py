@@ -85,7 +85,8 @@ class TasteGroups:
         movies = picks.select("movie_id").distinct().withColumn("log_shares", noise)
         with edges_by(picks, "movie_id") as with_movies, edges_by(picks, "user_id") as with_users:
             for _ in range(iterations):
-                movies = _movie_shares(with_users(_best_groups(with_movies(movies), groups)), groups)
+                users = _best_groups(with_movies(movies), groups)
+                movies = _movie_shares(with_users(users), groups)
         return cls(movies, groups)
 
     def save(self, path: str) -> None:

@@ -26,7 +26,7 @@ def _words_and_pairs(text: Column) -> Column:
     """Words and pairs of neighbours; the pairs tell ``raised costs`` from ``raised profits``."""
 
     def with_pairs(tokens: Column) -> Column:
-        pairs = F.zip_with(tokens, rest(tokens), lambda first, then: F.concat(first, F.lit(" "), then))
+        pairs = F.zip_with(tokens, rest(tokens), lambda a, b: F.concat(a, F.lit(" "), b))
         return F.concat(tokens, F.array_compact(pairs))
 
     return let(words(text), with_pairs)

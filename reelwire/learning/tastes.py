@@ -41,10 +41,11 @@ def _with_nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
         return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
     distances = F.transform(literal_array(centres, ArrayType(DOUBLE)), squared_distance)
+    nearest = F.array_position("distances", F.col("distance")) - 1
     return (
         profiles.withColumn("distances", distances)
         .withColumn("distance", F.array_min("distances"))
-        .withColumn("cluster_id", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
+        .withColumn("cluster_id", nearest.cast("int"))
         .drop("distances")
     )
 

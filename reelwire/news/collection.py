@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwire.news import extraction
 from reelwire.news.layouts import FEED, LAYOUTS, SEARCH, Layout
 from reelwire.news.listings import VISITING_ORDER, named_tickers, ticker_listings, visited_sources
-from reelwire.operators.frames import union_all
+from reelwire.operators.frames import fits_broadcast, union_all
 from reelwire.operators.ranking import keep_first, top_per_group
 from reelwire.operators.skew import lookup_join
 from reelwire.scratch import materialize
@@ -37,7 +37,7 @@ def link_parts(layouts: Sequence[Layout] = LAYOUTS) -> dict[str, Column]:
 def article_parts(layouts: Sequence[Layout] = LAYOUTS) -> dict[str, Column]:
     """The ``<kind>_article`` columns of a parsed page."""
     html = F.col("html")
-    return {f"{layout.kind}_article": extraction.article_in(html, layout.body) for layout in layouts}
+    return {f"{each.kind}_article": extraction.article_in(html, each.body) for each in layouts}
 
 
 def for_kind(layouts: Sequence[Layout], value: Callable[[str], Column]) -> Column:
@@ -74,7 +74,8 @@ def listed_links(
     )
     found = lookup_join(listings.where(F.col("kind") == kind), listed, "url")
     rows = extraction.one_row_per_link(found, F.col("links"), *found.drop("url", "links").columns)
-    return rows.withColumn("url", F.concat("url_prefix", "href") if kind == SEARCH else F.col("href"))
+    target = F.concat("url_prefix", "href") if kind == SEARCH else F.col("href")
+    return rows.withColumn("url", target)
 
 
 def search_links(
@@ -115,11 +116,16 @@ def wanted_links(
     return union_all(per_kind).select(_LINK_COLUMNS).where(F.col("url").isNotNull())
 
 
-def follow_links(links: DataFrame, pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def follow_links(
+    links: DataFrame, pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
     """The links whose page, in the same run, has an ``article`` in the layout of their source."""
     parts = [f"{layout.kind}_article" for layout in layouts]
     with_article = pages.where(F.coalesce(*parts).isNotNull()).select(*PAGE, *parts)
     article = for_kind(layouts, lambda kind: F.col(f"{kind}_article"))
+    if not fits_broadcast(with_article):
+        # The join will read the links twice, the first time to find much-linked pages.
+        links = materialize(links)
     return (
         lookup_join(links, with_article, PAGE)
         .select(*links.columns, article.alias("article"))
@@ -142,7 +148,7 @@ def articles_from_pages(
 ) -> DataFrame:
     """``collect_articles`` from pages that are already parsed."""
     links = wanted_links(tickers, sources, pages, layouts, max_articles, max_cards)
-    usable = follow_links(materialize(links), pages, layouts)
+    usable = follow_links(links, pages, layouts)
     if any(layout.kind == FEED for layout in layouts):
         usable = first_usable(usable, max_articles)
     return extraction.with_title_and_text(usable).drop("article", "kind")

@@ -54,12 +54,12 @@ def with_title_and_text(rows: DataFrame) -> DataFrame:
     return decoded.withColumn("title", title)
 
 
-def one_row_per_link(rows: DataFrame, links: Column, *keep: str | Column) -> DataFrame:
+def one_row_per_link(rows: DataFrame, links: Column, *keep: str) -> DataFrame:
     """Spread a layout's links into rows of ``link_pos``, from 1, and the link's decoded fields."""
     spread_out = rows.select(*keep, F.posexplode(links).alias("pos", "link"))
     fields = spread_out.schema["link"].dataType.names
     return spread_out.select(
-        *spread_out.columns[:-2],
+        *keep,
         (F.col("pos") + 1).alias("link_pos"),
         *[markup.plain_text(F.col("link")[name]).alias(name) for name in fields],
     )
@@ -67,8 +67,8 @@ def one_row_per_link(rows: DataFrame, links: Column, *keep: str | Column) -> Dat
 
 def extract_links(fetches: DataFrame, layout: Layout) -> DataFrame:
     """Every link of the layout on every fetched page, repeated fetches included."""
-    listing_url = F.col("url").alias("listing_url")
-    links = one_row_per_link(fetched_pages(fetches), layout.links(F.col("html")), "fetch_id", listing_url)
+    pages = fetched_pages(fetches).withColumnRenamed("url", "listing_url")
+    links = one_row_per_link(pages, layout.links(F.col("html")), "fetch_id", "listing_url")
     return links.select("fetch_id", "link_pos", "listing_url", *links.columns[3:])
 
 

@@ -38,7 +38,7 @@ def expression_scorer(score: Callable[[Column], Column]) -> Scorer:
 
 
 def lexicon_score(text: Column) -> Column:
-    """The smoothed share of good words among good and bad ones; a negation just before flips one."""
+    """The smoothed share of good words among the good and the bad; a negation flips a word."""
 
     def share(tokens: Column) -> Column:
         def polarity(word: Column, index: Column) -> Column:

@@ -54,7 +54,7 @@ def mark_new(stored: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def new_entries(articles: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
-    """What offering the articles in ``order`` adds to ``stored``, with ids that rise in that order."""
+    """What offering the articles adds to ``stored``, with ids that rise in ``order``."""
     offers = articles.select(*dict.fromkeys([*order, "ticker", "title", *STORED_NAMES]))
     numbered, _ = number_rows(first_per_title(offers, order), order, "id")
     entries = unseen(numbered, stored).withColumn("id", F.col("id") + last_id(stored))

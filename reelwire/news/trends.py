@@ -46,7 +46,8 @@ def sentiment_trend(stored: DataFrame, days: int = TREND_DAYS) -> DataFrame:
         .groupBy("ticker", "score_date")
         .agg(F.count("*").alias("article_count"), F.sum(SCORE).alias("score_sum"))
     )
-    recent = Window.partitionBy("ticker").orderBy(F.unix_date("score_date")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("ticker").orderBy(F.unix_date("score_date"))
+    recent = by_day.rangeBetween(1 - days, 0)
     recent_count = F.sum("article_count").over(recent)
     return daily.select(
         "ticker",
@@ -59,18 +60,16 @@ def sentiment_trend(stored: DataFrame, days: int = TREND_DAYS) -> DataFrame:
 
 
 def mention_sentiment(tickers: DataFrame, stored: DataFrame) -> DataFrame:
-    """Sentiment of all stored articles that name a ticker, whichever ticker they are filed under."""
+    """Sentiment of all stored articles that name a ticker, wherever they are filed."""
     filed = spread(stored, "id").withColumnRenamed("ticker", "filed_under")
     counts = {
         "mention_count": F.count("*"),
         "title_count": F.count_if(F.lower("title").contains(F.lower("ticker"))),
         "filed_elsewhere_count": F.count_if(F.col("filed_under") != F.col("ticker")),
     }
-    mentions = (
-        named_tickers(filed, tickers, "title", "article_text")
-        .groupBy("ticker")
-        .agg(*[count.alias(name) for name, count in counts.items()], F.avg(SCORE).alias("mean_score"))
-    )
+    figures = [value.alias(name) for name, value in (counts | {"mean_score": F.avg(SCORE)}).items()]
+    named = named_tickers(filed, tickers, "title", "article_text")
+    mentions = named.groupBy("ticker").agg(*figures)
     return tickers.select("ticker").join(mentions, "ticker", "left").fillna(0, list(counts))
 
 

@@ -11,16 +11,15 @@ Joining a matrix to itself on the owner would shuffle every pair of every owner'
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelwire.functions import moments
-from reelwire.operators.skew import SHARDS, HotKeys, lookup_join, rows_per_task
+from reelwire.operators.skew import MAX_SHARDS, SHARDS, HotKeys, lookup_join, rows_per_task
 from reelwire.schemas import BIGINT, DOUBLE, schema
 from reelwire.scratch import materialize, materialize_measured
 
@@ -31,13 +30,13 @@ PAIRS = schema(item_x=BIGINT, item_y=BIGINT, n=BIGINT, **dict.fromkeys(moments.M
 _ARROW_PAIRS = to_arrow_schema(PAIRS)
 
 
-def _slices(item: np.ndarray, products: np.ndarray) -> Iterator[np.ndarray]:
+def _slices(item: np.ndarray, products: np.ndarray) -> list[np.ndarray]:
     """Split cells into runs of whole items whose products fit in memory together."""
     by_item = np.argsort(item)
     products_before = np.cumsum(products[by_item]) - products[by_item]
     item_starts = np.unique(item[by_item], return_index=True)[1]
-    slice_starts = np.unique(products_before[item_starts] // PRODUCTS_PER_SLICE, return_index=True)[1]
-    yield from np.split(by_item, item_starts[slice_starts[1:]])
+    slice_of_item = products_before[item_starts] // PRODUCTS_PER_SLICE
+    return np.split(by_item, item_starts[1:][np.diff(slice_of_item) > 0])
 
 
 def _multiply_tile(tile: pa.Table, diagonal: bool, threshold: int) -> pa.Table:
@@ -73,8 +72,11 @@ def _multiply_tile(tile: pa.Table, diagonal: bool, threshold: int) -> pa.Table:
     return pa.Table.from_batches(batches, _ARROW_PAIRS)
 
 
-def _assign_blocks(cells: DataFrame, min_shared: int) -> DataFrame:
-    """The cells of items with enough owners, with the item's block and the shards it needs."""
+def _assign_blocks(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
+    """The cells of items with enough owners, each with its ``block`` and that block's ``shards``.
+
+    Also gives the number of ordinary blocks. As many again follow them, for the oversized items.
+    """
     spark = cells.sparkSession
     block_cells = rows_per_task(spark)
     items, measured = materialize_measured(
@@ -82,42 +84,37 @@ def _assign_blocks(cells: DataFrame, min_shared: int) -> DataFrame:
     )
     blocks_for_all_cores = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
     blocks = max(blocks_for_all_cores, math.ceil((measured["cells"] or 0) / block_cells))
-    own_block = -1 - F.pmod(F.xxhash64("item"), F.lit(1 << 62))
-    shared_block = F.pmod(F.xxhash64("item"), F.lit(blocks))
-    layout = items.select(
-        "item",
-        F.when(F.col("count") > block_cells, own_block).otherwise(shared_block).alias("block"),
-        F.ceil(F.col("count") / block_cells).alias("shards"),
-    )
-    return lookup_join(cells, layout, "item")
+    is_oversized = F.col("count") > block_cells
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)) + F.when(is_oversized, blocks).otherwise(0)
+    needed = F.ceil(F.sum("count").over(Window.partitionBy("block")) / block_cells)
+    shards = F.when(is_oversized, F.least(needed, F.lit(MAX_SHARDS))).otherwise(1)
+    layout = items.withColumn("block", block).select("item", "block", shards.alias("shards"))
+    return lookup_join(cells, layout, "item"), blocks
 
 
-def _tile_products(cells: DataFrame, busy: HotKeys, threshold: int) -> DataFrame:
+def _tile_products(cells: DataFrame, blocks: int, busy: HotKeys, threshold: int) -> DataFrame:
     """Send each cell to the tiles where its owner has a partner for it, and multiply the tiles."""
     reached = cells.groupBy("owner", F.col("block").alias("other")).agg(
         F.count("*").alias("other_cells"), F.max("shards").alias("other_shards")
     )
-    shards = F.least("shards", "other_shards")
-    tiles = (
+    # One number names the two blocks and the shard, which lets Spark group them by radix sort.
+    block_pair = F.least("block", "other") * (2 * blocks) + F.greatest("block", "other")
+    tile = block_pair * MAX_SHARDS + F.pmod(F.xxhash64("owner"), F.least("shards", "other_shards"))
+    is_high = F.col("block") > F.col("other")
+
+    def multiply(key: tuple[pa.Scalar, ...], tile_cells: pa.Table) -> pa.Table:
+        low, high = divmod(key[0].as_py() // MAX_SHARDS, 2 * blocks)
+        is_split = low >= blocks
+        return _multiply_tile(tile_cells.drop("tile"), low == high, 1 if is_split else threshold)
+
+    products = (
         busy.join(cells, reached)
         .where((F.col("block") != F.col("other")) | (F.col("other_cells") > 1))
-        .select(
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            F.pmod(F.xxhash64("owner"), shards).alias("shard"),
-            (F.col("block") > F.col("other")).alias("is_high"),
-            "owner",
-            "item",
-            "value",
-        )
+        .select(tile.alias("tile"), is_high.alias("is_high"), "owner", "item", "value")
+        .groupBy("tile")
+        .applyInArrow(multiply, PAIRS)
     )
-
-    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        low, high = key[0].as_py(), key[1].as_py()
-        is_split = high < 0
-        return _multiply_tile(tile, low == high, 1 if is_split else threshold)
-
-    return tiles.groupBy("low", "high", "shard").applyInArrow(multiply, PAIRS)
+    return _sum_up(products, threshold)
 
 
 def _sum_up(parts: DataFrame, threshold: int) -> DataFrame:
@@ -145,12 +142,13 @@ def pair_moments(
     ``value``. The moments are those of the two items' values over their shared owners.
     """
     busy = HotKeys.above(cells, ["owner"], busy_owner_cells)
-    blocked = _assign_blocks(cells, min_shared)
+    blocked, blocks = _assign_blocks(cells, min_shared)
     if not busy:
-        return _sum_up(_tile_products(blocked, busy, min_shared), min_shared)
+        return _tile_products(blocked, blocks, busy, min_shared)
 
     busiest = busy.table.orderBy(F.desc(SHARDS), "owner").limit(min_shared // 2).collect()
-    is_set_aside, lowered = F.col("owner").isin([row.owner for row in busiest]), min_shared - len(busiest)
-    candidates = materialize(_sum_up(_tile_products(blocked.where(~is_set_aside), busy, lowered), lowered))
+    is_set_aside = F.col("owner").isin([row.owner for row in busiest])
+    lowered = min_shared - len(busiest)
+    candidates = materialize(_tile_products(blocked.where(~is_set_aside), blocks, busy, lowered))
     completed = candidates.unionByName(_contributions(candidates, blocked.where(is_set_aside)))
     return _sum_up(completed, min_shared)

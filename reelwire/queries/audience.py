@@ -46,9 +46,12 @@ def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 MOVIE_GENRES_SQL = f"WITH {sql.GENRES} SELECT * FROM genres"
 
 
-def top_genre_by_segment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def top_genre_by_segment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the genre that each occupation and age group rates most often."""
-    report = genres.top_genre_by_segment(*read_inputs(spark, data_dir, "users", "ratings", "movies"))
+    tables = read_inputs(spark, data_dir, "users", "ratings", "movies")
+    report = genres.top_genre_by_segment(*tables)
     return publish(report, f"{output_folder(spark, output)}/top_genre_by_segment")
 
 

@@ -18,7 +18,7 @@ def listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LISTING_URLS_SQL = """
 SELECT ticker, source_id, kind,
-    if(kind = 'search', replace(url_template, '{}', replace(ticker, ' ', '+')), url_template) AS url,
+    if(kind = 'feed', url_template, replace(url_template, '{}', replace(ticker, ' ', '+'))) AS url,
     row_number() OVER (ORDER BY ticker_pos, kind = 'feed', source_id) AS visit_pos
 FROM (SELECT *, unnest((SELECT list(t) FROM tickers t), recursive := true) FROM news_sources)
 WHERE kind IN ('search', 'feed')
@@ -49,7 +49,8 @@ def extract_custom_layout(
     spark: SparkSession, data_dir: str, body: Selector = Selector("article")
 ) -> DataFrame:
     """The title and text of the ``pages`` table, whose site keeps its body in another element."""
-    return extraction.extract_articles(spread(read_input(spark, data_dir, "pages"), "page_id"), body)
+    pages = spread(read_input(spark, data_dir, "pages"), "page_id")
+    return extraction.extract_articles(pages, body)
 
 
 def article_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles found, offered and newly stored for every run, ticker and source."""
-    return monitoring.ingest_counts(*read_inputs(spark, data_dir, *CRAWL_TABLES, "sentiment_scores"))
+    tables = read_inputs(spark, data_dir, *CRAWL_TABLES, "sentiment_scores")
+    return monitoring.ingest_counts(*tables)
 
 
 def source_layout_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,6 @@ FETCH_FAILURE_REPORT_SQL = """
 SELECT run_date, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, count(*) AS request_count,
     count(*) - count(status) AS transport_errors, count(*) FILTER (status >= 400) AS http_errors,
     count(DISTINCT url) AS url_count,
-    count(DISTINCT url) - count(DISTINCT url) FILTER (status < 400 AND html IS NOT NULL) AS lost_urls
+    url_count - count(DISTINCT url) FILTER (status < 400 AND html IS NOT NULL) AS lost_urls
 FROM page_fetches GROUP BY 1, 2
 """

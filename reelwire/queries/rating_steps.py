@@ -140,7 +140,9 @@ def group_mean_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_min_support(spark, data_dir, min_count=1)
 
 
-GROUP_MEAN_COUNT_SQL = f"WITH {sql.TITLED} SELECT title, {sql.MEAN_AND_COUNT} FROM titled GROUP BY 1"
+GROUP_MEAN_COUNT_SQL = f"""
+WITH {sql.TITLED} SELECT title, {sql.MEAN_AND_COUNT} FROM titled GROUP BY title
+"""
 FILTER_MIN_SUPPORT_SQL = f"{GROUP_MEAN_COUNT_SQL} HAVING count(*) >= 35"
 
 
@@ -237,7 +239,8 @@ DROP_UNDEFINED_SQL = f"{PEARSON_BY_ITEM_SQL} WHERE score IS NOT NULL"
 
 def join_strength(spark: SparkSession, data_dir: str, target: str = TARGET_TITLE) -> DataFrame:
     """The defined correlations with their title's number of ratings."""
-    return drop_undefined(spark, data_dir, target).join(group_count(spark, data_dir), "title", "left")
+    defined = drop_undefined(spark, data_dir, target)
+    return defined.join(group_count(spark, data_dir), "title", "left")
 
 
 JOIN_STRENGTH_SQL = f"""

@@ -20,7 +20,8 @@ def _matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
 
 
 _NEIGHBOURS = """neighbours AS (
-    SELECT target, (row_number() OVER (PARTITION BY target ORDER BY score DESC, title))::INT AS rank,
+    SELECT target,
+        (row_number() OVER (PARTITION BY target ORDER BY score DESC, title))::INT AS rank,
         title, score, co_occurrence, strength
     FROM scores JOIN strengths USING (title)
     WHERE title <> target AND co_occurrence >= 50 AND score IS NOT NULL QUALIFY rank <= 10)"""
@@ -41,7 +42,9 @@ WITH {sql.CELLS}, {_TARGET_SCORES}, {_NEIGHBOURS} SELECT * EXCLUDE (target) FROM
 """
 
 
-def target_correlations(spark: SparkSession, data_dir: str, target: str = TARGET_TITLE) -> DataFrame:
+def target_correlations(
+    spark: SparkSession, data_dir: str, target: str = TARGET_TITLE
+) -> DataFrame:
     """Every title's correlation and shared raters with the target, before any threshold."""
     return similarity.target_correlations(*_tables(spark, data_dir), target)
 

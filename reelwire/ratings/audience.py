@@ -9,7 +9,7 @@ from reelwire.functions.numbers import right_closed_bin, round_half_even
 from reelwire.operators.frames import literal_frame
 from reelwire.schemas import BIGINT, STRING, schema
 
-# Each age group and its exclusive lower edge. A group reaches up to the next edge; the last is open.
+# Each age group and its exclusive lower edge. It reaches up to the next edge; the last is open.
 AGE_GROUPS = {"20-25": 19, "26-35": 25, "36-45": 35, "46+": 45}
 NO_AGE_GROUP = "none"
 
@@ -51,7 +51,9 @@ def age_group_bins(users: DataFrame, age_groups: Mapping[str, int] = AGE_GROUPS)
     )
     label = F.coalesce(age_group(age_groups), F.lit(NO_AGE_GROUP)).alias("age_group")
     observed = users.groupBy(label).agg(
-        F.count("*").alias("user_count"), F.min("age").alias("min_age"), F.max("age").alias("max_age")
+        F.count("*").alias("user_count"),
+        F.min("age").alias("min_age"),
+        F.max("age").alias("max_age"),
     )
     above_oldest = F.when(F.col("lower_edge").isNotNull(), F.greatest("max_age", "lower_edge") + 1)
     return (

@@ -13,7 +13,8 @@ def enriched_ratings(users: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     """Each rating of a known user and movie, with the attributes of both."""
     ratings = ratings.select(schemas.RATINGS.names)
     people = users.select("user_id", "age", age_group(), "sex", "occupation")
-    films = movies.select("movie_id", "title", F.array_join(genre_list(movies), "|").alias("genres"))
+    genres = F.array_join(genre_list(movies), "|").alias("genres")
+    films = movies.select("movie_id", "title", genres)
     with_users = lookup_join(ratings, people, "user_id")
     joined = lookup_join(with_users, films, "movie_id", keys_from=ratings)
     return joined.select(*ratings.columns, *people.columns[1:], *films.columns[1:])

@@ -14,12 +14,13 @@ from reelwire.scratch import materialize
 
 GENRE_PREFIX = "genre_"
 UNKNOWN_GENRE = "unknown"
-REACH_SKETCH_BITS = 14
+REACH_STANDARD_ERROR = 0.02
 
 
 def all_flags(movies: DataFrame) -> dict[str, Column]:
     """Every flag column by genre name, in name order. Added flags are picked up by their prefix."""
-    found = {name.replace(GENRE_PREFIX, ""): name for name in movies.columns if GENRE_PREFIX in name}
+    names = [name for name in movies.columns if GENRE_PREFIX in name]
+    found = {name.replace(GENRE_PREFIX, ""): name for name in names}
     return {genre: F.col(f"`{found[genre]}`") for genre in sorted(found)}
 
 
@@ -111,9 +112,9 @@ def best_rated_genre_by_segment(
 
 def segment_reach(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per segment and genre, the exact ratings and a HyperLogLog count of the users behind them."""
-    sketch = F.hll_sketch_agg("user_id", REACH_SKETCH_BITS)
+    reach = F.approx_count_distinct("user_id", REACH_STANDARD_ERROR)
     return (
         genre_entries(user_segments(users), ratings, movies)
         .groupBy(*SEGMENT, "genre")
-        .agg(F.count("*").alias("rating_count"), F.hll_sketch_estimate(sketch).alias("user_estimate"))
+        .agg(F.count("*").alias("rating_count"), reach.alias("user_estimate"))
     )

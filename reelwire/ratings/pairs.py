@@ -28,7 +28,8 @@ STRONG_OVERLAP = 0.2
 def _title_pairs(cells: DataFrame, min_co_occurrence: int) -> DataFrame:
     """Each unordered pair ``(id_a, id_b)`` with enough shared raters; its score may be null."""
     owned = cells.select("user_id", "title_id", "rating").toDF("owner", "item", "value")
-    pairs = pair_moments(owned, min_co_occurrence).select("item_x", "item_y", moments.pearson(), "n")
+    summed = pair_moments(owned, min_co_occurrence)
+    pairs = summed.select("item_x", "item_y", moments.pearson(), "n")
     return pairs.toDF("id_a", "id_b", "score", "co_occurrence")
 
 

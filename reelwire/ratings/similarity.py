@@ -38,9 +38,11 @@ def co_ratings(rated: DataFrame, movies: DataFrame, target_movies: DataFrame) ->
     ``rated`` holds totals by user and movie, in any number of rows for each.
     """
     targets = totals.titles(target_movies).withColumnRenamed("title", "target")
-    of_targets = totals.add_up(lookup_join(rated, targets, "movie_id"), "user_id", "target")
-    values = of_targets.select("user_id", "target", totals.mean_rating().alias("target_rating"))
-    by_raters = lookup_join(rated, values, "user_id")
+    of_targets = lookup_join(rated, targets, "movie_id", selective=True)
+    values = totals.add_up(of_targets, "user_id", "target").select(
+        "user_id", "target", totals.mean_rating().alias("target_rating")
+    )
+    by_raters = lookup_join(rated, values, "user_id", selective=True)
     titled = lookup_join(by_raters, totals.titles(movies), "movie_id", keys_from=rated)
     keys = ["user_id", "target", "title", "target_rating"]
     return totals.add_up(titled, *keys).select(*keys, totals.mean_rating().alias("rating"))
@@ -49,7 +51,8 @@ def co_ratings(rated: DataFrame, movies: DataFrame, target_movies: DataFrame) ->
 def correlations(pairs: DataFrame, users: Column | int = 1) -> DataFrame:
     """``score`` and ``co_occurrence`` from ``co_ratings`` rows that each stand for ``users``."""
     point = moments.of_point(F.col("target_rating"), F.col("rating"), users)
-    summed = pairs.select("target", "title", *point).groupBy("target", "title").agg(*moments.merged())
+    points = pairs.select("target", "title", *point)
+    summed = points.groupBy("target", "title").agg(*moments.merged())
     score, shared = moments.pearson().alias("score"), F.col("n").alias("co_occurrence")
     return summed.select("target", "title", score, shared)
 
@@ -129,7 +132,8 @@ def similar_to_top_rated(
     best = best_titles(per_title, min_count, targets).select("rank", "title")
     target_movies = lookup_join(totals.titles(movies), best, "title", "left_semi")
     scores = correlations(co_ratings(as_totals(ratings), movies, target_movies))
-    ranked = top_per_group(_listable(scores, min_co_occurrence), ["target"], most_similar_first(), k)
+    listable = _listable(scores, min_co_occurrence)
+    ranked = top_per_group(listable, ["target"], most_similar_first(), k)
     return (
         ranked.join(best.toDF("target_rank", "target"), "target")
         .join(per_title.withColumnRenamed("rating_count", "strength"), "title")

@@ -20,7 +20,8 @@ def shared_audiences(ratings: DataFrame, movies: DataFrame, k: int = MOST_RATED)
     comparing the sketches costs the same for any number of ratings.
     """
     most_rated = top_k(totals.title_totals(ratings, movies), [F.desc("rating_count"), "title"], k)
-    chosen = materialize(lookup_join(totals.titles(movies), most_rated.select("title", "rank"), "title"))
+    ranks = most_rated.select("title", "rank")
+    chosen = materialize(lookup_join(totals.titles(movies), ranks, "title"))
     sketches = materialize(
         lookup_join(ratings.where(F.col("rating").isNotNull()), chosen, "movie_id")
         .groupBy("rank", "title")

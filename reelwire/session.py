@@ -12,12 +12,19 @@ SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
-# These cut start-up and planning costs, which outweigh the work itself on one machine.
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    # Small inputs should still reach all cores, without a large buffer for each.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
+    # Start-up and planning outweigh the work itself on small inputs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.icu.caseMappings.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -21,22 +21,29 @@ class Request:
     headers: Mapping[str, str] = field(default_factory=lambda: {"User-Agent": USER_AGENT})
     timeout: float = TIMEOUT_SECONDS
     body: bytes | None = None
+    wants_bytes: bool = False
     context: Mapping[str, object] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Response:
+    """The body is decoded text, unless the request wants bytes."""
+
     status: int
-    body: str | None
+    body: str | bytes | None
 
 
 # A transport returns a response of any status, and raises if there was none. It runs in tasks.
 Transport = Callable[[Request], Response]
 
 
+def is_web_url(url: str) -> bool:
+    return urllib.parse.urlsplit(url).scheme in ("http", "https")
+
+
 def network_transport(request: Request) -> Response:
     """Send the request over the network. URLs come from pages, so only HTTP(S) is allowed."""
-    if urllib.parse.urlsplit(request.url).scheme not in ("http", "https"):
+    if not is_web_url(request.url):
         raise ValueError(f"not an HTTP URL: {request.url}")
     url = urllib.parse.quote(request.url.strip(), safe=_URL_SYNTAX)
     call = urllib.request.Request(url, request.body, dict(request.headers))
@@ -46,6 +53,8 @@ def network_transport(request: Request) -> Response:
         answer = refusal
     with answer:
         content, charset = answer.read(), answer.headers.get_content_charset("utf-8")
+    if request.wants_bytes:
+        return Response(answer.status, content)
     try:
         return Response(answer.status, content.decode(charset, "replace"))
     except LookupError:

@@ -104,8 +104,9 @@ class Table:
         replaced = {f"{PARTITION_COLUMN}={value}" for value in values}
         kept = [folder for folder in self._folders if folder.split("/")[-1] not in replaced]
         with self._staging() as staging:
-            count = self._write(rows.withColumn(PARTITION_COLUMN, partition), staging, PARTITION_COLUMN)
-            filled = replaced.intersection(Folder(self._spark, f"{self._root.path}/{staging}").names())
+            labelled = rows.withColumn(PARTITION_COLUMN, partition)
+            count = self._write(labelled, staging, partition_by=PARTITION_COLUMN)
+            filled = replaced & set(Folder(self._spark, f"{self._root.path}/{staging}").names())
             added = [f"{self._next_folder}/{name}" for name in sorted(filled)]
             self._commit(staging, rows.schema, kept + added)
         return count

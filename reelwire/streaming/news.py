@@ -80,12 +80,13 @@ def article_count_stream(articles: DataFrame, output: str) -> StreamJob:
         F.lit("content"),
         F.col("content_hash"),
     )
+    seen_in_one_batch = F.min("batch_time") == F.max("batch_time")
     changed = (
         normalize(articles.where(F.col("ticker").isNotNull()))
         .select(*_RUN_AND_TICKER, F.explode(marks).alias("kind", "key"))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*_RUN_AND_TICKER, "kind", "key")
-        .agg(F.count("*").alias("rows"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(F.count("*").alias("rows"), seen_in_one_batch.alias("is_new"))
     )
 
     def combine(counts: DataFrame) -> DataFrame:

@@ -108,7 +108,9 @@ def similar_movies_stream(
     return StreamJob(ratings, handle, f"{report}_checkpoint", report)
 
 
-def archive_stream(archives: DataFrame, output: str, member_folder: str = MEMBER_FOLDER) -> StreamJob:
+def archive_stream(
+    archives: DataFrame, output: str, member_folder: str = MEMBER_FOLDER
+) -> StreamJob:
     """Load each arriving archive's ratings once, into the ``Dataset`` at ``output``.
 
     Corrupt archives and malformed lines are recorded there and stop nothing.

@@ -42,7 +42,9 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]
+    exact = [
+        v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)
+    ]
     return repr(exact), [v for v in row if isinstance(v, float)]
 
 

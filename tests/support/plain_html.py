@@ -47,7 +47,9 @@ class Page(HTMLParser):
         return found
 
     def text(self, start: int, siblings: list[int] = ()) -> str:
-        return "".join(token.value for token in self.inside(start, siblings) if token.kind == "text")
+        return "".join(
+            token.value for token in self.inside(start, siblings) if token.kind == "text"
+        )
 
     def heading_links(self) -> list[str | None]:
         headings = self.find("h3", "title")

@@ -35,7 +35,9 @@ class Article(NamedTuple):
 
 def listing_url(source: dict, ticker: str) -> str:
     template = source["url_template"]
-    return template.replace("{}", ticker.replace(" ", "+")) if source["kind"] == "search" else template
+    return template.replace(
+        "{}", ticker.replace(" ", "+")
+    ) if source["kind"] == "search" else template
 
 
 @cache
@@ -67,9 +69,13 @@ class Crawl:
                     prefix = source["url_prefix"] if kind == "search" else ""
                     hits = [(href, None) for href in page.heading_links()]
                     links = []
-                    for pos, (href, heading) in enumerate(page.cards() if kind == "feed" else hits, 1):
+                    for pos, (href, heading) in enumerate(
+                        page.cards() if kind == "feed" else hits, 1
+                    ):
                         url = None if href is None else prefix + href
-                        links.append(Link(run, ticker, source["source_id"], pos, url, kind, href, heading))
+                        links.append(
+                            Link(run, ticker, source["source_id"], pos, url, kind, href, heading)
+                        )
                     yield links
 
     @cached_property

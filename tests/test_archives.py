@@ -10,6 +10,7 @@ from reelwire.queries import archives as queries
 from reelwire.ratings.dataset import ALL_FILES, Dataset
 from reelwire.sources import archives, delimited
 from reelwire.sources.delimited import RATING_FILE, USER_FILE
+from reelwire.sources.http import Response
 from reelwire.sources.tables import Table
 from tests.support import plain_archives
 from tests.support.frames import assert_rows, frame, rows_of
@@ -49,7 +50,9 @@ def test_scan_matches_the_csv_module(spark, data_dir, tmp_path, form):
 
 def test_random_lines_match_the_csv_module(spark):
     pick = random.Random(3)
-    pieces = ["", "", "", "", "7", "7", "-08", '"', '""', '"7"', '"a|b"', "é ", "2147483648", "\r", "\\"]
+    pieces = [
+        "", "", "", "", "7", "7", "-08", '"', '""', '"7"', '"a|b"', "é ", "2147483648", "\r", "\\"
+    ]
     lines = [
         "|".join("".join(pick.choices(pieces, k=2)) for _ in range(pick.choice([4, 5, 5, 5, 6])))
         for _ in range(20_000)
@@ -65,7 +68,9 @@ def test_random_lines_match_the_csv_module(spark):
 def test_every_line_is_accounted_for_and_a_second_load_doubles_none(spark, data_dir, tmp_path):
     expected = []
     for form in ALL_FILES:
-        good, bad = (Counter(row[0] for row in rows) for rows in plain_archives.scan(data_dir, form))
+        good, bad = (
+            Counter(row[0] for row in rows) for rows in plain_archives.scan(data_dir, form)
+        )
         expected += [
             (name, form.dataset, f"export/{form.file_name}" in members, good[name], bad[name])
             for name, members in plain_archives.unpack_all(data_dir).items()
@@ -88,7 +93,9 @@ def test_blocks_restore_the_bytes_and_keep_line_numbers(spark):
 def test_no_damage_to_an_archive_fails_the_job_or_yields_wrong_bytes(spark):
     whole = zipped(("a", b"first " * 20), ("b", b"second " * 20))
     flipped = [whole[:n] + bytes([whole[n] ^ 0xFF]) + whole[n + 1 :] for n in range(len(whole))]
-    damaged = [(str(n), each) for n, each in enumerate(flipped + [whole[:n] for n in range(len(whole))])]
+    damaged = [
+        (str(n), each) for n, each in enumerate(flipped + [whole[:n] for n in range(len(whole))])
+    ]
     blocks = archives.member_blocks(frame(spark, "archive_name string, zip_bytes binary", *damaged))
     found = rows_of(blocks.select("archive_name", "content"))
     assert len({name for name, _ in found}) == len(damaged)
@@ -151,11 +158,15 @@ def test_a_load_stopped_between_tables_is_finished_by_the_next(spark, inbox, tmp
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(delimited, "malformed_lines", stop)
         dataset.load(inbox)
-    assert rows_of(dataset.load(inbox).line_counts([RATING_FILE])) == [("a.zip", "ratings", True, 1, 1)]
+    assert rows_of(dataset.load(inbox).line_counts([RATING_FILE])) == [
+        ("a.zip", "ratings", True, 1, 1)
+    ]
 
 
 @pytest.mark.parametrize("names_in_filter", [0, 10])
-def test_few_or_many_new_archives_are_found_alike(spark, inbox, tmp_path, monkeypatch, names_in_filter):
+def test_few_or_many_new_archives_are_found_alike(
+    spark, inbox, tmp_path, monkeypatch, names_in_filter
+):
     monkeypatch.setattr(archives, "MAX_NAMES_IN_FILTER", names_in_filter)
     for name in ("a.zip", "b.zip"):
         (inbox / name).write_bytes(zipped(("m", b"")))
@@ -166,5 +177,30 @@ def test_few_or_many_new_archives_are_found_alike(spark, inbox, tmp_path, monkey
 def test_picking_archives_by_name_opens_no_other_file(spark, inbox):
     for name in ("a.zip", "b.zip"):
         (inbox / name).write_bytes(sound_archive())
-    picked = archives.read_archive_folder(spark, str(inbox)).where("archive_name IN ('b.zip', 'c.zip')")
+    picked = archives.read_archive_folder(spark, str(inbox)).where(
+        "archive_name IN ('b.zip', 'c.zip')"
+    )
     assert picked.rdd.getNumPartitions() == 1
+
+
+def test_an_archive_is_downloaded_only_until_it_is_expanded(spark, tmp_path):
+    def load(served: dict[str, bytes], *urls: str):
+        def transport(request):
+            assert request.wants_bytes
+            return Response(200 if request.url in served else 404, served.get(request.url))
+
+        remote = archives.remote_archives(frame(spark, "url string", *zip(urls)), transport)
+        return Dataset(spark, tmp_path).load(remote, [RATING_FILE]).rows(RATING_FILE)
+
+    first, second = "https://files.example/a.zip?from=x/y", "https://files.example/sets/b.zip"
+    load({first: sound_archive()}, first, first)
+    with pytest.raises(Exception, match="HTTP 404 for .*b.zip"):
+        load({}, first, second)
+    loaded = load({second: sound_archive()}, first, second)
+    assert_rows(loaded.select("archive_name"), [("a.zip",), ("b.zip",)])
+
+
+def test_unpacked_files_are_read_like_members(spark, tmp_path):
+    (tmp_path / "u.user").write_bytes(b'1|30|F|p\xe2tissier|00123\r\n\nbad\n2||"|"|NA|')
+    expected = [(1, 30, "F", "pâtissier", "00123"), (2, None, "|", "NA", None)]
+    assert_rows(delimited.read_unpacked(spark, tmp_path, USER_FILE), expected)

@@ -38,7 +38,9 @@ def test_white_space_is_exactly_that_of_python(spark):
 def test_white_space_functions_match_python(spark, texts):
     column = F.col("t")
     functions = [text.strip_whitespace, text.collapse_whitespace, text.is_blank]
-    found = frame(spark, "t string", *zip(texts)).select(column, *[each(column) for each in functions])
+    found = frame(spark, "t string", *zip(texts)).select(
+        column, *[each(column) for each in functions]
+    )
     assert_rows(found, [(t, t.strip(), re.sub(r"\s+", " ", t), not t.strip()) for t in texts])
 
 
@@ -50,7 +52,9 @@ def test_cleaning_is_idempotent_and_ignores_partitioning(spark, contents):
 
 def test_what_counts_as_a_repeat(spark):
     start = "x" * 199
-    contents = [("T", start + "ab"), ("T", start + "ac"), ("T", start + "bc"), ("ab", "c"), ("a", "bc")]
+    contents = [
+        ("T", start + "ab"), ("T", start + "ac"), ("T", start + "bc"), ("ab", "c"), ("a", "bc")
+    ]
     articles = frame(spark, ARTICLES, *[(n, *content) for n, content in enumerate(contents)])
     assert sorted(row.article_id for row in clean_articles(articles).collect()) == [0, 2, 3]
     assert clean_articles(articles, key_chars=None).count() == 4

@@ -33,11 +33,14 @@ def expected_reports(data_dir, folder) -> list[tuple]:
     statement = f"""
         SELECT 'mean_age_by_occupation', occupation, 'all', NULL, NULL, mean_age, NULL
         FROM ({MEAN_AGE_BY_OCCUPATION_SQL})
-        UNION ALL SELECT 'top_rated_movies', title, 'all', NULL, rank, mean_rating, rating_count
+        UNION ALL
+        SELECT 'top_rated_movies', title, 'all', NULL, rank, mean_rating, rating_count
         FROM ({TOP_RATED_MOVIES_SQL})
-        UNION ALL SELECT 'top_genre_by_segment', occupation, age_group, genre, NULL, NULL, rating_count
+        UNION ALL
+        SELECT 'top_genre_by_segment', occupation, age_group, genre, NULL, NULL, rating_count
         FROM ({TOP_GENRE_BY_SEGMENT_SQL})
-        UNION ALL SELECT 'similar_movies', title, 'all', NULL, rank, score, co_occurrence
+        UNION ALL
+        SELECT 'similar_movies', title, 'all', NULL, rank, score, co_occurrence
         FROM ({SIMILAR_MOVIES_SQL})"""
     return sql_rows(loaded, statement)
 
@@ -50,11 +53,15 @@ def test_news_job_stores_what_plain_loops_would(spark, data_dir, tmp_path):
 
     found, offered = (Counter(row[:3] for row in rows) for rows in (crawl.found, crawl.offered))
     counts = read_table(spark, tmp_path / "sentiment_scores_counts")
-    assert_rows(counts.where("found_count > 0"), [(*key, found[key], offered[key]) for key in found])
+    assert_rows(
+        counts.where("found_count > 0"), [(*key, found[key], offered[key]) for key in found]
+    )
 
 
 def test_news_job_creates_its_store_and_takes_a_cap_and_a_scorer(spark, odd_dir, tmp_path):
-    tables, scorer = read_inputs(spark, odd_dir, *CRAWL_TABLES), expression_scorer(lambda _: F.lit(1))
+    tables, scorer = read_inputs(spark, odd_dir, *CRAWL_TABLES), expression_scorer(
+        lambda _: F.lit(1)
+    )
     run = run_news_job(*tables, tmp_path / "store", max_articles=1, scorer=scorer)
     assert run.stored_count == run.store.read().count() > 0
     assert {row.sentiment_score for row in run.store.read().collect()} == {0.5, 1.0}
@@ -82,7 +89,9 @@ def test_weekday_run_counts_all_five_tables(spark, odd_dir, tmp_path):
 def run_day(spark, odd_dir, tmp_path):
     tables = read_inputs(spark, odd_dir, *CRAWL_TABLES, "dataset_archives")
     inputs = dict(zip(("tickers", "sources", "fetches", "archives"), tables), target=TARGET_TITLE)
-    return lambda day=RUN_DAY, **more: weekday.run_weekday(day, tmp_path, retry_delay=0, **inputs, **more)
+    return lambda day=RUN_DAY, **more: weekday.run_weekday(
+        day, tmp_path, retry_delay=0, **inputs, **more
+    )
 
 
 def test_no_report_is_written_if_the_news_job_fails(run_day, tmp_path):
@@ -93,7 +102,9 @@ def test_no_report_is_written_if_the_news_job_fails(run_day, tmp_path):
     assert not any((tmp_path / name).exists() for name in [*REPORTS, "dataset", "finished"])
 
 
-def test_a_ratings_step_is_retried_once_and_a_restart_does_the_rest(spark, run_day, tmp_path, monkeypatch):
+def test_a_ratings_step_is_retried_once_and_a_restart_does_the_rest(
+    spark, run_day, tmp_path, monkeypatch
+):
     calls, publish_report = Counter(), RatingsJob.publish_report
 
     def flaky(job, name):
@@ -103,7 +114,9 @@ def test_a_ratings_step_is_retried_once_and_a_restart_does_the_rest(spark, run_d
         publish_report(job, name)
 
     monkeypatch.setattr(RatingsJob, "publish_report", flaky)
-    with pytest.raises(weekday.StepFailed, match="similar_movies failed for 2024-04-08: cluster busy"):
+    with pytest.raises(
+        weekday.StepFailed, match="similar_movies failed for 2024-04-08: cluster busy"
+    ):
         run_day()
     assert [calls[name] for name in REPORTS] == [1, 2, 1, 2]
     assert run_day().count() == 5

@@ -19,11 +19,25 @@ PIECES = [
     *["</div>", "</DIV >", "<p>", "<p>", "<P class='x'>", "</p>", "<p/>", "<pre>", "<br/>", "<b>"],
     *['<h3 class="title">', "<H3 CLASS=title>", '<h3 class="Title">', "<h3>", "</h3>", "</h3>"],
     *['<a href="/a?x&amp;y">', "<A HREF='/b'>", "<a href=/c/>", "<a href>", '<a href="">', "</a>"],
-    *['<a data-href="no" name="href=no">', '<a title="<p>" class="post-card-image-link" href=" d">'],
+    *[
+        '<a data-href="no" name="href=no">',
+        '<a title="<p>" class="post-card-image-link" href=" d">',
+    ],
     *["<a class='x\npost-card-image-link'>", '<h2 class="post-card-title">', "<h2>", "</h2>"],
     *["<!-- <p>hidden</div> -->", "<script>a<b; '<p><!--'</script>", "<STYLE>p{}</STYLE>"],
     *['<img alt="<script>">', "<!DOCTYPE html>", "<?xml v?>", "text", " more\n", "1 < 2 > 0 "],
-    *["&amp;lt;", "&nbsp;", "&#8220;", "&#x1F600;", "&lt;p&gt;", "R&", "copy; ", "é", "$1\\", "\x00"],
+    *[
+        "&amp;lt;",
+        "&nbsp;",
+        "&#8220;",
+        "&#x1F600;",
+        "&lt;p&gt;",
+        "R&",
+        "copy; ",
+        "é",
+        "$1\\",
+        "\x00",
+    ],
 ]
 
 
@@ -80,8 +94,8 @@ def test_cards_in_tag_soup_match_a_real_parser(spark, tag_soup):
         (f"{BODY}<p>cut off <a href='", ("No Title", "cut off ", 1)),
         (f"{BODY}<p>a<!-- never closed <p>b", ("No Title", "a", 1)),
         (f"{BODY}<p>a<script>never closed <p>b", ("No Title", "a", 1)),
-        (f"{BODY}<p>&#0;&#xD800;&#99999999;&nope;", ("No Title", "�" * 3 + "&nope;", 1)),
-        (f"{BODY}<p>&#{'9' * 5000};", ("No Title", "�", 1)),
+        (f"{BODY}<p>&#0;&#xD800;&#99999999;&nope;", ("No Title", "\ufffd" * 3 + "&nope;", 1)),
+        (f"{BODY}<p>&#{'9' * 5000};", ("No Title", "\ufffd", 1)),
     ],
     ids=lambda value: str(value)[:60],
 )

@@ -28,18 +28,23 @@ def check_sentiment(spark, data_dir, output) -> float:
     assert sorted(row[0] for row in found) == sorted(articles)
     by_text, held_out = {}, defaultdict(list)
     for article_id, split, score in found:
-        text, is_early = articles[article_id]["text"], articles[article_id]["run_date"] < ARTICLES_TEST_START
+        text = articles[article_id]["text"]
+        is_early = articles[article_id]["run_date"] < ARTICLES_TEST_START
         if not (text or "").strip():
             assert (split, score) == ("blank", 0.5)
         else:
-            assert split == ("unlabelled" if article_id not in labels else "train" if is_early else "test")
+            assert split == (
+                "unlabelled" if article_id not in labels else "train" if is_early else "test"
+            )
         assert 0 <= score == by_text.setdefault(text, score) <= 1
         if split == "test":
             held_out[labels[article_id]].append(score)
     return (np.sign(np.subtract.outer(held_out[True], held_out[False])).mean() + 1) / 2
 
 
-def test_sentiment_model_ranks_held_out_articles_and_serves_the_news_job(spark, sample_dir, tmp_path):
+def test_sentiment_model_ranks_held_out_articles_and_serves_the_news_job(
+    spark, sample_dir, tmp_path
+):
     assert check_sentiment(spark, sample_dir, tmp_path) >= 0.85
     model = SentimentModel.load(spark, f"{tmp_path}/sentiment_model")
     added = jobs.news_sentiment_run(spark, sample_dir, scorer=model).where("is_new")
@@ -52,14 +57,18 @@ def test_test_labels_have_no_influence(spark, odd_dir, tmp_path):
     late = {row[0] for row in tables["articles"] if row[1] >= ARTICLES_TEST_START}
     tables["article_labels"] = [(n, label != (n in late)) for n, label in tables["article_labels"]]
     folders = (odd_dir, odd_tables.write(tmp_path, tables))
-    assert_rows(*[models.train_sentiment_model(spark, each, output=tmp_path / "out") for each in folders])
+    assert_rows(
+        *[models.train_sentiment_model(spark, each, output=tmp_path / "out") for each in folders]
+    )
 
 
 def test_predictions_beat_the_movie_means(spark, sample_dir):
     by_movie, train = defaultdict(list), sql_rows(sample_dir, TRAIN)
     for _, movie, rating, _ in train:
         by_movie[movie].append(rating)
-    means, overall = {m: fmean(each) for m, each in by_movie.items()}, fmean(row[2] for row in train)
+    means, overall = {m: fmean(each) for m, each in by_movie.items()}, fmean(
+        row[2] for row in train
+    )
     found = rows_of(models.predict_ratings(spark, sample_dir))
     baseline = fmean((means.get(row[1], overall) - row[2]) ** 2 for row in found)
     assert fmean((row[4] - row[2]) ** 2 for row in found) < 0.95 * baseline
@@ -67,7 +76,9 @@ def test_predictions_beat_the_movie_means(spark, sample_dir):
 
 @pytest.mark.parametrize("with_training", [True, False])
 def test_every_test_row_gets_a_prediction(spark, tmp_path, with_training):
-    strangers = [(-1, -1, 3, 1700000000), (-1, -1, 4, 1700000001), (-1, odd_tables.FIRST_ID, 3, 2**40)]
+    strangers = [
+        (-1, -1, 3, 1700000000), (-1, -1, 4, 1700000001), (-1, odd_tables.FIRST_ID, 3, 2**40)
+    ]
     known = odd_tables.build()["ratings"] if with_training else []
     data_dir = odd_tables.write(tmp_path, {"ratings": known + strangers})
     found, by_pair = rows_of(models.predict_ratings(spark, data_dir)), {}
@@ -117,7 +128,9 @@ def test_taste_clusters_are_tight_and_described(spark, sample_dir, tmp_path):
     entries = f"WITH {sql.GENRES} SELECT user_id, genre FROM ratings JOIN genres USING (movie_id)"
     counts = Counter(sql_rows(sample_dir, entries))
     names = sorted({genre for _, genre in counts})
-    users, entry_counts, labels = zip(*rows_of(models.user_taste_clusters(spark, sample_dir, tmp_path)))
+    users, entry_counts, labels = zip(
+        *rows_of(models.user_taste_clusters(spark, sample_dir, tmp_path))
+    )
     table, labels = np.array([[counts[u, name] for name in names] for u in users]), np.array(labels)
     assert sorted(users) == sorted({user for user, _ in counts})
     assert table.sum(axis=1).tolist() == list(entry_counts) and set(labels) == set(range(8))

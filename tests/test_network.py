@@ -104,9 +104,10 @@ def test_a_stop_loses_only_the_current_wave(spark, tmp_path, journal):
 
 
 def test_crawl_follows_wanted_links_and_feeds_the_news_job(spark, tmp_path, journal):
+    hit = '<h3 class="title"><a href="{}"></a></h3>'
     card = '<a class="post-card-image-link" href="{}"></a><h2 class="post-card-title">{}</h2>'
     pages = {
-        "s://find?Acme+Co": '<h3 class="title"><a href="/1"></a></h3><h3 class="title"><a href="/x">',
+        "s://find?Acme+Co": hit.format("/1") + hit.format("/x"),
         "s://find/1": '<title>One</title><div class="article-body"><p>A win',
         "s://feed": card.format("s://feed/2", "BOLT") + card.format("s://feed/3", "Other"),
         "s://feed/2": '<title>Two</title><div class="post-content"><p>A loss',
@@ -115,7 +116,9 @@ def test_crawl_follows_wanted_links_and_feeds_the_news_job(spark, tmp_path, jour
     listed = [(1, "F", "search", "s://find?{}", "s://find"), (2, "G", "feed", "s://feed", "")]
     sources = frame(spark, schemas.NEWS_SOURCES, *listed)
     for _ in range(2):
-        fetches = crawl(tickers, sources, FetchLog(spark, tmp_path / "log", site(journal, pages)), DAY)
+        fetches = crawl(
+            tickers, sources, FetchLog(spark, tmp_path / "log", site(journal, pages)), DAY
+        )
     assert journal.lines() == sorted([*pages, "s://find?Bolt", "s://find/x"])
     stored = run_news_job(tickers, sources, fetches, tmp_path / "store").store.read()
     assert_rows(stored.select("ticker", "title"), [("Acme Co", "One"), ("Bolt", "Two")])
@@ -152,7 +155,9 @@ def model(journal: Journal, refuses: str = "") -> ModelClient:
             journal.note(text)
         return Response(200, json.dumps({"scores": [len(text) / 10 for text in texts]}))
 
-    return ModelClient(JsonEndpoint("https://model.example/", transport, {"Authorization": "made-up"}))
+    return ModelClient(
+        JsonEndpoint("https://model.example/", transport, {"Authorization": "made-up"})
+    )
 
 
 def test_remote_scoring_reports_failures_and_later_asks_only_for_them(spark, tmp_path, journal):

@@ -73,7 +73,9 @@ def test_numbering_has_no_gaps_across_partitions(spark, size):
 def test_short_and_long_lists_pair_alike(spark, per_chunk):
     listed = [(n, f'"é\\{n}' if n % 5 else None) for n in range(1, 30)]
     entries = frame(spark, "divisor int, name string", *listed)
-    found = for_each_entry(spark.range(20), entries, lambda e: F.col("id") % e.divisor == 0, per_chunk)
+    found = for_each_entry(
+        spark.range(20), entries, lambda e: F.col("id") % e.divisor == 0, per_chunk
+    )
     assert_rows(found, [(n, *entry) for n in range(20) for entry in listed if n % entry[0] == 0])
     assert ("Join" in plan_of(found)) == (per_chunk < len(listed))
 
@@ -82,9 +84,13 @@ def test_components_of_chains_stars_and_loops(spark):
     shuffled = random.Random(0).sample(range(2000, 2100), 100)
     groups = [list(range(300)), shuffled, list(range(-500, 0)), [5000, 5001]]
     edges = [edge for chain in groups[:2] for edge in zip(chain, chain[1:])]
-    edges += [(-1, leaf) for leaf in groups[2]] + [(5000, 5001), (5001, 5000), (9000, 9000), (1, None)]
+    edges += [(-1, leaf) for leaf in groups[2]] + [
+        (5000, 5001), (5001, 5000), (9000, 9000), (1, None)
+    ]
     found = defaultdict(list)
-    for node, name in rows_of(connected_components(frame(spark, "x long, y long", *edges), "x", "y")):
+    for node, name in rows_of(
+        connected_components(frame(spark, "x long, y long", *edges), "x", "y")
+    ):
         found[name].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
     assert all(name in members for name, members in found.items())
@@ -104,11 +110,15 @@ def skewed_matrix() -> dict[tuple[int, int], float]:
 def check_pair_moments(spark, min_shared, busy_owner_cells):
     cells, expected = skewed_matrix(), []
     for a, b in combinations(sorted({item for _, item in cells}), 2):
-        points = [(cells[o, a], cells[o, b]) for o in range(250) if (o, a) in cells and (o, b) in cells]
+        points = [
+            (cells[o, a], cells[o, b]) for o in range(250) if (o, a) in cells and (o, b) in cells
+        ]
         if len(points) >= min_shared:
             x, y = zip(*points)
             varies = len(set(x)) > 1 and len(set(y)) > 1
-            expected.append((a, b, len(x), round(float(np.corrcoef(x, y)[0, 1]), 9) if varies else None))
+            expected.append(
+                (a, b, len(x), round(float(np.corrcoef(x, y)[0, 1]), 9) if varies else None)
+            )
     rows = [(*key, float(value)) for key, value in cells.items()]
     table = materialize(frame(spark, "owner long, item long, value double", *rows))
     found = co_occurrence.pair_moments(table, min_shared, busy_owner_cells)
@@ -116,7 +126,9 @@ def check_pair_moments(spark, min_shared, busy_owner_cells):
     assert_rows(found.select(*ends, "n", moments.pearson()), expected)
 
 
-@pytest.mark.parametrize(("min_shared", "busy_owner_cells"), [(1, 20), (11, 20), (11, 999), (999, 20)])
+@pytest.mark.parametrize(
+    ("min_shared", "busy_owner_cells"), [(1, 20), (11, 20), (11, 999), (999, 20)]
+)
 def test_pair_moments_match_brute_force(spark, min_shared, busy_owner_cells):
     check_pair_moments(spark, min_shared, busy_owner_cells)
 
@@ -140,7 +152,11 @@ def test_neighbours_are_mostly_the_nearest(spark):
 
 @pytest.mark.parametrize("count", [1, 4, 205])
 def test_equal_and_zero_vectors_all_get_full_lists(spark, count):
-    table = frame(spark, "id long, vector array<double>", *[(n, [n % 2 * 1.0, 0.0]) for n in range(count)])
+    table = frame(
+        spark, "id long, vector array<double>", *[(n, [n % 2 * 1.0, 0.0]) for n in range(count)]
+    )
     found = rows_of(nearest_by_cosine(table, 2, 10, block_rows=20))
     assert all(a != b for a, b, _, _ in found)
-    assert Counter(row[0] for row in found) == Counter(dict.fromkeys(range(count), min(10, count - 1)))
+    assert Counter(row[0] for row in found) == Counter(
+        dict.fromkeys(range(count), min(10, count - 1))
+    )

@@ -17,7 +17,9 @@ QUERIES = [
     if function.__module__ == module.__name__ and not name.startswith("_")
     if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 ]
-ROWS_WITHOUT_INPUT = {"age_group_bins": 5, "ratings_quality_report": 12, "weekday_run": 5, "global_max": 1}
+ROWS_WITHOUT_INPUT = {
+    "age_group_bins": 5, "ratings_quality_report": 12, "weekday_run": 5, "global_max": 1
+}
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
@@ -57,5 +59,7 @@ def test_a_large_fetch_log_is_parsed_without_shuffling_html(spark, sample_dir, a
 
 
 def test_ticker_matching_needs_no_join_with_the_texts(spark, sample_dir):
-    plan = plan_of(trends.mention_sentiment(*read_inputs(spark, sample_dir, "tickers", "sentiment_scores")))
+    plan = plan_of(
+        trends.mention_sentiment(*read_inputs(spark, sample_dir, "tickers", "sentiment_scores"))
+    )
     assert plan.count("Join") == 1 and plan.index("Join") < plan.index("HashAggregate")

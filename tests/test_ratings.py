@@ -23,7 +23,9 @@ def users(spark):
 
 @pytest.fixture
 def movies(spark):
-    flags = ", ".join(f"`genre_{name}` int" for name in ("Comedy", "Action", "Drama", "Sci-Fi", "unknown"))
+    flags = ", ".join(
+        f"`genre_{name}` int" for name in ("Comedy", "Action", "Drama", "Sci-Fi", "unknown")
+    )
     return frame(
         spark,
         f"movie_id long, title string, {flags}",
@@ -87,7 +89,9 @@ def test_age_groups_are_a_parameter(users, ratings, movies):
 def test_similar_titles_keep_negative_scores_and_drop_undefined_ones(ratings, movies):
     expected = [(1, "B", 1.0, 3, 4), (2, "C", -1.0, 3, 4)]
     assert rows_of(similarity.similar_movies(ratings, movies, "A", 1)) == expected
-    assert rows_of(similarity.similar_movies(ratings, movies, "A", 1, min_score=0.95)) == expected[:1]
+    assert rows_of(
+        similarity.similar_movies(ratings, movies, "A", 1, min_score=0.95)
+    ) == expected[:1]
 
 
 def test_an_unknown_or_unliked_target_gives_no_rows(ratings, movies):
@@ -129,8 +133,12 @@ def assert_within(errors: list[tuple[int, int]], mostly: float, always: float) -
 
 
 def test_segment_reach_is_close(spark, data_dir):
-    exact = {row[:4]: row[4] for row in sql_rows(data_dir, audience_queries.EXACT_SEGMENT_REACH_SQL)}
-    found = {row[:4]: row[4] for row in rows_of(audience_queries.approx_segment_reach(spark, data_dir))}
+    exact = {
+        row[:4]: row[4] for row in sql_rows(data_dir, audience_queries.EXACT_SEGMENT_REACH_SQL)
+    }
+    found = {
+        row[:4]: row[4] for row in rows_of(audience_queries.approx_segment_reach(spark, data_dir))
+    }
     assert found.keys() == exact.keys() and min(found.values()) >= 1
     assert_within([(abs(found[key] - size), size) for key, size in exact.items()], 0.05, 0.15)
 
@@ -140,14 +148,21 @@ def test_shared_audiences_are_close(spark, data_dir):
     found = rows_of(similarity_queries.approx_co_occurrence(spark, data_dir))
     estimates = {(a, b): estimate for a, b, estimate in found}
     assert len(found) == len(exact)
-    assert_within([(abs(estimates[a, b] - both), either) for a, b, both, either in exact], 0.02, 0.06)
+    assert_within(
+        [(abs(estimates[a, b] - both), either) for a, b, both, either in exact], 0.02, 0.06
+    )
 
 
 def test_sketches_hold_for_audiences_far_beyond_their_size(spark, movies):
     users = spark.range(600_000).selectExpr("id AS user_id", "30 AS age", "'clerk' AS occupation")
     picks = F.array_compact(F.array(F.lit(10), F.when(F.col("user_id") % 2 == 0, 13)))
     ratings = users.select("user_id", F.explode(picks).alias("movie_id"), F.lit(3).alias("rating"))
-    reach = {row.genre: row.user_estimate for row in genres.segment_reach(users, ratings, movies).collect()}
-    assert reach == pytest.approx({"Action": 600_000, "Comedy": 600_000, "Sci-Fi": 300_000}, rel=0.05)
+    reach = {
+        row.genre: row.user_estimate
+        for row in genres.segment_reach(users, ratings, movies).collect()
+    }
+    assert reach == pytest.approx(
+        {"Action": 600_000, "Comedy": 600_000, "Sci-Fi": 300_000}, rel=0.05
+    )
     shared = sketches.shared_audiences(ratings, movies).head().shared_estimate
     assert shared == pytest.approx(300_000, abs=0.02 * 600_000)

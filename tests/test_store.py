@@ -22,7 +22,9 @@ def constant_scorer(value):
 
 
 def scores(spark, texts, **options):
-    return [row[1] for row in rows_of(score_text(frame(spark, "text string", *zip(texts)), **options))]
+    return [
+        row[1] for row in rows_of(score_text(frame(spark, "text string", *zip(texts)), **options))
+    ]
 
 
 def files_under(folder):
@@ -30,7 +32,9 @@ def files_under(folder):
 
 
 def test_word_lists_tell_good_news_from_bad(spark):
-    texts = ["Record PROFIT.", "A loss", "It did not win", "No loss", "Not that it matters: a win", "Hm"]
+    texts = [
+        "Record PROFIT.", "A loss", "It did not win", "No loss", "Not that it matters: a win", "Hm"
+    ]
     assert scores(spark, texts) == pytest.approx([3 / 4, 1 / 3, 1 / 3, 2 / 3, 2 / 3, 1 / 2])
 
 
@@ -93,7 +97,9 @@ def test_the_first_writer_wins_and_incomplete_rows_are_skipped(spark, tmp_path):
     first = [(3, "B", "x"), (1, None, "x"), (2, "A", "x"), (4, "A", None), (5, "A", "")]
     assert store.append_if_absent(frame(spark, OFFERS), ["place"]) == 0
     assert store.append_if_absent(frame(spark, OFFERS, *first), ["place"]) == 2
-    assert store.append_if_absent(frame(spark, OFFERS, (0, "C", "X"), (1, "C", "x")), ["place"]) == 1
+    assert store.append_if_absent(
+        frame(spark, OFFERS, (0, "C", "X"), (1, "C", "x")), ["place"]
+    ) == 1
     kept = store.create().read(limit=9).select("id", "ticker", "title")
     assert rows_of(kept) == [(1, "A", "x"), (2, "A", ""), (3, "C", "X")]
 
@@ -120,7 +126,9 @@ def test_rescoring_changes_only_the_scores(spark, data_dir):
 
 
 def test_the_row_limit_is_optional(spark, odd_dir):
-    assert queries.read_store(spark, odd_dir, None).count() == len(records(odd_dir, "sentiment_scores"))
+    assert queries.read_store(spark, odd_dir, None).count() == len(
+        records(odd_dir, "sentiment_scores")
+    )
 
 
 def test_quantiles_are_scores_of_about_the_right_rank(spark, data_dir):
