@@ -1,4 +1,4 @@
-"""The command line: ``python -m reelwire <command>``, or this file under ``spark-submit``."""
+"""The command line: ``python -m reelwire <command>``."""
 
 import argparse
 import logging
@@ -130,7 +130,3 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("reelwire").setLevel(logging.INFO)
     spark = spark or (local_session() if args.local else cluster_session())
     args.run(spark, args).show(args.rows, truncate=60)
-
-
-if __name__ == "__main__":
-    main()

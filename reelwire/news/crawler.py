@@ -92,11 +92,18 @@ class FetchLog:
     def __init__(self, spark: SparkSession, path: str, fetcher: Fetcher = HttpFetcher()):
         self._spark, self._path, self._fetcher = spark, path, fetcher
 
+    def _open(self) -> Table:
+        return Table(self._spark, self._path, PAGE_FETCHES)
+
     def read(self, run_date: date | None = None) -> DataFrame:
         """The whole log, or that of one run."""
-        rows = Table(self._spark, self._path, PAGE_FETCHES).read()
+        rows = self._open().read()
         return rows if run_date is None else rows.where(F.col("run_date") == run_date)
 
+    def stream(self) -> DataFrame:
+        """The log's rows as they are written."""
+        return self._open().stream()
+
     def fetch(
         self,
         urls: DataFrame,
@@ -109,7 +116,7 @@ class FetchLog:
         Pages are committed in waves, so a stop loses at most one wave. With ``retry_failed``, URLs
         whose requests all failed are asked for again.
         """
-        table = Table(self._spark, self._path, PAGE_FETCHES)
+        table = self._open()
         done = self.read(run_date).where(brought_page()) if retry_failed else self.read(run_date)
         missing = urls.select("url").dropna().distinct().join(done, "url", "left_anti")
         last_id = table.progress.get("fetch_id", 0)

@@ -82,6 +82,10 @@ class ScoreStore:
     def read(self, limit: int | None = None) -> DataFrame:
         return first_rows(self._open().read(), limit)
 
+    def stream(self) -> DataFrame:
+        """The rows as they are stored. After ``rescore`` all of them come once more."""
+        return self._open().stream()
+
     def append_if_absent(
         self,
         articles: DataFrame,

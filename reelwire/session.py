@@ -18,7 +18,7 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m",
     # Start-up and planning outweigh the work itself on small inputs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

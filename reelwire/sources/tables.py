@@ -68,6 +68,10 @@ class Table:
         newer = [folder for folder in self._folders if _version_of(folder) > after_version]
         return self._read_folders(newer, self.schema)
 
+    def stream(self) -> DataFrame:
+        """The rows of every version as they are committed; for a table that is only appended to."""
+        return self._spark.readStream.schema(self.schema).parquet(f"{self._root.path}/v*/*.parquet")
+
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists:
