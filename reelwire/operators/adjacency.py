@@ -4,7 +4,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelwire.operators.frames import fits_broadcast
 from reelwire.operators.skew import HotKeys
 from reelwire.scratch import materialize
 
@@ -15,9 +17,15 @@ STEPS_PER_WRITE = 5
 def edges_by(edges: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins a table of one value per ``key`` onto the edges.
 
-    The edges are salted where a node is hot, then partitioned, sorted and cached, so each join
-    moves only the values. Pass a written table: lost cache blocks are rebuilt from it.
+    Unless they are few, the edges are salted where a node is hot, then partitioned, sorted and
+    cached, so each join moves only the values. Pass a written table, from which lost cache blocks
+    can be rebuilt.
     """
+    if fits_broadcast(edges):
+        # There are no more values than edges, so they fit too.
+        yield lambda values: edges.join(F.broadcast(values), key)
+        return
+
     hot = HotKeys.find(edges, [key])
     keys = hot.salted_keys
     laid_out = hot.scatter(edges).repartition(*keys).sortWithinPartitions(*keys).persist()

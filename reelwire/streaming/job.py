@@ -57,7 +57,12 @@ class Batch:
 
 
 @contextmanager
-def _settings_unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, for a starting query to copy."""
+    settings, context = dict(STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never merged, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -98,7 +103,7 @@ class StreamJob:
     def _start(self, **trigger: object) -> StreamingQuery:
         self._tables.clear()
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _settings_unless_set(self.stream.sparkSession, STATE_SETTINGS):
+        with _state_settings(self.stream.sparkSession):
             return writer.foreachBatch(self._handle_batch).start(checkpointLocation=self.checkpoint)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
