@@ -68,15 +68,16 @@ def may_contain(page: Column, selector: Selector) -> Column:
 def outline(page: Column, *selectors: Selector) -> Column:
     """The page's text, with only the tags that the selectors name."""
     kept = "|".join(sorted({selector.name_pattern for selector in selectors}))
-    markup = "|".join(
-        [
-            r"!--.*?(?:-->|\z)",
-            rf"(script|style){_NAME_END}{_ATTRIBUTES}(?<!/)>.*?(?:</\1{_NAME_END}[^>]*+>?|\z)",
-            rf"(/?(?:{kept}){_ATTRIBUTES})>",
-            rf"/?[a-z]{_ATTRIBUTES}>?",
-            r"[!?/][^>]*+>?",
-        ]
-    )
+    own_end_tag = rf"</\1{_NAME_END}"
+    raw_text = rf"(?:[^<]++|(?!{own_end_tag})<)*+(?:{own_end_tag}[^>]*+>?)?"
+    kinds = {
+        "comment": r"!--(?:[^-]++|-(?!->))*+(?:-->)?",
+        "script or style": rf"(script|style){_NAME_END}{_ATTRIBUTES}(?<!/)>{raw_text}",
+        "kept tag": rf"(/?(?:{kept}){_ATTRIBUTES})>",
+        "other tag": rf"/?[a-z]{_ATTRIBUTES}>?",
+        "declaration": r"[!?/][^>]*+>?",
+    }
+    markup = "|".join(kinds.values())
     flagged = F.regexp_replace(page, f"(?is)<(?:{markup})", "\x00<$2>")
     self_closing = rf"{_FLAG}([^\s/>]++)(?:{_ATTRIBUTE})*+[\s/]*+(?<=/)>"
     return F.regexp_replace(flagged, self_closing, "$0\x00</$1>")
@@ -134,8 +135,9 @@ def has_element(page: Column, selector: Selector) -> Column:
 
 
 def element_text(page: Column, selector: Selector) -> Column:
-    """The text of the first selected element; null if there is none."""
-    return _without_tags(_content(page, selector))
+    """The text of the first selected element, of a kind that does not nest; null without one."""
+    inside = _until(f"{_FLAG}/{selector.name_pattern}")
+    return _without_tags(_first_match(page, f"{selector.start_pattern}({inside})", 1))
 
 
 def paragraphs(page: Column, body: Selector) -> Column:
@@ -209,4 +211,6 @@ def _decode(texts: pa.Array) -> pa.Array:
 
 def plain_text(extracted: Column) -> Column:
     """Decode the entities of an extracted string, the one step that Spark has no function for."""
-    return F.arrow_udf(_decode, STRING)(extracted)
+    decoded = F.coalesce(F.arrow_udf(_decode, STRING)(extracted), F.lit(""))
+    # In this form Spark can test the result for null without decoding a second time.
+    return F.when(extracted.isNotNull(), decoded)

@@ -5,71 +5,24 @@ Joining a matrix to itself on the owner would shuffle every pair of every owner'
 1. Items with too few owners to reach the threshold are left out.
 2. The rest are dealt into blocks of a bounded number of cells. One task multiplies two blocks,
    sees all owners of their pairs, and lets out only the pairs that reach the threshold.
-3. An item that outgrows a block gets its own. The tile of two such items is split by owner.
+3. Items that outgrow a block go into blocks apart. A tile of two of those is split by owner.
 4. The few busiest owners, whose work would be quadratic, stay out of the product. The threshold is
    lowered by their number, and their cells are added to just the pairs that pass it.
 """
 
 import math
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelwire.functions import moments
 from reelwire.operators.skew import MAX_SHARDS, SHARDS, HotKeys, lookup_join, rows_per_task
-from reelwire.schemas import BIGINT, DOUBLE, schema
+from reelwire.operators.tile_product import PAIRS, multiply_tiles
+from reelwire.parallel import side_by_side
 from reelwire.scratch import materialize, materialize_measured
 
 BUSY_OWNER_CELLS = 2_000
-PRODUCTS_PER_SLICE = 1_000_000
-
-PAIRS = schema(item_x=BIGINT, item_y=BIGINT, n=BIGINT, **dict.fromkeys(moments.MEASURES, DOUBLE))
-_ARROW_PAIRS = to_arrow_schema(PAIRS)
-
-
-def _slices(item: np.ndarray, products: np.ndarray) -> list[np.ndarray]:
-    """Split cells into runs of whole items whose products fit in memory together."""
-    by_item = np.argsort(item)
-    products_before = np.cumsum(products[by_item]) - products[by_item]
-    item_starts = np.unique(item[by_item], return_index=True)[1]
-    slice_of_item = products_before[item_starts] // PRODUCTS_PER_SLICE
-    return np.split(by_item, item_starts[1:][np.diff(slice_of_item) > 0])
-
-
-def _multiply_tile(tile: pa.Table, diagonal: bool, threshold: int) -> pa.Table:
-    """Moments of the pairs of one low-block and one high-block item with enough shared owners."""
-    tile = tile.sort_by([("owner", "ascending"), ("is_high", "ascending"), ("item", "ascending")])
-    owner, value, is_high = (tile[name].to_numpy() for name in ("owner", "value", "is_high"))
-    items, code = np.unique(tile["item"].to_numpy(), return_inverse=True)
-
-    # A cell's partners are a run of its owner's cells: the high ones, or on the diagonal the later.
-    low = np.flatnonzero(~is_high)
-    stop = np.searchsorted(owner, owner[low], side="right")
-    owner_start = np.searchsorted(owner, owner[low], side="left")
-    highs_before = np.concatenate([[0], np.cumsum(is_high)])
-    partners = stop - low - 1 if diagonal else highs_before[stop] - highs_before[owner_start]
-
-    batches = []
-    for part in _slices(code[low], partners):
-        left = np.repeat(low[part], partners[part])
-        right = np.repeat(stop[part] - np.cumsum(partners[part]), partners[part])
-        right += np.arange(len(right))
-        pair = code[left] * len(items) + code[right]
-        order = np.argsort(pair)
-        pairs, n = np.unique(pair, return_counts=True)
-        passed = n >= threshold
-        kept = order[np.repeat(passed, n)]
-        x, y = value[left[kept]], value[right[kept]]
-        pairs, n = pairs[passed], n[passed]
-        starts = np.cumsum(n) - n
-        sums = [np.add.reduceat(term, starts) for term in (x, y, x * x, y * y, x * y)]
-        ends = [end.reduceat(side, starts) for end in (np.minimum, np.maximum) for side in (x, y)]
-        columns = [items[pairs // len(items)], items[pairs % len(items)], n, *sums, *ends]
-        batches.append(pa.record_batch(columns, schema=_ARROW_PAIRS))
-    return pa.Table.from_batches(batches, _ARROW_PAIRS)
 
 
 def _assign_blocks(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
@@ -97,22 +50,23 @@ def _tile_products(cells: DataFrame, blocks: int, busy: HotKeys, threshold: int)
     reached = cells.groupBy("owner", F.col("block").alias("other")).agg(
         F.count("*").alias("other_cells"), F.max("shards").alias("other_shards")
     )
-    # One number names the two blocks and the shard, which lets Spark group them by radix sort.
-    block_pair = F.least("block", "other") * (2 * blocks) + F.greatest("block", "other")
-    tile = block_pair * MAX_SHARDS + F.pmod(F.xxhash64("owner"), F.least("shards", "other_shards"))
-    is_high = F.col("block") > F.col("other")
-
-    def multiply(key: tuple[pa.Scalar, ...], tile_cells: pa.Table) -> pa.Table:
-        low, high = divmod(key[0].as_py() // MAX_SHARDS, 2 * blocks)
-        is_split = low >= blocks
-        return _multiply_tile(tile_cells.drop("tile"), low == high, 1 if is_split else threshold)
-
+    # One number names the two blocks and the shard, which lets Spark order tiles by radix sort.
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    shard = F.pmod(F.xxhash64("owner"), F.least("shards", "other_shards"))
+    tile_columns = {
+        "tile": (low * (2 * blocks) + high) * MAX_SHARDS + shard,
+        "is_high": F.col("block") > low,
+        "is_diagonal": low == high,
+        "threshold": F.when(low < blocks, threshold).otherwise(1),
+    }
     products = (
         busy.join(cells, reached)
-        .where((F.col("block") != F.col("other")) | (F.col("other_cells") > 1))
-        .select(tile.alias("tile"), is_high.alias("is_high"), "owner", "item", "value")
-        .groupBy("tile")
-        .applyInArrow(multiply, PAIRS)
+        .where((low != high) | (F.col("other_cells") > 1))
+        .withColumns(tile_columns)
+        .select(*tile_columns, "owner", "item", "value")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(multiply_tiles, PAIRS)
     )
     return _sum_up(products, threshold)
 
@@ -141,8 +95,9 @@ def pair_moments(
     ``cells`` is a written table with one row per ``owner`` and ``item``, both 64-bit ids, and a
     ``value``. The moments are those of the two items' values over their shared owners.
     """
-    busy = HotKeys.above(cells, ["owner"], busy_owner_cells)
-    blocked, blocks = _assign_blocks(cells, min_shared)
+    find_busy = partial(HotKeys.above, cells, ["owner"], busy_owner_cells)
+    assign_blocks = partial(_assign_blocks, cells, min_shared)
+    busy, (blocked, blocks) = side_by_side(cells.sparkSession, [find_busy, assign_blocks])
     if not busy:
         return _tile_products(blocked, blocks, busy, min_shared)
 

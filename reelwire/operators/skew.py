@@ -67,7 +67,10 @@ class HotKeys:
         return [*self.keys, SALT] if self else self.keys
 
     def _with_shards(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.table), self.keys, "left").fillna({SHARDS: 1})
+        # Structs compare nulls as equal, so the unmatched null keys of a left join spread too.
+        listed = self.table.select(F.struct(*self.keys).alias("_hot"), SHARDS)
+        matched = rows.join(F.broadcast(listed), F.struct(*self.keys) == F.col("_hot"), "left")
+        return matched.drop("_hot").fillna({SHARDS: 1})
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Send each row to one of its key's shards; the input partition tells copies apart."""

@@ -5,18 +5,19 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelwire.functions import moments
-from reelwire.operators import co_occurrence
+from reelwire.operators import co_occurrence, tile_product
 from reelwire.operators.components import connected_components
 from reelwire.operators.lists import for_each_entry
 from reelwire.operators.neighbours import nearest_by_cosine
 from reelwire.operators.ranking import keep_first, number_rows, top_per_group
 from reelwire.operators.skew import HotKeys, lookup_join
 from reelwire.scratch import materialize
-from tests.support.frames import assert_rows, frame, plan_of, rows_of
+from tests.support.frames import assert_rows, frame, plan_of, rows_of, session_settings
 
 
 @pytest.fixture
@@ -37,10 +38,12 @@ def test_salted_join_equals_the_plain_join(spark, as_if_huge, skewed, how, first
     assert_rows(salted, skewed.join(lookup, "key", how))
 
 
-def test_salting_splits_a_group_of_copies(as_if_huge, skewed):
-    hot = HotKeys.find(skewed, ["key"])
-    sizes = hot.scatter(skewed).groupBy(hot.salted_keys).count()
-    assert [row.key for row in hot.table.collect()] == [0]
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salting_splits_a_group_of_copies(as_if_huge, skewed, hot_key):
+    rows = skewed.replace(0, hot_key, "key")
+    hot = HotKeys.find(rows, ["key"])
+    sizes = hot.scatter(rows).groupBy(hot.salted_keys).count()
+    assert [row.key for row in hot.table.collect()] == [hot_key]
     assert sizes.agg(F.max("count")).head()[0] <= 500
 
 
@@ -135,8 +138,26 @@ def test_pair_moments_match_brute_force(spark, min_shared, busy_owner_cells):
 
 @pytest.mark.parametrize("busy_owner_cells", [20, 999])
 def test_pair_moments_with_split_tiles_and_slices(spark, as_if_huge, monkeypatch, busy_owner_cells):
-    monkeypatch.setattr(co_occurrence, "PRODUCTS_PER_SLICE", 10)
-    check_pair_moments(spark, 11, busy_owner_cells)
+    monkeypatch.setattr(tile_product, "PRODUCTS_PER_SLICE", 10)
+    monkeypatch.setattr(tile_product, "CELLS_PER_STEP", 50)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        check_pair_moments(spark, 11, busy_owner_cells)
+
+
+def test_tiles_are_multiplied_whole_however_they_are_batched(monkeypatch):
+    monkeypatch.setattr(tile_product, "CELLS_PER_STEP", 5)
+    flags = {"value": 1.0, "is_high": False, "is_diagonal": True, "threshold": 3}
+    cells = pa.Table.from_pylist(
+        [
+            {"tile": tile, "owner": owner, "item": 2 * tile + side} | flags
+            for tile, owners in enumerate([3, 2, 1, 9, 3])
+            for owner in range(owners)
+            for side in (0, 1)
+        ]
+    )
+    for size in (1, 2, 6, 7, 99):
+        found = pa.Table.from_batches(tile_product.multiply_tiles(cells.to_batches(size)))
+        assert found.select(["item_x", "n"]).to_pydict() == {"item_x": [0, 6, 8], "n": [3, 9, 3]}
 
 
 def test_neighbours_are_mostly_the_nearest(spark):

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from reelwire.news import cleaning, collection, extraction, scoring, trends
+from reelwire.news.layouts import FEED_LAYOUT
 from reelwire.ratings import genres, similarity, top_rated
 from reelwire.sources.inputs import read_input, read_inputs
 from tests.support.frames import plan_of, session_settings
@@ -63,3 +64,8 @@ def test_ticker_matching_needs_no_join_with_the_texts(spark, sample_dir):
         trends.mention_sentiment(*read_inputs(spark, sample_dir, "tickers", "sentiment_scores"))
     )
     assert plan.count("Join") == 1 and plan.index("Join") < plan.index("HashAggregate")
+
+
+def test_links_are_decoded_once_although_they_are_filtered(spark, odd_dir):
+    links = extraction.extract_links(read_input(spark, odd_dir, "page_fetches"), FEED_LAYOUT)
+    assert plan_of(links.where("href IS NOT NULL")).count("ArrowEvalPython") == 1
