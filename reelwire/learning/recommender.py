@@ -113,8 +113,9 @@ class TasteGroups:
         place = ((F.col("position") - 1) % catalogue + 1).alias("place")
         rankings = ordered.select("group", place, "movie_id")
 
-        users = materialize(self.assign(picks))
+        users, measured = materialize_measured(self.assign(picks), most_picks=F.max("picks"))
+        reached = rankings.where(F.col("place") <= (measured["most_picks"] or 0) + k)
         places = _places_to_try(users, F.least(F.col("picks") + k, F.lit(catalogue)))
-        candidates = lookup_join(places, rankings, ["group", "place"])
+        candidates = lookup_join(places, reached, ["group", "place"], selective=True)
         fresh = candidates.join(picks, ["user_id", "movie_id"], "left_anti")
         return top_per_group(fresh, ["user_id"], ["place"], k).select("user_id", "rank", "movie_id")

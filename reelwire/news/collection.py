@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwire.news import extraction
 from reelwire.news.layouts import FEED, LAYOUTS, SEARCH, Layout
 from reelwire.news.listings import VISITING_ORDER, named_tickers, ticker_listings, visited_sources
-from reelwire.operators.frames import fits_broadcast, union_all
+from reelwire.operators.frames import union_all
 from reelwire.operators.ranking import keep_first, top_per_group
 from reelwire.operators.skew import lookup_join
 from reelwire.scratch import materialize
@@ -123,11 +123,8 @@ def follow_links(
     parts = [f"{layout.kind}_article" for layout in layouts]
     with_article = pages.where(F.coalesce(*parts).isNotNull()).select(*PAGE, *parts)
     article = for_kind(layouts, lambda kind: F.col(f"{kind}_article"))
-    if not fits_broadcast(with_article):
-        # The join will read the links twice, the first time to find much-linked pages.
-        links = materialize(links)
     return (
-        lookup_join(links, with_article, PAGE)
+        lookup_join(links, with_article, PAGE, costly_facts=True)
         .select(*links.columns, article.alias("article"))
         .where(F.col("article").isNotNull())
     )

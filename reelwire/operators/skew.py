@@ -98,21 +98,25 @@ def lookup_join(
     how: str = "inner",
     *,
     keys_from: DataFrame | None = None,
+    costly_facts: bool = False,
     selective: bool = False,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a table with few rows per key.
 
     The lookup table is broadcast if its size allows. Otherwise, unless the facts are too few to
-    overload any task, their hot keys are found and salted. That reads the keys once more, from
-    ``keys_from`` if a frame with the same skew is cheaper to compute than ``facts``.
+    overload any task, their hot keys are found and salted, which reads the facts once more.
 
-    Spark overestimates a ``selective`` lookup, one that keeps little of its input. It is written
-    down and measured before large facts are shuffled for its sake.
+    Args:
+        keys_from: a frame with the same skew to read instead, cheaper than the facts.
+        costly_facts: write the facts down rather than compute them twice.
+        selective: the lookup keeps little of its input, so Spark overestimates it. It is written
+            down and measured before large facts are shuffled for its sake.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    keyed = facts if keys_from is None else keys_from
-    if selective and not fits_tasks(keyed) and not fits_broadcast(lookup):
+    if selective and not fits_tasks(facts) and not fits_broadcast(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    return HotKeys.find(keyed, keys).join(facts, lookup, how)
+    if costly_facts:
+        facts = materialize(facts)
+    return HotKeys.find(facts if keys_from is None else keys_from, keys).join(facts, lookup, how)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelwire.functions import moments
 from reelwire.operators.co_occurrence import pair_moments
 from reelwire.operators.components import connected_components
-from reelwire.operators.ranking import top_per_group
+from reelwire.operators.frames import union_all
+from reelwire.operators.ranking import number_rows, top_per_group
 from reelwire.operators.skew import lookup_join
 from reelwire.ratings.matrix import RatingMatrix
 from reelwire.ratings.similarity import (
@@ -54,15 +55,16 @@ def _in_title_order(pairs: DataFrame, *measures: str) -> DataFrame:
     return pairs.select(first.alias("title_a"), second.alias("title_b"), *measures)
 
 
-def _neighbours(matrix: RatingMatrix, min_co_occurrence: int, k: int) -> DataFrame:
-    """The ``k`` most similar titles of each ``target_id``."""
+def _neighbours(
+    matrix: RatingMatrix, min_co_occurrence: int, k: int, titles: DataFrame
+) -> DataFrame:
+    """The ``k`` most similar titles of each ``target_id``, with their columns in ``titles``."""
     pairs = _scored_pairs(matrix, min_co_occurrence, -1.0)
     directions = [
         F.struct(F.col(target).alias("target_id"), F.col(title).alias("title_id"))
         for target, title in (("id_a", "id_b"), ("id_b", "id_a"))
     ]
     directed = pairs.select(F.inline(F.array(*directions)), "score", "co_occurrence")
-    titles = matrix.titles.select("title_id", "title", F.col("rating_count").alias("strength"))
     named = lookup_join(directed, titles, "title_id")
     return top_per_group(named, ["target_id"], most_similar_first(), k)
 
@@ -71,8 +73,9 @@ def similar_movies_all(
     matrix: RatingMatrix, min_co_occurrence: int = MIN_CO_OCCURRENCE, k: int = NEIGHBOURS
 ) -> DataFrame:
     """The ``k`` most correlated titles of every title."""
+    titles = matrix.titles.select("title_id", "title", F.col("rating_count").alias("strength"))
     targets = matrix.titles.select("title_id", "title").toDF("target_id", "target")
-    listed = _neighbours(matrix, min_co_occurrence, k).join(targets, "target_id")
+    listed = _neighbours(matrix, min_co_occurrence, k, titles).join(targets, "target_id")
     return listed.select("target", "rank", *SIMILARITY_COLUMNS)
 
 
@@ -132,19 +135,26 @@ def title_clusters(
 def recommend_from_similar(
     matrix: RatingMatrix, min_co_occurrence: int = MIN_CO_OCCURRENCE, k: int = NEIGHBOURS
 ) -> DataFrame:
-    """For each user, ``k`` unrated titles proposed by the neighbours of titles that they like."""
-    proposals = materialize(
-        _neighbours(matrix, min_co_occurrence, NEIGHBOURS)
-        .where(F.col("score") > 0)
-        .select("target_id", "title_id", "title", "score")
-    )
-    liked = matrix.likes.withColumnRenamed("title_id", "target_id")
-    weight = F.round(F.sum("score"), moments.SCORE_DIGITS)
+    """For each user, ``k`` unrated titles proposed by the neighbours of titles that they like.
+
+    Proposals outnumber ratings, so they travel as numbers only. They meet the user's own cells in
+    the aggregate that sums them, where a cell is the row that has no score.
+    """
+    titles, _ = number_rows(matrix.titles.select("title_id", "title"), ["title"], "title_pos")
+    positive = _neighbours(matrix, min_co_occurrence, NEIGHBOURS, titles).where(F.col("score") > 0)
+    proposals = materialize(positive.select("target_id", "title_id", "title_pos", "score"))
+    proposed = lookup_join(matrix.likes.toDF("user_id", "target_id"), proposals, "target_id")
     candidates = (
-        lookup_join(liked, proposals, "target_id")
-        .groupBy("user_id", "title_id", "title")
-        .agg(weight.alias("weight"), F.count("*").alias("liked_count"))
-        .join(matrix.cells, ["user_id", "title_id"], "left_anti")
+        union_all([proposed, matrix.cells.select("user_id", "title_id")])
+        .groupBy("user_id", "title_id")
+        .agg(
+            F.round(F.sum("score"), moments.SCORE_DIGITS).alias("weight"),
+            F.count("score").alias("liked_count"),
+            F.max("title_pos").alias("title_pos"),
+            F.bool_or(F.col("score").isNull()).alias("is_rated"),
+        )
+        .where(~F.col("is_rated"))
     )
-    ranked = top_per_group(candidates, ["user_id"], [F.desc("weight"), "title"], k)
-    return ranked.select("user_id", "rank", "title", "weight", "liked_count")
+    ranked = top_per_group(candidates, ["user_id"], [F.desc("weight"), "title_pos"], k)
+    named = lookup_join(ranked, titles.drop("title_pos"), "title_id", costly_facts=True)
+    return named.select("user_id", "rank", "title", "weight", "liked_count")

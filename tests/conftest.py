@@ -31,7 +31,7 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # A session zone far from UTC shows up any result that depends on it.
-    session = local_session(settings={"spark.sql.session.timeZone": "Pacific/Auckland"})
+    session = local_session(8, settings={"spark.sql.session.timeZone": "Pacific/Auckland"})
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()

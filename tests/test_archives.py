@@ -204,3 +204,10 @@ def test_unpacked_files_are_read_like_members(spark, tmp_path):
     (tmp_path / "u.user").write_bytes(b'1|30|F|p\xe2tissier|00123\r\n\nbad\n2||"|"|NA|')
     expected = [(1, 30, "F", "pâtissier", "00123"), (2, None, "|", "NA", None)]
     assert_rows(delimited.read_unpacked(spark, tmp_path, USER_FILE), expected)
+
+
+def test_a_lenient_load_warns_of_what_it_skipped(spark, odd_dir, caplog):
+    queries.scan_ratings(spark, odd_dir)
+    assert "3 corrupt archives" in caplog.text and "1 malformed lines" in caplog.text
+    with pytest.raises(ValueError, match="corrupt archive"):
+        queries.expand_archives(spark, odd_dir, strict=True)

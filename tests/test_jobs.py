@@ -140,3 +140,14 @@ def test_command_line(spark, odd_dir, tmp_path, capsys):
     assert "pâtissier" in run("ratings", *ratings)
     assert "similar_movies" in run("weekday", "--data", odd_dir, "--day", RUN_DAY, *ratings)
     assert "Echo" in run("show", out / "similar_movies")
+
+
+def test_command_line_crawl_logs_failures_for_the_news_job(spark, tmp_path, capsys):
+    # The transport refuses this made-up scheme, so no request leaves the machine.
+    tables = {"tickers": [("Acme", 1)], "news_sources": [(1, "F", "feed", "none://feed", "")]}
+    inputs = ["--data", odd_tables.write(tmp_path, tables), "--fetch-log", f"{tmp_path}/log"]
+    inputs += ["--day", str(RUN_DAY)]
+    cli.main(["crawl", *inputs], spark)
+    assert "not an HTTP URL" in read_table(spark, tmp_path / "log").head().error
+    cli.main(["news", *inputs, "--store", f"{tmp_path}/store"], spark)
+    assert "|2024-04-08|Acme|0|" in capsys.readouterr().out.replace(" ", "")
