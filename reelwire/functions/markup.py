@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from reelwire.functions.arrays import let, rest
 from reelwire.schemas import STRING
 
+# In an outline: the pattern for the start of a tag, and what stands where markup was blanked.
 _FLAG = r"\x00<"
 _BLANK = "\x00<>"
+
+# The parts of a tag. Quantifiers are possessive, so long pages neither backtrack nor recurse.
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwire.functions.arrays import let, literal_array
+from reelwire.functions.arrays import literal_array
 from reelwire.operators.adjacency import edges_by
 from reelwire.operators.ranking import number_rows, top_per_group
 from reelwire.operators.skew import lookup_join
@@ -26,10 +26,15 @@ SMOOTHING = 0.3
 PLACES_PER_ROW = 10_000
 
 
+def _per_group(expression: str, groups: int) -> Column:
+    """An array of a SQL expression, once for each ``{group}``."""
+    return F.expr(f"array({', '.join(expression.format(group=n) for n in range(groups))})")
+
+
 def _best_groups(scored_picks: DataFrame, groups: int) -> DataFrame:
     """Each user's most likely ``group``, from the ``log_shares`` of the movies that they picked."""
-    likelihoods = F.array(*[F.sum(F.col("log_shares")[group]) for group in range(groups)])
-    best = let(F.col("likelihoods"), lambda each: F.array_position(each, F.array_max(each)) - 1)
+    likelihoods = _per_group("sum(log_shares[{group}])", groups)
+    best = F.array_position("likelihoods", F.array_max("likelihoods")) - 1
     return (
         scored_picks.groupBy("user_id")
         .agg(likelihoods.alias("likelihoods"), F.count("*").alias("picks"))
@@ -39,14 +44,11 @@ def _best_groups(scored_picks: DataFrame, groups: int) -> DataFrame:
 
 def _movie_shares(grouped_picks: DataFrame, groups: int) -> DataFrame:
     """Each movie's ``log_shares`` of every group's picks."""
-
-    def weight(group: int) -> Column:
-        return F.count_if(F.col("group") == group) + F.count("*") * (SMOOTHING / groups)
-
-    weights = F.array(*map(weight, range(groups))).alias("weights")
-    sums = {f"group_{group}": F.sum(F.col("weights")[group]) for group in range(groups)}
-    table, sizes = materialize_measured(grouped_picks.groupBy("movie_id").agg(weights), **sums)
-    group_sizes = literal_array([sizes[name] for name in sums], DOUBLE)
+    smoothed = f"count_if(`group` = {{group}}) + count(*) * {SMOOTHING / groups}D"
+    weights = _per_group(smoothed, groups).alias("weights")
+    table = materialize(grouped_picks.groupBy("movie_id").agg(weights))
+    sizes = table.select(_per_group("sum(weights[{group}])", groups)).head()[0]
+    group_sizes = literal_array(sizes, DOUBLE)
     log_shares = F.zip_with("weights", group_sizes, lambda picked, size: F.log(picked / size))
     return table.select("movie_id", log_shares.alias("log_shares"))
 

@@ -17,13 +17,12 @@ STEPS_PER_WRITE = 5
 def edges_by(edges: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins a table of one value per ``key`` onto the edges.
 
-    Unless they are few, the edges are salted where a node is hot, then partitioned, sorted and
+    Edges too large to broadcast are salted where a node is hot, then partitioned, sorted and
     cached, so each join moves only the values. Pass a written table, from which lost cache blocks
     can be rebuilt.
     """
     if fits_broadcast(edges):
-        # There are no more values than edges, so they fit too.
-        yield lambda values: edges.join(F.broadcast(values), key)
+        yield lambda values: values.join(F.broadcast(edges), key)
         return
 
     hot = HotKeys.find(edges, [key])

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwire.operators.frames import union_all
 from reelwire.queries.defaults import output_folder
-from reelwire.ratings.dataset import Dataset
+from reelwire.ratings.dataset import ALL_FILES, Dataset
 from reelwire.sources import archives
 from reelwire.sources.delimited import MOVIE_FILE, RATING_FILE, USER_FILE, FileFormat
 from reelwire.sources.inputs import read_input
@@ -27,6 +28,13 @@ def load_dataset(
     return Dataset(spark, output_folder(spark, output)).load(zips, strict=strict).line_counts()
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the archives, and list the lines that were left out with where each one stands."""
+    zips = read_input(spark, data_dir, "dataset_archives")
+    dataset = Dataset(spark, output_folder(spark, output)).load(zips)
+    return union_all([dataset.quarantined(form) for form in ALL_FILES])
+
+
 def _scan(
     spark: SparkSession, data_dir: str, form: FileFormat, strict: bool, output: str | None
 ) -> DataFrame:

@@ -48,6 +48,11 @@ def test_scan_matches_the_csv_module(spark, data_dir, tmp_path, form):
     assert_rows(Dataset(spark, tmp_path).quarantined(form), malformed)
 
 
+def test_quarantine_lists_the_malformed_lines_of_all_files(spark, sample_dir):
+    expected = [line for form in ALL_FILES for line in plain_archives.scan(sample_dir, form)[1]]
+    assert_rows(queries.quarantined_lines(spark, sample_dir), expected)
+
+
 def test_random_lines_match_the_csv_module(spark):
     pick = random.Random(3)
     pieces = [
