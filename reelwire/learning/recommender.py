@@ -118,6 +118,6 @@ class TasteGroups:
         users, measured = materialize_measured(self.assign(picks), most_picks=F.max("picks"))
         reached = rankings.where(F.col("place") <= (measured["most_picks"] or 0) + k)
         places = _places_to_try(users, F.least(F.col("picks") + k, F.lit(catalogue)))
-        candidates = lookup_join(places, reached, ["group", "place"], selective=True)
+        candidates = lookup_join(places, reached, ["group", "place"], measure=True)
         fresh = candidates.join(picks, ["user_id", "movie_id"], "left_anti")
         return top_per_group(fresh, ["user_id"], ["place"], k).select("user_id", "rank", "movie_id")

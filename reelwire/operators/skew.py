@@ -99,7 +99,7 @@ def lookup_join(
     *,
     keys_from: DataFrame | None = None,
     costly_facts: bool = False,
-    selective: bool = False,
+    measure: bool = False,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a table with few rows per key.
 
@@ -109,11 +109,11 @@ def lookup_join(
     Args:
         keys_from: a frame with the same skew to read instead, cheaper than the facts.
         costly_facts: write the facts down rather than compute them twice.
-        selective: the lookup keeps little of its input, so Spark overestimates it. It is written
-            down and measured before large facts are shuffled for its sake.
+        measure: write the lookup down to learn its size before large facts are shuffled for its
+            sake. Spark overestimates one that comes out of a join or a narrow filter.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if selective and not fits_tasks(facts) and not fits_broadcast(lookup):
+    if measure and not fits_tasks(facts) and not fits_broadcast(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)

@@ -38,11 +38,11 @@ def co_ratings(rated: DataFrame, movies: DataFrame, target_movies: DataFrame) ->
     ``rated`` holds totals by user and movie, in any number of rows for each.
     """
     targets = totals.titles(target_movies).withColumnRenamed("title", "target")
-    of_targets = lookup_join(rated, targets, "movie_id", selective=True)
+    of_targets = lookup_join(rated, targets, "movie_id", measure=True)
     values = totals.add_up(of_targets, "user_id", "target").select(
         "user_id", "target", totals.mean_rating().alias("target_rating")
     )
-    by_raters = lookup_join(rated, values, "user_id", selective=True)
+    by_raters = lookup_join(rated, values, "user_id", measure=True)
     titled = lookup_join(by_raters, totals.titles(movies), "movie_id", keys_from=rated)
     keys = ["user_id", "target", "title", "target_rating"]
     return totals.add_up(titled, *keys).select(*keys, totals.mean_rating().alias("rating"))
