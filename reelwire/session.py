@@ -23,7 +23,6 @@ LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 
