@@ -4,28 +4,70 @@ Joining a matrix to itself on the owner would shuffle every pair of every owner'
 
 1. Items with too few owners to reach the threshold are left out.
 2. The rest are dealt into blocks of a bounded number of cells. One task multiplies two blocks,
-   sees all owners of their pairs, and lets out only the pairs that reach the threshold.
+   sees all owners of their pairs, and lets out only the pairs that reach the threshold. An owner's
+   cells reach it packed in one row.
 3. Items that outgrow a block go into blocks apart. A tile of two of those is split by owner.
 4. The few busiest owners, whose work would be quadratic, stay out of the product. The threshold is
    lowered by their number, and their cells are added to just the pairs that pass it.
 """
 
 import math
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwire.functions import moments
 from reelwire.operators.skew import MAX_SHARDS, SHARDS, HotKeys, lookup_join, rows_per_task
-from reelwire.operators.tile_product import PAIRS, multiply_tiles
+from reelwire.operators.tile_product import COUNTS, PAIRS, multiply_tiles
 from reelwire.parallel import side_by_side
 from reelwire.scratch import materialize, materialize_measured
 
 BUSY_OWNER_CELLS = 2_000
 
 
-def _assign_blocks(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
+class Moments:
+    """Sum up the moments of two items' values."""
+
+    schema, min_ratio = PAIRS, None
+    of_point, merged = staticmethod(moments.of_point), staticmethod(moments.merged)
+
+    def may_pair(self, xs: Column, ys: Column) -> Column:
+        return F.lit(True)
+
+    def suffices(self, shared: Column) -> Column:
+        return F.lit(True)
+
+
+@dataclass(frozen=True)
+class Overlap:
+    """Only count shared owners, where a cell's value is its item's number of owners.
+
+    For an overlap of ``min_ratio``, the smaller number must be at least that share of the larger.
+    """
+
+    min_ratio: float
+    schema = COUNTS
+
+    def of_point(self, x: Column, y: Column) -> list[Column]:
+        return [F.lit(1).cast("bigint").alias("n"), (x + y).alias("sizes")]
+
+    def merged(self) -> list[Column]:
+        return [F.sum("n").alias("n"), F.max("sizes").alias("sizes")]
+
+    def may_pair(self, xs: Column, ys: Column) -> Column:
+        ratios = F.array_max(xs) / F.array_min(ys), F.array_max(ys) / F.array_min(xs)
+        return F.least(*ratios) >= self.min_ratio
+
+    def suffices(self, shared: Column) -> Column:
+        return shared / F.greatest(F.col("sizes") - shared, F.lit(1)) >= self.min_ratio
+
+
+Measure = Moments | Overlap
+
+
+def assign_blocks(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
     """The cells of items with enough owners, each with its ``block`` and that block's ``shards``.
 
     Also gives the number of ordinary blocks. As many again follow them, for the oversized items.
@@ -45,37 +87,45 @@ def _assign_blocks(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
     return lookup_join(cells, layout, "item"), blocks
 
 
-def _tile_products(cells: DataFrame, blocks: int, busy: HotKeys, threshold: int) -> DataFrame:
-    """Send each cell to the tiles where its owner has a partner for it, and multiply the tiles."""
-    reached = cells.groupBy("owner", F.col("block").alias("other")).agg(
-        F.count("*").alias("other_cells"), F.max("shards").alias("other_shards")
+def tile_rows(cells: DataFrame, blocks: int, busy: HotKeys, measure: Measure) -> DataFrame:
+    """One row per owner and tile in which it has a pair, with its cells in both blocks.
+
+    So however many blocks there are, the rows never outnumber the owners' pairs.
+    """
+    packs = cells.groupBy("owner", "block").agg(
+        F.max("shards").alias("shards"), F.collect_list(F.struct("item", "value")).alias("lows")
     )
+    low, high = F.col("block"), F.col("other")
     # One number names the two blocks and the shard, which lets Spark order tiles by radix sort.
-    low, high = F.least("block", "other"), F.greatest("block", "other")
     shard = F.pmod(F.xxhash64("owner"), F.least("shards", "other_shards"))
-    tile_columns = {
-        "tile": (low * (2 * blocks) + high) * MAX_SHARDS + shard,
-        "is_high": F.col("block") > low,
-        "is_diagonal": low == high,
-        "threshold": F.when(low < blocks, threshold).otherwise(1),
-    }
-    products = (
-        busy.join(cells, reached)
-        .where((low != high) | (F.col("other_cells") > 1))
-        .withColumns(tile_columns)
-        .select(*tile_columns, "owner", "item", "value")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(multiply_tiles, PAIRS)
+    return (
+        busy.join(packs, packs.toDF("owner", "other", "other_shards", "highs"))
+        .where((low < high) | ((low == high) & (F.size("lows") > 1)))
+        .where(measure.may_pair(F.col("lows.value"), F.col("highs.value")))
+        .select(
+            ((low * (2 * blocks) + high) * MAX_SHARDS + shard).alias("tile"),
+            "owner",
+            F.size("lows").alias("low_cells"),
+            F.when(low < high, F.concat("lows", "highs")).otherwise(F.col("lows")).alias("cells"),
+        )
     )
-    return _sum_up(products, threshold)
 
 
-def _sum_up(parts: DataFrame, threshold: int) -> DataFrame:
-    return parts.groupBy("item_x", "item_y").agg(*moments.merged()).where(F.col("n") >= threshold)
+def _tile_products(rows: DataFrame, blocks: int, threshold: int, measure: Measure) -> DataFrame:
+    is_whole = F.col("tile") < blocks * (2 * blocks) * MAX_SHARDS
+    return (
+        rows.repartition("tile")
+        .sortWithinPartitions("tile")
+        .withColumn("is_diagonal", F.size("cells") == F.col("low_cells"))
+        .select("*", F.posexplode_outer("cells").alias("place", "cell"))
+        .withColumn("is_high", F.col("place") >= F.col("low_cells"))
+        .withColumn("threshold", F.when(is_whole, threshold).otherwise(1))
+        .select("tile", "is_high", "is_diagonal", "threshold", "owner", "cell.*")
+        .mapInArrow(partial(multiply_tiles, min_ratio=measure.min_ratio), measure.schema)
+    )
 
 
-def _contributions(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+def _contributions(pairs: DataFrame, cells: DataFrame, measure: Measure) -> DataFrame:
     """What the owners of ``cells`` add to each of the given pairs."""
     x = cells.select("owner", F.col("item").alias("item_x"), F.col("value").alias("x"))
     y = cells.select(F.col("owner").alias("owner_y"), F.col("item").alias("item_y"), "value")
@@ -83,10 +133,34 @@ def _contributions(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     return (
         lookup_join(matched, y, "item_y", keys_from=pairs)
         .where(F.col("owner") == F.col("owner_y"))
-        .select("item_x", "item_y", *moments.of_point(F.col("x"), F.col("value")))
+        .select("item_x", "item_y", *measure.of_point(F.col("x"), F.col("value")))
     )
 
 
+def _pairs(cells: DataFrame, min_shared: int, busy_owner_cells: int, measure: Measure) -> DataFrame:
+    find_busy = partial(HotKeys.above, cells, ["owner"], busy_owner_cells)
+    blocking = partial(assign_blocks, cells, min_shared)
+    busy, (blocked, blocks) = side_by_side(cells.sparkSession, [find_busy, blocking])
+
+    def summed(parts: DataFrame, owners_to_come: int) -> DataFrame:
+        at_most = F.col("n") + owners_to_come
+        pairs = parts.groupBy("item_x", "item_y").agg(*measure.merged())
+        return pairs.where((at_most >= min_shared) & measure.suffices(at_most))
+
+    def multiplied(chosen: DataFrame, owners_to_come: int) -> DataFrame:
+        rows = tile_rows(chosen, blocks, busy, measure)
+        products = _tile_products(rows, blocks, min_shared - owners_to_come, measure)
+        return summed(products, owners_to_come)
+
+    if not busy:
+        return multiplied(blocked, 0)
+    busiest = busy.table.orderBy(F.desc(SHARDS), "owner").limit(min_shared // 2).collect()
+    is_set_aside = F.col("owner").isin([row.owner for row in busiest])
+    candidates = materialize(multiplied(blocked.where(~is_set_aside), len(busiest)))
+    added = _contributions(candidates, blocked.where(is_set_aside), measure)
+    return summed(candidates.unionByName(added), 0)
+
+
 def pair_moments(
     cells: DataFrame, min_shared: int, busy_owner_cells: int = BUSY_OWNER_CELLS
 ) -> DataFrame:
@@ -95,15 +169,20 @@ def pair_moments(
     ``cells`` is a written table with one row per ``owner`` and ``item``, both 64-bit ids, and a
     ``value``. The moments are those of the two items' values over their shared owners.
     """
-    find_busy = partial(HotKeys.above, cells, ["owner"], busy_owner_cells)
-    assign_blocks = partial(_assign_blocks, cells, min_shared)
-    busy, (blocked, blocks) = side_by_side(cells.sparkSession, [find_busy, assign_blocks])
-    if not busy:
-        return _tile_products(blocked, blocks, busy, min_shared)
+    return _pairs(cells, min_shared, busy_owner_cells, Moments())
 
-    busiest = busy.table.orderBy(F.desc(SHARDS), "owner").limit(min_shared // 2).collect()
-    is_set_aside = F.col("owner").isin([row.owner for row in busiest])
-    lowered = min_shared - len(busiest)
-    candidates = materialize(_tile_products(blocked.where(~is_set_aside), blocks, busy, lowered))
-    completed = candidates.unionByName(_contributions(candidates, blocked.where(is_set_aside)))
-    return _sum_up(completed, min_shared)
+
+def overlapping_pairs(
+    cells: DataFrame, min_owners: int, min_overlap: float, busy_owner_cells: int = BUSY_OWNER_CELLS
+) -> DataFrame:
+    """``(item_x, item_y, n, overlap)`` of the pairs whose owners have this Jaccard overlap.
+
+    Both items need ``min_owners``. Together the two thresholds imply a least number of shared
+    owners, which prunes pairs with no loss. ``cells`` needs no ``value``.
+    """
+    sizes = cells.groupBy("item").agg(F.count("*").cast("double").alias("value"))
+    sizes = materialize(sizes.where(F.col("value") >= min_owners))
+    sized = lookup_join(cells.select("owner", "item"), sizes, "item")
+    min_shared = max(1, math.floor(2 * min_owners * min_overlap / (1 + min_overlap)))
+    pairs = _pairs(sized, min_shared, busy_owner_cells, Overlap(min_overlap))
+    return pairs.withColumn("overlap", F.col("n") / (F.col("sizes") - F.col("n"))).drop("sizes")

@@ -19,6 +19,8 @@ PRODUCTS_PER_SLICE = 1_000_000
 
 PAIRS = schema(item_x=BIGINT, item_y=BIGINT, n=BIGINT, **dict.fromkeys(MEASURES, DOUBLE))
 _ARROW_PAIRS = to_arrow_schema(PAIRS)
+# Where a cell's value is its item's number of owners, ``sizes`` is the sum of both items' numbers.
+COUNTS = schema(item_x=BIGINT, item_y=BIGINT, n=BIGINT, sizes=DOUBLE)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -67,26 +69,43 @@ def _moments(cells: dict, left: np.ndarray, right: np.ndarray, n: np.ndarray) ->
     return pa.record_batch([*items, n, *sums, *extremes], schema=_ARROW_PAIRS)
 
 
-def _multiply(tiles: pa.Table) -> Iterator[pa.RecordBatch]:
+def _counts(cells: dict, left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Reduce such runs to ``COUNTS``."""
+    x, y = left[np.cumsum(n) - n], right[np.cumsum(n) - n]
+    items, sizes = cells["item"], cells["value"]
+    return pa.record_batch([items[x], items[y], n, sizes[x] + sizes[y]], COUNTS.names)
+
+
+def _multiply(tiles: pa.Table, min_ratio: float | None) -> Iterator[pa.RecordBatch]:
     tiles = tiles.sort_by([(name, "ascending") for name in ("tile", "owner", "is_high", "item")])
     cells = {name: tiles[name].to_numpy() for name in tiles.column_names}
     items, item_code = np.unique(cells["item"], return_inverse=True)
     run_end, partners = _partner_runs(cells)
+    reduce = _moments if min_ratio is None else _counts
 
     for part in _slices(item_code, partners):
         counts = partners[part]
         left = np.repeat(part, counts)
         right = np.repeat(run_end[part] - np.cumsum(counts), counts) + np.arange(len(left))
+        if min_ratio is not None:
+            x, y = cells["value"][left], cells["value"][right]
+            alike = np.minimum(x, y) / np.maximum(x, y) >= min_ratio
+            left, right = left[alike], right[alike]
         pair = item_code[left] * len(items) + item_code[right]
         by_pair = np.argsort(pair)
         starts = np.flatnonzero(np.diff(pair[by_pair], prepend=-1))
         n = np.diff(starts, append=len(pair))
         passed = n >= cells["threshold"][left[by_pair[starts]]]
         kept = by_pair[np.repeat(passed, n)]
-        yield _moments(cells, left[kept], right[kept], n[passed])
+        yield reduce(cells, left[kept], right[kept], n[passed])
 
 
-def multiply_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The moments of the item pairs that reach their tile's threshold."""
+def multiply_tiles(
+    batches: Iterator[pa.RecordBatch], min_ratio: float | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The moments of the item pairs that reach their tile's threshold.
+
+    With ``min_ratio``, only counts, of the pairs whose smaller value is that share of the larger.
+    """
     for tiles in _whole_tiles(batches):
-        yield from _multiply(tiles)
+        yield from _multiply(tiles, min_ratio)

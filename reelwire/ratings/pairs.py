@@ -1,12 +1,10 @@
 """Similarity across the whole catalogue, and what is built on it."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.functions import moments
-from reelwire.operators.co_occurrence import pair_moments
+from reelwire.operators.co_occurrence import overlapping_pairs, pair_moments
 from reelwire.operators.components import connected_components
 from reelwire.operators.frames import union_all
 from reelwire.operators.ranking import number_rows, top_per_group
@@ -93,22 +91,12 @@ def highly_similar_pairs(
 def overlapping_audiences(
     matrix: RatingMatrix, min_overlap: float = STRONG_OVERLAP, min_raters: int = MIN_RATINGS
 ) -> DataFrame:
-    """All pairs of well-rated titles whose sets of raters have at least this Jaccard overlap.
-
-    The two thresholds imply a least number of shared raters, which prunes pairs with no loss.
-    """
-    audiences = materialize(
-        matrix.cells.groupBy("title_id")
-        .agg(F.count("*").alias("raters"))
-        .where(F.col("raters") >= min_raters)
-        .join(matrix.titles.select("title_id", "title"), "title_id")
-    )
-    cells = lookup_join(matrix.cells, audiences.select("title_id"), "title_id", "left_semi")
-    least_shared = max(1, math.floor(2 * min_raters * min_overlap / (1 + min_overlap)))
-    pairs = _with_both_sides(materialize(_title_pairs(cells, least_shared)), audiences)
-    shared = F.col("co_occurrence")
-    pairs = pairs.withColumn("overlap", shared / (F.col("raters_a") + F.col("raters_b") - shared))
-    return _in_title_order(pairs.where(F.col("overlap") >= min_overlap), "co_occurrence", "overlap")
+    """All pairs of well-rated titles whose sets of raters have at least this Jaccard overlap."""
+    owned = matrix.cells.select("user_id", "title_id").toDF("owner", "item")
+    pairs = overlapping_pairs(owned, min_raters, min_overlap)
+    pairs = materialize(pairs.toDF("id_a", "id_b", "co_occurrence", "overlap"))
+    named = _with_both_sides(pairs, matrix.titles.select("title_id", "title"))
+    return _in_title_order(named, "co_occurrence", "overlap")
 
 
 def title_clusters(

@@ -13,7 +13,12 @@ from reelwire.functions import moments
 from reelwire.operators import co_occurrence, tile_product
 from reelwire.operators.components import connected_components
 from reelwire.operators.lists import for_each_entry
-from reelwire.operators.neighbours import nearest_by_cosine
+from reelwire.operators.neighbours import (
+    BLOCK_ROWS,
+    nearest_by_cosine,
+    packed_blocks,
+    reachable_blocks,
+)
 from reelwire.operators.ranking import keep_first, number_rows, top_per_group
 from reelwire.operators.skew import HotKeys, lookup_join
 from reelwire.scratch import materialize
@@ -99,19 +104,24 @@ def test_components_of_chains_stars_and_loops(spark):
     assert all(name in members for name, members in found.items())
 
 
-def skewed_matrix() -> dict[tuple[int, int], float]:
-    """Three items that nearly everyone has, seven owners of everything, and a constant item."""
+def skewed_matrix(heavy_owners: int = 7) -> dict[tuple[int, int], float]:
+    """Three items that nearly everyone has, some owners of everything, and a constant item."""
     pick = random.Random(2)
     return {
         (owner, item): 10 / 3 if item == 5 else pick.choice([1, 2, 2.5, 10 / 3, 5])
         for owner in range(250)
         for item in range(-3, 45)
-        if owner < 7 or pick.random() < (0.9 if item < 0 else 0.12 if item < 40 else 0.0)
+        if owner < heavy_owners or pick.random() < (0.9 if item < 0 else 0.12 if item < 40 else 0.0)
     }
 
 
-def check_pair_moments(spark, min_shared, busy_owner_cells):
-    cells, expected = skewed_matrix(), []
+def cell_table(spark, cells: dict[tuple[int, int], float]):
+    rows = [(*key, float(value)) for key, value in cells.items()]
+    return materialize(frame(spark, "owner long, item long, value double", *rows))
+
+
+def check_pair_moments(spark, min_shared, busy_owner_cells, heavy_owners=7):
+    cells, expected = skewed_matrix(heavy_owners), []
     for a, b in combinations(sorted({item for _, item in cells}), 2):
         points = [
             (cells[o, a], cells[o, b]) for o in range(250) if (o, a) in cells and (o, b) in cells
@@ -122,9 +132,7 @@ def check_pair_moments(spark, min_shared, busy_owner_cells):
             expected.append(
                 (a, b, len(x), round(float(np.corrcoef(x, y)[0, 1]), 9) if varies else None)
             )
-    rows = [(*key, float(value)) for key, value in cells.items()]
-    table = materialize(frame(spark, "owner long, item long, value double", *rows))
-    found = co_occurrence.pair_moments(table, min_shared, busy_owner_cells)
+    found = co_occurrence.pair_moments(cell_table(spark, cells), min_shared, busy_owner_cells)
     ends = F.least("item_x", "item_y"), F.greatest("item_x", "item_y")
     assert_rows(found.select(*ends, "n", moments.pearson()), expected)
 
@@ -144,6 +152,33 @@ def test_pair_moments_with_split_tiles_and_slices(spark, as_if_huge, monkeypatch
         check_pair_moments(spark, 11, busy_owner_cells)
 
 
+def test_heavy_owners_beyond_those_set_aside_all_count(spark, as_if_huge):
+    check_pair_moments(spark, 50, 20, heavy_owners=45)
+
+
+def test_tile_rows_never_outnumber_the_pairs(spark, as_if_huge):
+    cells = skewed_matrix(heavy_owners=0)
+    pairs = sum(n * (n - 1) // 2 for n in Counter(owner for owner, _ in cells).values())
+    blocked, blocks = co_occurrence.assign_blocks(cell_table(spark, cells), 1)
+    rows = co_occurrence.tile_rows(blocked, blocks, HotKeys(["owner"]), co_occurrence.Moments())
+    assert blocks > 20 and rows.count() <= pairs
+
+
+@pytest.mark.parametrize("busy_owner_cells", [20, 999])
+def test_overlapping_pairs_match_brute_force(spark, as_if_huge, busy_owner_cells):
+    cells, owners = skewed_matrix(), defaultdict(set)
+    for owner, item in cells:
+        owners[item].add(owner)
+    expected = [
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(sorted(owners.items()), 2)
+        if min(len(x), len(y)) >= 35 and len(x & y) / len(x | y) >= 0.16
+    ]
+    found = co_occurrence.overlapping_pairs(cell_table(spark, cells), 35, 0.16, busy_owner_cells)
+    ends = F.least("item_x", "item_y"), F.greatest("item_x", "item_y")
+    assert_rows(found.select(*ends, "n", "overlap"), expected)
+
+
 def test_tiles_are_multiplied_whole_however_they_are_batched(monkeypatch):
     monkeypatch.setattr(tile_product, "CELLS_PER_STEP", 5)
     flags = {"value": 1.0, "is_high": False, "is_diagonal": True, "threshold": 3}
@@ -160,15 +195,32 @@ def test_tiles_are_multiplied_whole_however_they_are_batched(monkeypatch):
         assert found.select(["item_x", "n"]).to_pydict() == {"item_x": [0, 6, 8], "n": [3, 9, 3]}
 
 
-def test_neighbours_are_mostly_the_nearest(spark):
-    vectors = np.random.default_rng(1).normal(size=(3000, 8))
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    nearest = np.argsort(-(units @ units.T), axis=1)[:, 1:11]
-    table = frame(spark, "id long, vector array<double>", *enumerate(vectors.tolist()))
-    found = rows_of(nearest_by_cosine(table, 8, 10, block_rows=300))
-    assert len(found) == 30_000
-    assert all(cosine == pytest.approx(units[a] @ units[b]) for a, b, cosine, _ in found[:500])
-    assert np.mean([b in nearest[a] for a, b, _, _ in found]) > 0.9
+def vector_table(spark, vectors: np.ndarray):
+    lists = pa.ListArray.from_arrays(range(0, vectors.size + 1, vectors.shape[1]), vectors.ravel())
+    table = spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": lists}))
+    return materialize(table)
+
+
+@pytest.mark.parametrize(
+    ("count", "rank", "block_rows"),
+    [(50_000, 8, BLOCK_ROWS), (50_000, 32, BLOCK_ROWS), (5000, 3, 50)],
+)
+def test_neighbours_are_exactly_the_nearest(spark, count, rank, block_rows):
+    vectors = np.random.default_rng(1).normal(size=(count, rank))
+    units, expected = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), []
+    for target in range(0, count, count // 500):
+        cosines = units @ units[target]
+        nearest = np.argsort(-cosines)[1:11].tolist()
+        expected += [(target, n, float(cosines[n]), place) for place, n in enumerate(nearest, 1)]
+    found = materialize(nearest_by_cosine(vector_table(spark, vectors), rank, 10, block_rows))
+    assert found.count() == 10 * count
+    assert_rows(found.where(F.col("id") % (count // 500) == 0), expected)
+
+
+def test_blocks_that_point_elsewhere_are_not_multiplied(spark):
+    vectors = vector_table(spark, np.random.default_rng(1).normal(size=(5000, 2)))
+    blocks, count = packed_blocks(vectors, 2, 10, 50)
+    assert reachable_blocks(blocks, count).count() < count**2 / 4
 
 
 @pytest.mark.parametrize("count", [1, 4, 205])
