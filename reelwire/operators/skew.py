@@ -1,14 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwire.operators.frames import fits_broadcast, fits_tasks
 from reelwire.scratch import materialize, materialize_counted
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_TASK_SETTING, ROWS_PER_TASK = "spark.reelwire.rowsPerTask", 2_000_000
 MAX_HOT_KEYS = 10_000
 MAX_SHARDS = 10_000
@@ -42,21 +45,25 @@ class HotKeys:
 
     @classmethod
     def above(cls, rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> "HotKeys":
-        """The keys with more than about ``rows_per_shard`` rows, judged from a sample.
+        """The keys with more than about ``rows_per_shard`` rows, judged from a sample."""
+        fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / rows_per_shard)
+        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+        return cls.by_load(counts, keys, F.col("count") / (fraction * rows_per_shard))
 
-        At most ``MAX_HOT_KEYS`` are kept, which bounds the list's broadcast.
+    @classmethod
+    def by_load(cls, per_key: DataFrame, keys: Sequence[str], load: Column) -> "HotKeys":
+        """The keys whose ``load`` is that of more than one task.
+
+        At most ``MAX_HOT_KEYS`` are kept, the heaviest, which bounds the list's broadcast.
         """
-        fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / rows_per_shard)
-        needed = F.ceil(F.count("*") / (fraction * rows_per_shard))
         table, count = materialize_counted(
-            rows.select(*keys)
-            .sample(fraction, seed=0)
-            .groupBy(*keys)
-            .agg(F.least(needed, F.lit(MAX_SHARDS)).alias(SHARDS))
+            per_key.select(*keys, F.least(F.ceil(load), F.lit(MAX_SHARDS)).alias(SHARDS))
             .where(F.col(SHARDS) > 1)
             .orderBy(F.desc(SHARDS))
             .limit(MAX_HOT_KEYS)
         )
+        if count == MAX_HOT_KEYS:
+            log.warning("only the %d heaviest values of %s are split", count, ", ".join(keys))
         return cls(list(keys), table if count else None)
 
     def __bool__(self) -> bool:
@@ -97,6 +104,7 @@ def lookup_join(
     keys: str | Sequence[str],
     how: str = "inner",
     *,
+    hot: HotKeys | None = None,
     keys_from: DataFrame | None = None,
     costly_facts: bool = False,
     measure: bool = False,
@@ -107,6 +115,7 @@ def lookup_join(
     overload any task, their hot keys are found and salted, which reads the facts once more.
 
     Args:
+        hot: the hot keys, if they are known already.
         keys_from: a frame with the same skew to read instead, cheaper than the facts.
         costly_facts: write the facts down rather than compute them twice.
         measure: write the lookup down to learn its size before large facts are shuffled for its
@@ -117,6 +126,8 @@ def lookup_join(
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    if hot is not None:
+        return hot.join(facts, lookup, how)
     if costly_facts:
         facts = materialize(facts)
     return HotKeys.find(facts if keys_from is None else keys_from, keys).join(facts, lookup, how)

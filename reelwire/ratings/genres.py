@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwire.operators.frames import fits_broadcast
 from reelwire.operators.lists import for_each_entry
 from reelwire.operators.ranking import keep_first
 from reelwire.operators.skew import lookup_join
 from reelwire.ratings.audience import AGE_GROUPS, SEGMENT, user_groups, user_segments
-from reelwire.ratings.totals import MIN_RATINGS, add_up, mean_rating, rating_totals, supported
+from reelwire.ratings.totals import MIN_RATINGS, add_up, mean_rating, supported
 from reelwire.scratch import materialize
 
 GENRE_PREFIX = "genre_"
@@ -52,9 +53,22 @@ def genre_entries(groups: DataFrame, ratings: DataFrame, movies: DataFrame) -> D
     return joined.withColumn("genre", F.explode("genres")).drop("genres")
 
 
-def count_entries(entries: DataFrame) -> DataFrame:
-    """How often each segment rated each genre, whatever the rating."""
-    return entries.groupBy(*SEGMENT, "genre").agg(F.count("*").alias("rating_count"))
+def _genre_sums(
+    groups: DataFrame, ratings: DataFrame, movies: DataFrame, **terms: Column
+) -> DataFrame:
+    """Sums over the ratings of each segment and genre.
+
+    Ratings are shuffled once at most. If the movies are too many to broadcast, they are joined to
+    sums by movie and segment, in which no movie is hot.
+    """
+    sums = [F.sum(name).alias(name) for name in terms]
+    narrow = ratings.withColumns(terms).select("user_id", "movie_id", *terms)
+    grouped = lookup_join(narrow, groups, "user_id")
+    genres = movies.select("movie_id", genre_list(movies))
+    if not fits_broadcast(genres):
+        grouped = grouped.groupBy("movie_id", *SEGMENT).agg(*sums)
+    entries = grouped.join(genres, "movie_id").withColumn("genre", F.explode("genres"))
+    return entries.groupBy(*SEGMENT, "genre").agg(*sums)
 
 
 def most_counted_genre(counts: DataFrame) -> DataFrame:
@@ -69,7 +83,7 @@ def segment_genre_counts(
     age_groups: Mapping[str, int] = AGE_GROUPS,
 ) -> DataFrame:
     """The number of ratings of every segment and genre that has any."""
-    return count_entries(genre_entries(user_segments(users, age_groups), ratings, movies))
+    return _genre_sums(user_segments(users, age_groups), ratings, movies, rating_count=F.lit(1))
 
 
 def dense_genre_counts(
@@ -79,8 +93,8 @@ def dense_genre_counts(
     age_groups: Mapping[str, int] = AGE_GROUPS,
 ) -> DataFrame:
     """Counts for every observed occupation, every age group and every observed genre."""
-    entries = genre_entries(user_groups(users, age_groups), ratings, movies)
-    counts = materialize(count_entries(entries))
+    groups = user_groups(users, age_groups)
+    counts = materialize(_genre_sums(groups, ratings, movies, rating_count=F.lit(1)))
     segments = counts.select("occupation").dropna().distinct()
     segments = segments.withColumn("age_group", F.explode(F.lit(list(age_groups))))
     grid = for_each_entry(segments, counts.select("genre").distinct())
@@ -103,8 +117,9 @@ def best_rated_genre_by_segment(
     users: DataFrame, ratings: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS
 ) -> DataFrame:
     """The genre that each segment rates highest, beside that genre's mean over all segments."""
-    entries = genre_entries(user_segments(users), ratings, movies)
-    totals = materialize(rating_totals(entries, *SEGMENT, "genre"))
+    rated = ratings.dropna(subset=["rating"])
+    terms = {"rating_sum": F.col("rating"), "rating_count": F.lit(1)}
+    totals = materialize(_genre_sums(user_segments(users), rated, movies, **terms))
     overall = add_up(totals, "genre").select("genre", mean_rating().alias("genre_mean"))
     best = keep_first(supported(totals, min_count), SEGMENT, [F.desc("mean_rating"), "genre"])
     return lookup_join(best, overall, "genre").select(*best.columns, "genre_mean")

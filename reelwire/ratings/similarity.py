@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.functions import moments
+from reelwire.operators.frames import fits_broadcast
 from reelwire.operators.ranking import Order, top_k, top_per_group
-from reelwire.operators.skew import lookup_join
+from reelwire.operators.skew import HotKeys, lookup_join, rows_per_task
 from reelwire.ratings import totals
 from reelwire.ratings.top_rated import LIST_LENGTH, best_titles
 from reelwire.scratch import materialize
@@ -32,18 +33,21 @@ def as_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
-def co_ratings(rated: DataFrame, movies: DataFrame, target_movies: DataFrame) -> DataFrame:
+def co_ratings(
+    rated: DataFrame, movies: DataFrame, target_movies: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Per user, ``target`` and ``title``: the user's mean rating of both.
 
-    ``rated`` holds totals by user and movie, in any number of rows for each.
+    ``rated`` holds totals by user and movie, in any number of rows for each. ``hot`` has its hot
+    movies, if they are known.
     """
     targets = totals.titles(target_movies).withColumnRenamed("title", "target")
-    of_targets = lookup_join(rated, targets, "movie_id", measure=True)
+    of_targets = lookup_join(rated, targets, "movie_id", hot=hot, measure=True)
     values = totals.add_up(of_targets, "user_id", "target").select(
         "user_id", "target", totals.mean_rating().alias("target_rating")
     )
     by_raters = lookup_join(rated, values, "user_id", measure=True)
-    titled = lookup_join(by_raters, totals.titles(movies), "movie_id", keys_from=rated)
+    titled = lookup_join(by_raters, totals.titles(movies), "movie_id", hot=hot, keys_from=rated)
     keys = ["user_id", "target", "title", "target_rating"]
     return totals.add_up(titled, *keys).select(*keys, totals.mean_rating().alias("rating"))
 
@@ -57,9 +61,11 @@ def correlations(pairs: DataFrame, users: Column | int = 1) -> DataFrame:
     return summed.select("target", "title", score, shared)
 
 
-def correlations_with(rated: DataFrame, movies: DataFrame, target: str) -> DataFrame:
+def correlations_with(
+    rated: DataFrame, movies: DataFrame, target: str, hot: HotKeys | None = None
+) -> DataFrame:
     """``correlations`` for a single target, which is listed against itself too."""
-    return correlations(co_ratings(rated, movies, movies.where(F.col("title") == target)))
+    return correlations(co_ratings(rated, movies, movies.where(F.col("title") == target), hot))
 
 
 def strengths(rated: DataFrame, movies: DataFrame) -> DataFrame:
@@ -68,6 +74,19 @@ def strengths(rated: DataFrame, movies: DataFrame) -> DataFrame:
     return per_title.select("title", F.col("rating_count").alias("strength"))
 
 
+def _scores_and_strengths(
+    ratings: DataFrame, movies: DataFrame, target: str
+) -> tuple[DataFrame, DataFrame]:
+    """With too many movies to broadcast, one count per movie gives both strengths and hot keys."""
+    rated = summed = as_totals(ratings)
+    hot = None
+    if not fits_broadcast(totals.titles(movies)):
+        summed = materialize(totals.add_up(rated, "movie_id"))
+        load = F.col("rating_count") / rows_per_task(ratings.sparkSession)
+        hot = HotKeys.by_load(summed, ["movie_id"], load)
+    return correlations_with(rated, movies, target, hot), strengths(summed, movies)
+
+
 def _listable(scores: DataFrame, min_co_occurrence: int, min_score: float = -1.0) -> DataFrame:
     return scores.where(
         (F.col("title") != F.col("target"))
@@ -97,9 +116,8 @@ def similar_movies(
     min_score: float = -1.0,
 ) -> DataFrame:
     """The ``k`` titles that correlate most with ``target``; none if nobody rated it."""
-    rated = as_totals(ratings)
-    scores = correlations_with(rated, movies, target)
-    return most_similar(scores, strengths(rated, movies), min_co_occurrence, k, min_score)
+    scores, title_strengths = _scores_and_strengths(ratings, movies, target)
+    return most_similar(scores, title_strengths, min_co_occurrence, k, min_score)
 
 
 def target_correlations(ratings: DataFrame, movies: DataFrame, target: str) -> DataFrame:
@@ -107,12 +125,11 @@ def target_correlations(ratings: DataFrame, movies: DataFrame, target: str) -> D
 
     The target counts no shared raters with itself. If nobody rated it there are no rows.
     """
-    rated = as_totals(ratings)
-    scores = materialize(correlations_with(rated, movies, target))
+    scores, title_strengths = _scores_and_strengths(ratings, movies, target)
+    scores = materialize(scores)
     shared = F.when(F.col("title") != target, F.col("co_occurrence"))
     return (
-        strengths(rated, movies)
-        .where(F.lit(not scores.isEmpty()))
+        title_strengths.where(F.lit(not scores.isEmpty()))
         .join(scores, "title", "left")
         .withColumn("co_occurrence", F.coalesce(shared, F.lit(0)))
         .select(SIMILARITY_COLUMNS)
