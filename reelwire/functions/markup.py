@@ -2,13 +2,16 @@
 
 ``outline`` reads a page once. It blanks comments, scripts, styles and all tags of no interest, and
 flags the remaining tags with a NUL, so later patterns cannot mistake text for markup. The other
-functions take an outline. The strings they return are still encoded: ``plain_text`` finishes them.
-Every pattern accepts any input, so malformed HTML never fails a job.
+functions take an outline. The strings they return are still encoded: ``plain_text`` and
+``attribute_value`` finish them. Every pattern accepts any input, so malformed HTML fails no job.
 """
 
 import html
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,6 +31,25 @@ _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
 
 
+@cache
+def _entities(characters: str) -> str:
+    """A pattern for the entities, numeric or named, that stand for one of these characters."""
+    wanted = sorted(set(characters))
+    decimal = "|".join(str(ord(character)) for character in wanted)
+    hexadecimal = "|".join(f"{ord(character):x}" for character in wanted)
+    numeric = [f"#0*+(?:{decimal})(?![0-9]);?+", f"(?i:#x0*+(?:{hexadecimal})(?![0-9a-f]));?+"]
+    named = [name for name, character in html5.items() if character in wanted and ";" in name]
+    return f"&(?:{'|'.join(numeric + named)})"
+
+
+def _class_value(classes: tuple[str, ...]) -> str:
+    """A pattern for the start of an attribute value, up to one of these whole tokens."""
+    spelled = ["".join(f"(?:{re.escape(c)}|{_entities(c)})" for c in name) for name in classes]
+    token, space = f"(?:{'|'.join(spelled)})", _entities(" \t\n\f\r")
+    quoted = [rf"{q}(?:[^{q}]*(?:\s|{space}))?{token}(?:[\s{q}]|{space})" for q in "\"'"]
+    return "|".join([*quoted, rf"""(?!["'])(?:[^\s>]*{space})?{token}(?:[\s>]|{space})"""])
+
+
 def _up_to_attribute(name: str) -> str:
     """A pattern for a tag's attributes, up to and including the name of the one wanted."""
     wanted = rf"[\s/]*+(?i:{name})(?=[\s/>=])"
@@ -50,9 +72,7 @@ class Selector:
         """A pattern for the start tag of such an element in an outline."""
         condition = ""
         if self.classes:
-            token = f"(?:{'|'.join(map(re.escape, self.classes))})"
-            quoted = [rf"{quote}(?:[^{quote}]*\s)?{token}[\s{quote}]" for quote in "\"'"]
-            value = "|".join([*quoted, rf"{token}[\s>]"])
+            value = _class_value(self.classes)
             condition = rf"(?={_up_to_attribute('class')}\s*+=\s*+(?:{value}))"
         return f"{_FLAG}{self.name_pattern}{condition}{_ATTRIBUTES}>"
 
@@ -61,10 +81,12 @@ TITLE, PARAGRAPH, LINK = Selector("title"), Selector("p"), Selector("a")
 
 
 def may_contain(page: Column, selector: Selector) -> Column:
-    """A cheap test on raw HTML that rules out most pages without such an element."""
-    found = F.lit(not selector.classes)
+    """A cheap test on HTML or an outline that rules out most pages without such an element."""
+    if not selector.classes:
+        return F.lit(True)
+    found = page.rlike(_entities("".join(selector.classes)))
     for name in selector.classes:
-        found |= page.contains(name)
+        found = page.contains(name) | found
     return found
 
 
@@ -74,7 +96,7 @@ def outline(page: Column, *selectors: Selector) -> Column:
     own_end_tag = rf"</\1{_NAME_END}"
     raw_text = rf"(?:[^<]++|(?!{own_end_tag})<)*+(?:{own_end_tag}[^>]*+>?)?"
     kinds = {
-        "comment": r"!--(?:[^-]++|-(?!->))*+(?:-->)?",
+        "comment": r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)",
         "script or style": rf"(script|style){_NAME_END}{_ATTRIBUTES}(?<!/)>{raw_text}",
         "kept tag": rf"(/?(?:{kept}){_ATTRIBUTES})>",
         "other tag": rf"/?[a-z]{_ATTRIBUTES}>?",
@@ -205,15 +227,35 @@ def cards_and_headings(page: Column, card: Selector, heading: Selector) -> Colum
 def _unescape(text: str) -> str:
     # Python refuses to parse thousands of digits, and eight are already beyond Unicode.
     bounded = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)
-    return html.unescape(bounded).replace(_BLANK, "")
+    return html.unescape(bounded)
 
 
-def _decode(texts: pa.Array) -> pa.Array:
-    return pa.array([text and _unescape(text) for text in texts.to_pylist()], texts.type)
+def _unescape_attribute(value: str) -> str:
+    """A name without ``;`` is no entity before ``=``, a letter or a digit, as in ``&region=``."""
 
+    def decoded(entity: re.Match) -> str:
+        return _unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
-def plain_text(extracted: Column) -> Column:
-    """Decode the entities of an extracted string, the one step that Spark has no function for."""
-    decoded = F.coalesce(F.arrow_udf(_decode, STRING)(extracted), F.lit(""))
+    return re.sub("&(#?[A-Za-z0-9]+[;=]?)", decoded, value)
+
+
+def _decoded(extracted: Column, unescape: Callable[[str], str]) -> Column:
+    """Spark has no function for entities, so the strings that hold an ``&`` go to Python."""
+
+    @F.arrow_udf(STRING)
+    def unescaped(texts: pa.Array) -> pa.Array:
+        return pa.array([text and unescape(text) for text in texts.to_pylist()], texts.type)
+
+    decoded = F.coalesce(unescaped(F.when(extracted.contains("&"), extracted)), extracted)
     # In this form Spark can test the result for null without decoding a second time.
-    return F.when(extracted.isNotNull(), decoded)
+    return F.when(extracted.isNotNull(), F.coalesce(F.replace(decoded, F.lit(_BLANK)), F.lit("")))
+
+
+def plain_text(extracted: Column) -> Column:
+    """An extracted text with its entities decoded."""
+    return _decoded(extracted, _unescape)
+
+
+def attribute_value(extracted: Column) -> Column:
+    """An extracted attribute with its entities decoded; a URL's query string stays intact."""
+    return _decoded(extracted, _unescape_attribute)

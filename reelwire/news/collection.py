@@ -5,14 +5,18 @@ then a join between narrow link rows and the parsed pages.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwire.functions import markup
+from reelwire.functions.markup import Selector
 from reelwire.news import extraction
 from reelwire.news.layouts import FEED, LAYOUTS, SEARCH, Layout
 from reelwire.news.listings import VISITING_ORDER, named_tickers, ticker_listings, visited_sources
-from reelwire.operators.frames import union_all
+from reelwire.operators.frames import union_all, with_column_once
 from reelwire.operators.ranking import keep_first, top_per_group
 from reelwire.operators.skew import lookup_join
 from reelwire.scratch import materialize
@@ -29,15 +33,25 @@ ARTICLE_COLUMNS = [*VISIT, "link_pos", "url", "title", "text"]
 _LINK_COLUMNS = [*COLLECTION_ORDER, "ticker", "kind", "url"]
 
 
-def link_parts(layouts: Sequence[Layout] = LAYOUTS) -> dict[str, Column]:
+class Part(NamedTuple):
+    """A column of a parsed page: the tags that it needs, and how to get it from an outline."""
+
+    selectors: Sequence[Selector]
+    extract: Callable[[Column], Column]
+
+
+def link_parts(layouts: Sequence[Layout] = LAYOUTS) -> dict[str, Part]:
     """The ``<kind>_links`` columns of a parsed page."""
-    return {f"{layout.kind}_links": layout.links(F.col("html")) for layout in layouts}
+    return {f"{each.kind}_links": Part(each.link_selectors, each.links) for each in layouts}
 
 
-def article_parts(layouts: Sequence[Layout] = LAYOUTS) -> dict[str, Column]:
+def article_parts(layouts: Sequence[Layout] = LAYOUTS) -> dict[str, Part]:
     """The ``<kind>_article`` columns of a parsed page."""
-    html = F.col("html")
-    return {f"{each.kind}_article": extraction.article_in(html, each.body) for each in layouts}
+
+    def article(body: Selector) -> Part:
+        return Part(extraction.article_selectors(body), partial(extraction.article_in, body=body))
+
+    return {f"{each.kind}_article": article(each.body) for each in layouts}
 
 
 def for_kind(layouts: Sequence[Layout], value: Callable[[str], Column]) -> Column:
@@ -45,10 +59,13 @@ def for_kind(layouts: Sequence[Layout], value: Callable[[str], Column]) -> Colum
     return F.coalesce(*[F.when(F.col("kind") == each.kind, value(each.kind)) for each in layouts])
 
 
-def parse_pages(fetches: DataFrame, parts: Mapping[str, Column]) -> DataFrame:
-    """Every fetched page, reduced to the given parts."""
-    columns = [part.alias(name) for name, part in parts.items()]
-    return extraction.fetched_pages(fetches).select(*PAGE, "fetch_id", *columns)
+def parse_pages(fetches: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
+    """Every fetched page, reduced to the given parts, which share one outline."""
+    selectors = [selector for part in parts.values() for selector in part.selectors]
+    outline = markup.outline(F.col("html"), *selectors)
+    outlined = with_column_once(extraction.fetched_pages(fetches), "outline", outline)
+    columns = [part.extract(F.col("outline")).alias(name) for name, part in parts.items()]
+    return outlined.select(*PAGE, "fetch_id", *columns)
 
 
 def first_fetches(parsed: DataFrame) -> DataFrame:
@@ -56,7 +73,7 @@ def first_fetches(parsed: DataFrame) -> DataFrame:
     return keep_first(parsed, PAGE, ["fetch_id"])
 
 
-def run_pages(fetches: DataFrame, parts: Mapping[str, Column]) -> DataFrame:
+def run_pages(fetches: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
     """One parsed page per run and URL, written down for the joins that follow."""
     return materialize(first_fetches(parse_pages(fetches, parts)))
 
@@ -120,14 +137,10 @@ def follow_links(
     links: DataFrame, pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """The links whose page, in the same run, has an ``article`` in the layout of their source."""
-    parts = [f"{layout.kind}_article" for layout in layouts]
-    with_article = pages.where(F.coalesce(*parts).isNotNull()).select(*PAGE, *parts)
-    article = for_kind(layouts, lambda kind: F.col(f"{kind}_article"))
-    return (
-        lookup_join(links, with_article, PAGE, costly_facts=True)
-        .select(*links.columns, article.alias("article"))
-        .where(F.col("article").isNotNull())
-    )
+    kinds = [layout.kind for layout in layouts]
+    per_kind = [pages.select(*PAGE, F.lit(kind), f"{kind}_article") for kind in kinds]
+    with_article = union_all([rows.toDF(*PAGE, "kind", "article").dropna() for rows in per_kind])
+    return lookup_join(links, with_article, [*PAGE, "kind"], costly_facts=True)
 
 
 def first_usable(usable: DataFrame, max_articles: int = MAX_ARTICLES) -> DataFrame:
@@ -135,20 +148,17 @@ def first_usable(usable: DataFrame, max_articles: int = MAX_ARTICLES) -> DataFra
     return top_per_group(usable, VISIT, ["link_pos"], max_articles).drop("rank")
 
 
-def articles_from_pages(
-    tickers: DataFrame,
-    sources: DataFrame,
+def linked_articles(
+    links: DataFrame,
     pages: DataFrame,
     layouts: Sequence[Layout] = LAYOUTS,
     max_articles: int = MAX_ARTICLES,
-    max_cards: int = MAX_CARDS,
 ) -> DataFrame:
-    """``collect_articles`` from pages that are already parsed."""
-    links = wanted_links(tickers, sources, pages, layouts, max_articles, max_cards)
-    usable = follow_links(links, pages, layouts)
+    """The articles of each visit's first usable links, which are chosen before texts are joined."""
     if any(layout.kind == FEED for layout in layouts):
-        usable = first_usable(usable, max_articles)
-    return extraction.with_title_and_text(usable).drop("article", "kind")
+        links = first_usable(follow_links(links, pages, layouts).drop("article"), max_articles)
+    followed = follow_links(links, pages, layouts)
+    return extraction.with_title_and_text(followed).drop("article", "kind")
 
 
 def collect_articles(
@@ -165,7 +175,8 @@ def collect_articles(
     first ``max_articles`` usable ones among the cards that name the ticker.
     """
     pages = run_pages(fetches, link_parts(layouts) | article_parts(layouts))
-    return articles_from_pages(tickers, sources, pages, layouts, max_articles, max_cards)
+    links = wanted_links(tickers, sources, pages, layouts, max_articles, max_cards)
+    return linked_articles(links, pages, layouts, max_articles)
 
 
 def article_fetch_list(

@@ -1,5 +1,7 @@
 """Links and articles extracted from tables of web pages."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +27,23 @@ def fetched_pages(fetches: DataFrame) -> DataFrame:
     return spread(fetches.where(brought_page()), "fetch_id")
 
 
-def article_in(html: Column, body: Selector) -> Column:
-    """A struct of the still encoded ``title`` and ``paragraphs``; null if there is no body."""
+def article_selectors(body: Selector) -> tuple[Selector, ...]:
+    """What an outline must keep for ``article_in``."""
+    return body, markup.TITLE, markup.PARAGRAPH
 
-    def parts(page: Column) -> Column:
-        title, paragraphs = markup.element_text(page, markup.TITLE), markup.paragraphs(page, body)
-        article = F.struct(title.alias("title"), paragraphs.alias("paragraphs"))
-        return F.when(markup.has_element(page, body), article)
 
-    page = markup.outline(html, body, markup.TITLE, markup.PARAGRAPH)
-    return F.when(markup.may_contain(html, body), let(page, parts))
+def article_in(page: Column, body: Selector) -> Column:
+    """An outline's still encoded ``title`` and ``paragraphs``; null if there is no body."""
+    title, paragraphs = markup.element_text(page, markup.TITLE), markup.paragraphs(page, body)
+    article = F.struct(title.alias("title"), paragraphs.alias("paragraphs"))
+    return F.when(markup.has_element(page, body), article)
 
 
-def has_body(html: Column, body: Selector) -> Column:
-    """Whether ``article_in`` would find an article."""
-    return markup.may_contain(html, body) & markup.has_element(markup.outline(html, body), body)
+def _from_html(selectors: Sequence[Selector], part: Callable[[Column], Column]) -> Column:
+    """One part of ``html``; null, without an outline, if the first selector cannot match."""
+    html = F.col("html")
+    extracted = let(markup.outline(html, *selectors), part)
+    return F.when(markup.may_contain(html, selectors[0]), extracted)
 
 
 def with_title_and_text(rows: DataFrame) -> DataFrame:
@@ -58,23 +62,26 @@ def one_row_per_link(rows: DataFrame, links: Column, *keep: str) -> DataFrame:
     """Spread a layout's links into rows of ``link_pos``, from 1, and the link's decoded fields."""
     spread_out = rows.select(*keep, F.posexplode(links).alias("pos", "link"))
     fields = spread_out.schema["link"].dataType.names
+    decoders = dict.fromkeys(fields, markup.plain_text) | {"href": markup.attribute_value}
     return spread_out.select(
         *keep,
         (F.col("pos") + 1).alias("link_pos"),
-        *[markup.plain_text(F.col("link")[name]).alias(name) for name in fields],
+        *[decoders[name](F.col("link")[name]).alias(name) for name in fields],
     )
 
 
 def extract_links(fetches: DataFrame, layout: Layout) -> DataFrame:
     """Every link of the layout on every fetched page, repeated fetches included."""
     pages = fetched_pages(fetches).withColumnRenamed("url", "listing_url")
-    links = one_row_per_link(pages, layout.links(F.col("html")), "fetch_id", "listing_url")
+    listed = _from_html(layout.link_selectors, layout.links)
+    links = one_row_per_link(pages, listed, "fetch_id", "listing_url")
     return links.select("fetch_id", "link_pos", "listing_url", *links.columns[3:])
 
 
 def pages_with_article(pages: DataFrame, body: Selector = ANY_ARTICLE_BODY) -> DataFrame:
     """The pages that have the body, with ``article`` in place of ``html``."""
-    parsed = with_column_once(pages, "article", article_in(F.col("html"), body))
+    article = _from_html(article_selectors(body), lambda page: article_in(page, body))
+    parsed = with_column_once(pages, "article", article)
     return parsed.where(F.col("article").isNotNull()).drop("html")
 
 

@@ -20,11 +20,15 @@ class SearchLayout:
     heading: Selector = Selector("h3", ("title",))
     body: Selector = Selector("div", ("article-body",))
 
-    def links(self, html: Column) -> Column:
+    @property
+    def link_selectors(self) -> tuple[Selector, ...]:
+        """What an outline must keep for ``links``; there is a link for each of the first."""
+        return self.heading, markup.LINK
+
+    def links(self, page: Column) -> Column:
         """One struct of ``href`` per heading, in page order; null or empty without any."""
-        hrefs = markup.heading_links(markup.outline(html, self.heading, markup.LINK), self.heading)
-        links = F.transform(hrefs, lambda href: F.struct(href.alias("href")))
-        return F.when(markup.may_contain(html, self.heading), links)
+        hrefs = markup.heading_links(page, self.heading)
+        return F.transform(hrefs, lambda href: F.struct(href.alias("href")))
 
 
 @dataclass(frozen=True)
@@ -36,10 +40,15 @@ class FeedLayout:
     heading: Selector = Selector("h2", ("post-card-title",))
     body: Selector = Selector("div", ("post-content",))
 
-    def links(self, html: Column) -> Column:
+    @property
+    def link_selectors(self) -> tuple[Selector, ...]:
+        """What an outline must keep for ``links``; there is a link for each of the first."""
+        return self.card, self.heading
+
+    def links(self, page: Column) -> Column:
         """One struct of ``href`` and ``heading`` per card, in page order."""
-        links = markup.cards(markup.outline(html, self.card, self.heading), self.card, self.heading)
-        return F.when(markup.may_contain(html, self.card), links)
+        links = markup.cards(page, self.card, self.heading)
+        return F.when(markup.may_contain(page, self.card), links)
 
     def elements(self, html: Column) -> Column:
         """The cards and headings unpaired, which shows a heading or card that lacks the other."""

@@ -1,5 +1,6 @@
 """HTML extraction with the standard library's parser, to check the Spark expressions against."""
 
+import re
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,6 +18,11 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
 
+    def parse_comment(self, i, report=True):
+        """End a comment where the HTML standard does; Python's own rule varies by version."""
+        comment = re.compile("<!---?>|<!--.*?--!?>", re.DOTALL).match(self.rawdata, i)
+        return comment.end() if comment else len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         self.tokens.append(Token("start", tag, {name: value or "" for name, value in attrs[::-1]}))
 

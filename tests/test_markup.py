@@ -25,6 +25,9 @@ PIECES = [
     ],
     *["<a class='x\npost-card-image-link'>", '<h2 class="post-card-title">', "<h2>", "</h2>"],
     *["<!-- <p>hidden</div> -->", "<script>a<b; '<p><!--'</script>", "<STYLE>p{}</STYLE>"],
+    *["<!-->", "<!--->", "<!-- <p>hidden --!>", "<!---->", "<!-- -- > <p> --->"],
+    *['<h3 class="t&#105;tle">', "<div class=article&#x2D;body>", '<h3 class="x&#32title&Tab;">'],
+    *['<h3 class="titl&#1011;">', '<h3 class="t&amp;#105;tle">', "<h2 class='post&#45card-title'>"],
     *['<img alt="<script>">', "<!DOCTYPE html>", "<?xml v?>", "text", " more\n", "1 < 2 > 0 "],
     *[
         "&amp;lt;",
@@ -93,6 +96,8 @@ def test_cards_in_tag_soup_match_a_real_parser(spark, tag_soup):
         (f"{BODY}<p>a</div>{BODY}<p>b</div>", ("No Title", "a", 1)),
         (f"{BODY}<p>cut off <a href='", ("No Title", "cut off ", 1)),
         (f"{BODY}<p>a<!-- never closed <p>b", ("No Title", "a", 1)),
+        (f"<!-->{BODY}<p>a<!--->b<!-- c --!>d<!-- e -->", ("No Title", "abd", 1)),
+        ('<div class="article&#45;body"><p>a &copy2024', ("No Title", "a ©2024", 1)),
         (f"{BODY}<p>a<script>never closed <p>b", ("No Title", "a", 1)),
         (f"{BODY}<p>&#0;&#xD800;&#99999999;&nope;", ("No Title", "\ufffd" * 3 + "&nope;", 1)),
         (f"{BODY}<p>&#{'9' * 5000};", ("No Title", "\ufffd", 1)),
@@ -103,6 +108,19 @@ def test_article_edge_cases(spark, html, expected):
     assert article(spark, html) == expected
 
 
+def test_link_edge_cases(spark):
+    query = "/a?id=1&region=in&section=2&timestamp=3&currency=4&copy=5"
+    hrefs = {
+        '<!--><h3 class="title"><a href="/e">x</a></h3>': "/e",
+        '<!-- x --!><h3 class="title"><a href="/e">x</a></h3>': "/e",
+        '<h3 class="t&#105;tle"><a href="/e">x</a></h3>': "/e",
+        f'<h3 class="title"><a href="{query}">': query,
+        '<h3 class="title"><a href="/a?b&amp;c=&reg;&#38d=&reg-&notit;">': "/a?b&c=®&d=®-&notit;",
+    }
+    found = extract_links(fetches(spark, *hrefs), SEARCH_LAYOUT).select("fetch_id", "href")
+    assert_rows(found, enumerate(hrefs.values()))
+
+
 @pytest.mark.parametrize("filler", ["<div>", "<a ", "<", '<a b="', "<!", "<p x=y ", "word ", "<b>"])
 def test_huge_malformed_page_neither_fails_nor_hangs(spark, filler):
     assert article(spark, f"<title>T</title>{BODY}<p>" + filler * 200_000)[0] == "T"
