@@ -5,17 +5,29 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from reelwire import scratch
 from reelwire.functions.dates import instant_or_now
+from reelwire.news.cleaning import drop_repeats, normalize
 from reelwire.news.scoring import Scorer, lexicon_scorer, score_text
 from reelwire.operators.frames import fits_broadcast, spread
 from reelwire.operators.ranking import keep_first, number_rows
-from reelwire.schemas import SENTIMENT_SCORES
+from reelwire.schemas import INT, SENTIMENT_SCORES
 from reelwire.sources.tables import Table
 
 STORED_NAMES = {"text": "article_text", "url": "source_url"}
 
+# The files have one more column: how often the store had been rescored when a row was written.
+GENERATION = "generation"
+_STORED = StructType([*SENTIMENT_SCORES, StructField(GENERATION, INT)])
+
+# The current rows for any engine, where ``files`` reads ``<store>/v*/*.parquet``.
+CURRENT_ROWS_SQL = f"""
+SELECT {", ".join(SENTIMENT_SCORES.names)} FROM files
+WHERE {GENERATION} = (SELECT max({GENERATION}) FROM files)
+"""
+
 
 def storable(articles: DataFrame) -> DataFrame:
     """The articles that have a ticker and a title; an empty title is a title."""
@@ -53,14 +65,36 @@ def mark_new(stored: DataFrame, earlier: DataFrame) -> DataFrame:
     return stored.withColumn("is_new", F.col("id") > last_id(earlier))
 
 
-def new_entries(articles: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
-    """What offering the articles adds to ``stored``, with ids that rise in ``order``."""
-    offers = articles.select(*dict.fromkeys([*order, "ticker", "title", *STORED_NAMES]))
-    numbered, _ = number_rows(first_per_title(offers, order), order, "id")
-    entries = unseen(numbered, stored).withColumn("id", F.col("id") + last_id(stored))
+def new_entries(
+    articles: DataFrame,
+    order: Sequence[str],
+    stored: DataFrame,
+    texts_from: DataFrame | None = None,
+) -> DataFrame:
+    """What offering the articles adds to ``stored``, with consecutive ids that rise in ``order``.
+
+    The new titles are chosen and numbered without their texts, which are then joined once. They
+    are taken from ``texts_from`` if given: the same rows among others, where that is cheaper.
+    """
+    turn = F.struct(*order).alias("_turn")
+    offers = first_per_title(articles.select("ticker", "title", turn), ["_turn"]).drop("ticker")
+    numbered, count = number_rows(unseen(offers, stored), ["_turn"], "id")
+
+    columns = dict.fromkeys([*order, "ticker", "title", *STORED_NAMES])
+    whole = storable(articles if texts_from is None else texts_from).select(*columns, turn)
+    whole, keys = whole.where(F.lit(count > 0)), ["title", "_turn"]
+    if fits_broadcast(numbered):
+        entries = keep_first(whole.join(F.broadcast(numbered), keys), keys, ["ticker"])
+    else:
+        entries = keep_first(whole, keys, ["ticker"]).join(numbered, keys)
+    entries = entries.drop("_turn").withColumn("id", F.col("id") + last_id(stored))
     return entries.withColumnsRenamed(STORED_NAMES)
 
 
+def _as_stored(rows: DataFrame, generation: int) -> DataFrame:
+    return rows.withColumn(GENERATION, F.lit(generation)).to(_STORED)
+
+
 class ScoreStore:
     """The stored table. Every change is atomic, and of two writers at once the later one fails."""
 
@@ -76,15 +110,15 @@ class ScoreStore:
         if initial is None:
             table.create()
         elif not table.exists:
-            table.replace(initial.to(SENTIMENT_SCORES))
+            table.replace(_as_stored(initial, 0))
         return self
 
     def read(self, limit: int | None = None) -> DataFrame:
         return first_rows(self._open().read(), limit)
 
     def stream(self) -> DataFrame:
-        """The rows as they are stored. After ``rescore`` all of them come once more."""
-        return self._open().stream()
+        """The rows as they are stored. A higher ``generation`` replaces all earlier ones."""
+        return Table(self._spark, self.path, _STORED).stream()
 
     def append_if_absent(
         self,
@@ -92,19 +126,35 @@ class ScoreStore:
         order: Sequence[str],
         scorer: Scorer = lexicon_scorer,
         processed_at: datetime | None = None,
+        texts_from: DataFrame | None = None,
     ) -> int:
         """Store the cleaned articles whose title is new, and return their number.
 
-        Only those articles are scored. If there are none, the store is not touched.
+        Only those articles are scored. If there are none, the store is not touched. For
+        ``texts_from``, see ``new_entries``.
         """
         table = self._open()
         with scratch.scope():
-            scored = score_text(new_entries(articles, order, table.read()), scorer, "article_text")
+            entries = new_entries(articles, order, table.read(), texts_from)
+            scored = score_text(entries, scorer, "article_text")
             stamped = scored.withColumn("processed_date", instant_or_now(processed_at))
-            return table.append(stamped.to(SENTIMENT_SCORES))
+            return table.append(_as_stored(stamped, table.progress.get(GENERATION, 0)))
+
+    def clean_and_append(
+        self,
+        scraped: DataFrame,
+        order: Sequence[str],
+        scorer: Scorer = lexicon_scorer,
+        processed_at: datetime | None = None,
+    ) -> int:
+        """Like ``append_if_absent``, for articles as they were scraped."""
+        normalized = normalize(scraped)
+        offered = drop_repeats(normalized, order)
+        return self.append_if_absent(offered, order, scorer, processed_at, normalized)
 
     def rescore(self, scorer: Scorer = lexicon_scorer) -> None:
         """Score every stored text again and keep all else."""
         table = self._open()
+        generation = table.progress.get(GENERATION, 0) + 1
         rescored = score_text(spread(table.read(), "id"), scorer, "article_text")
-        table.replace(rescored.to(SENTIMENT_SCORES))
+        table.replace(_as_stored(rescored, generation), {GENERATION: generation})

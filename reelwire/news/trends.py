@@ -21,11 +21,11 @@ def _dated(stored: DataFrame) -> DataFrame:
     return known.withColumn("score_date", utc_date(F.col("processed_date")))
 
 
-def daily_sentiment(stored: DataFrame) -> DataFrame:
+def daily_sentiment(stored: DataFrame, *other_keys: str) -> DataFrame:
     """Counts and the mean, lowest and highest score per ticker and UTC day; also for streams."""
     return (
         _dated(stored)
-        .groupBy("ticker", "score_date")
+        .groupBy(*other_keys, "ticker", "score_date")
         .agg(
             F.count("*").alias("article_count"),
             F.count(SCORE).alias("scored_count"),

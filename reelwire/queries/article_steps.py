@@ -128,7 +128,7 @@ ANTI_JOIN_STORED_SQL = UNSEEN_ARTICLES_SQL
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that those articles would get. A title that is stored already leaves a gap."""
+    """The ids that those articles would get."""
     return _new_entries(spark, data_dir).select("id", "article_id", "title")
 
 
@@ -136,12 +136,10 @@ ASSIGN_IDS_SQL = f"""
 WITH {sql.CLEANED},
 offers AS (
     SELECT * FROM cleaned WHERE ticker IS NOT NULL AND title IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY title ORDER BY run_date, article_id) = 1),
-numbered AS (
-    SELECT row_number() OVER (ORDER BY run_date, article_id)
-        + (SELECT greatest(max(id), 0) FROM sentiment_scores) AS id, article_id, title
-    FROM offers)
-SELECT * FROM numbered ANTI JOIN sentiment_scores USING (title)
+    QUALIFY row_number() OVER (PARTITION BY title ORDER BY run_date, article_id) = 1)
+SELECT row_number() OVER (ORDER BY run_date, article_id)
+    + (SELECT greatest(max(id), 0) FROM sentiment_scores) AS id, article_id, title
+FROM offers ANTI JOIN sentiment_scores USING (title)
 """
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwire import schemas
 from reelwire.operators.frames import fits_broadcast
+from reelwire.sources.buckets import BucketedTable
 from reelwire.sources.tables import Table
 
 PAIR = ["user_id", "movie_id"]
@@ -23,15 +24,20 @@ def newest_ratings(ratings: DataFrame) -> DataFrame:
 def merge_delivery(delivery: DataFrame, path: str) -> DataFrame:
     """Insert a delivery's new pairs, replace older ratings, and return the table afterwards.
 
-    Deliveries may come in any order or twice. If a delivery is small enough to broadcast, only the
-    stored pairs that it names are shuffled, and the rest of the table is copied through.
+    Deliveries may come in any order or twice. The table lies in buckets by user, and only those of
+    the delivery's users are read and written. If it is small enough to broadcast, only the stored
+    pairs that it names are shuffled, and the rest of those buckets is copied through.
     """
-    table = Table(delivery.sparkSession, path, schemas.RATINGS)
-    stored, delivery = table.read(), delivery.select(schemas.RATINGS.names)
-    if table.exists and fits_broadcast(delivery):
+    latest = BucketedTable(Table(delivery.sparkSession, path, schemas.RATINGS), ["user_id"])
+    delivery = delivery.to(schemas.RATINGS)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        if not fits_broadcast(delivery):
+            return latest.gathered(newest_ratings(stored.unionByName(delivery)))
         named = F.broadcast(delivery.select(PAIR))
         contested = stored.join(named, PAIR, "left_semi").unionByName(delivery)
-        table.replace(stored.join(named, PAIR, "left_anti").unionByName(newest_ratings(contested)))
-    else:
-        table.replace(newest_ratings(stored.unionByName(delivery)))
-    return table.read()
+        untouched = stored.join(named, PAIR, "left_anti")
+        return untouched.unionByName(latest.gathered(newest_ratings(contested)))
+
+    latest.update(delivery, merged)
+    return latest.table.read()

@@ -8,7 +8,7 @@ the folders that then make up the table. The file system must rename folders ato
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +20,7 @@ from reelwire.sources.files import Folder
 
 CONTENTS_FILE = "_contents.json"
 PARTITION_COLUMN = "partition"
+ALL_FILES = "v*/*.parquet"
 
 Progress = dict[str, int]
 
@@ -36,6 +37,10 @@ def _version_of(folder: str) -> int:
     return int(folder.split("/")[0][1:])
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{PARTITION_COLUMN}=")[2]
+
+
 class Table:
     """A table as it stood when it was opened, together with the changes made through this object.
 
@@ -44,12 +49,12 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self._spark = spark
+        self.spark = spark
         self._root = Folder(spark, path)
         self._own_versions: list[int] = []
         self._folders: list[str] = []
         self.progress: Progress = {}
-        self.schema = schema
+        self.schema = self._declared_schema = schema
         names = [name for name in self._root.names() if re.fullmatch(r"v\d{8}", name)]
         self.version = max(map(_version_of, names), default=0)
         if self.exists:
@@ -61,16 +66,29 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, after_version: int = 0) -> DataFrame:
-        """The table's rows, or only those written after a version."""
+    @property
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self._folders)) - {""}
+
+    @property
+    def paths(self) -> list[str]:
+        """The folders whose Parquet files hold the current rows, for any other reader."""
+        return [f"{self._root.path}/{folder}" for folder in self._folders]
+
+    def read(self, after_version: int = 0, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or only those written after a version, or to some partitions."""
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written at {self._root.path}")
         newer = [folder for folder in self._folders if _version_of(folder) > after_version]
+        if partitions is not None:
+            if not all(map(_partition_of, newer)):
+                raise ValueError(f"{self._root.path} was written without partitions")
+            newer = [folder for folder in newer if _partition_of(folder) in partitions]
         return self._read_folders(newer, self.schema)
 
     def stream(self) -> DataFrame:
-        """The rows of every version as they are committed; for a table that is only appended to."""
-        return self._spark.readStream.schema(self.schema).parquet(f"{self._root.path}/v*/*.parquet")
+        """The rows of every version as they are committed, those that are replaced included."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self._root.path}/{ALL_FILES}")
 
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
@@ -83,35 +101,35 @@ class Table:
         rows: DataFrame,
         progress: Progress | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        partition: Column | None = None,
     ) -> int:
         """Add rows and return their number. No rows and no progress leave the table untouched.
 
         ``check`` sees the written rows before they are committed, and rejects them by raising.
         """
         with self._staging() as staging:
-            count = self._write(rows, staging)
+            count, parts = self._write(rows, staging, partition)
             if check:
-                check(self._read_folders([staging], rows.schema))
+                check(self._read_folders([staging + part for part in parts], rows.schema))
             if count or progress:
-                self._commit(staging, rows.schema, [*self._folders, self._next_folder], progress)
+                added = [self._next_folder + part for part in parts]
+                self._commit(staging, rows.schema, self._folders + added, progress)
         return count
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Make ``rows`` the whole table and return their number. They may be read from it."""
         with self._staging() as staging:
-            count = self._write(rows, staging)
+            count, _ = self._write(rows, staging)
             self._commit(staging, rows.schema, [self._next_folder], progress)
         return count
 
     def replace_partitions(self, rows: DataFrame, partition: Column, values: list) -> int:
-        """Make ``rows`` the content of the partitions with these integer or date values."""
-        replaced = {f"{PARTITION_COLUMN}={value}" for value in values}
-        kept = [folder for folder in self._folders if folder.split("/")[-1] not in replaced]
+        """Make ``rows`` the content of the partitions with these numbers, dates or plain names."""
+        replaced = set(map(str, values))
+        kept = [folder for folder in self._folders if _partition_of(folder) not in replaced]
         with self._staging() as staging:
-            labelled = rows.withColumn(PARTITION_COLUMN, partition)
-            count = self._write(labelled, staging, partition_by=PARTITION_COLUMN)
-            filled = replaced & set(Folder(self._spark, f"{self._root.path}/{staging}").names())
-            added = [f"{self._next_folder}/{name}" for name in sorted(filled)]
+            count, parts = self._write(rows, staging, partition)
+            added = [self._next_folder + part for part in parts if _partition_of(part) in replaced]
             self._commit(staging, rows.schema, kept + added)
         return count
 
@@ -138,20 +156,28 @@ class Table:
 
     def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
-            return literal_frame(self._spark, [], schema)
+            return literal_frame(self.spark, [], schema)
         paths = [f"{self._root.path}/{folder}" for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, staging: str, partition_by: str | None = None) -> int:
-        written = Observation()
+    def _write(
+        self, rows: DataFrame, staging: str, partition: Column | None = None
+    ) -> tuple[int, list[str]]:
+        """The number of rows written, and what follows ``staging`` in the paths that hold them."""
+        written, folder = Observation(), Folder(self.spark, f"{self._root.path}/{staging}")
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self._root.path}/{staging}", partitionBy=partition_by)
-        return written.get["rows"]
+        if partition is None:
+            counted.write.parquet(folder.path)
+            return written.get["rows"], [""]
+        labelled = counted.withColumn(PARTITION_COLUMN, partition)
+        labelled.write.parquet(folder.path, partitionBy=PARTITION_COLUMN)
+        parts = [f"/{name}" for name in sorted(folder.names())]
+        return written.get["rows"], list(filter(_partition_of, parts))
 
     def _commit(
         self, staging: str, schema: StructType, folders: list[str], progress: Progress | None = None
     ) -> None:
-        target = self._next_folder
+        target, schema = self._next_folder, self._declared_schema or schema
         progress = self.progress | (progress or {})
         contents = {"schema": schema.jsonValue(), "folders": folders, "progress": progress}
         conflict = ConcurrentWrite(f"another writer changed {self._root.path}; run the job again")

@@ -1,13 +1,15 @@
 """What all streaming jobs share: a checkpoint, batch bookkeeping and two ways to start."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reelwire import scratch
+from reelwire.sources.buckets import BucketedTable
 from reelwire.sources.tables import Progress, Table, read_table
 
 # No job drops late rows, so state is never evicted and belongs on disk rather than on the heap.
@@ -29,7 +31,7 @@ class Batch:
     rows: DataFrame
     stream_id: str
     number: int
-    table: Callable[[str], Table]
+    table: Callable[..., Table]
 
     @property
     def progress(self) -> Progress:
@@ -51,6 +53,13 @@ class Batch:
             table.replace(combine(rows), self.progress)
         return table.read()
 
+    def add_to(self, path: str, rows: DataFrame, keys: Sequence[str]) -> BucketedTable:
+        """Append rows to a table in buckets by ``keys``, once, and return it."""
+        bucketed = BucketedTable(self.table(path, rows.schema), keys)
+        if not self.is_in(bucketed.table):
+            bucketed.append(rows, self.progress)
+        return bucketed
+
     def publish(self, path: str, rows: DataFrame) -> None:
         """Replace a table with rows that do not depend on it, which is safe to repeat."""
         self.table(path).replace(rows)
@@ -84,9 +93,9 @@ class StreamJob:
     output_mode: str = "append"
     _tables: dict[str, Table] = field(default_factory=dict, init=False)
 
-    def _table(self, path: str) -> Table:
+    def _table(self, path: str, schema: StructType | None = None) -> Table:
         if path not in self._tables:
-            self._tables[path] = Table(self.stream.sparkSession, path)
+            self._tables[path] = Table(self.stream.sparkSession, path, schema)
         return self._tables[path]
 
     def _handle_batch(self, rows: DataFrame, number: int) -> None:

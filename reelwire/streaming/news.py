@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.news import collection
-from reelwire.news.cleaning import SCRAPE_ORDER, clean_articles, normalize
+from reelwire.news.cleaning import SCRAPE_ORDER, normalize
+from reelwire.news.collection import PAGE, VISIT
 from reelwire.news.layouts import SEARCH_LAYOUT, Layout
+from reelwire.news.listings import ticker_listings
 from reelwire.news.scoring import Scorer, lexicon_scorer
-from reelwire.news.store import ScoreStore
+from reelwire.news.store import GENERATION, ScoreStore
 from reelwire.news.trends import daily_sentiment
-from reelwire.sources.tables import Table
+from reelwire.operators.skew import lookup_join
+from reelwire.scratch import materialize
+from reelwire.sources.buckets import BucketedTable
 from reelwire.streaming.job import Batch, StreamJob
 
 _RUN_AND_TICKER = ["run_date", "ticker"]
@@ -30,7 +34,7 @@ def ingest_stream(
     """
 
     def handle(batch: Batch) -> None:
-        store.append_if_absent(clean_articles(batch.rows), SCRAPE_ORDER, scorer, processed_at)
+        store.clean_and_append(batch.rows, SCRAPE_ORDER, scorer, processed_at)
 
     return StreamJob(articles, handle, checkpoint, store.create().path)
 
@@ -46,20 +50,32 @@ def article_stream(
     """Keep the table of collected articles current while the crawler is still writing.
 
     A late page can add, change or withdraw an article, which a stream-to-stream join cannot do.
-    So each page is parsed once into a table, and only the runs that a batch touches are rebuilt.
+    So parsed pages and their links are kept in tables, in buckets by URL. A batch rebuilds only the
+    visits whose listing or article it brings, and reads only the buckets that these need.
     """
     spark, result = tickers.sparkSession, f"{output}/articles"
     parts = collection.link_parts(layouts) | collection.article_parts(layouts)
+    listings = ticker_listings(tickers, sources).select("ticker", "source_id", "url")
+
+    def links_on(pages: DataFrame) -> DataFrame:
+        return collection.wanted_links(tickers, sources, pages, layouts, max_articles)
 
     def handle(batch: Batch) -> None:
-        parsed = Table(spark, f"{output}/parsed_pages")
-        if not batch.is_in(parsed):
-            parsed.append(collection.parse_pages(batch.rows, parts), batch.progress)
-        runs = [row.run_date for row in batch.rows.select("run_date").distinct().collect()]
-        pages = collection.first_fetches(parsed.read().where(F.col("run_date").isin(runs)))
-        articles = collection.articles_from_pages(tickers, sources, pages, layouts, max_articles)
-        rows = articles.select(collection.ARTICLE_COLUMNS)
-        batch.table(result).replace_partitions(rows, F.col("run_date"), runs)
+        arrived = materialize(collection.parse_pages(batch.rows, parts), spark)
+        pages = batch.add_to(f"{output}/parsed_pages", arrived, PAGE)
+        links = batch.add_to(f"{output}/links", links_on(arrived).select(*VISIT, "url"), PAGE)
+
+        relisted = lookup_join(listings, arrived.select(PAGE).distinct(), "url").select(VISIT)
+        visits = materialize(relisted.union(links.matching(arrived).select(VISIT)).distinct())
+        listed = pages.matching(visits.join(listings, ["ticker", "source_id"]))
+        wanted = materialize(links_on(collection.first_fetches(listed)).join(visits, VISIT))
+        linked = collection.first_fetches(pages.matching(wanted))
+        rebuilt = collection.linked_articles(wanted, linked, layouts, max_articles)
+        rebuilt = rebuilt.select(collection.ARTICLE_COLUMNS)
+
+        articles = BucketedTable(batch.table(result, rebuilt.schema), VISIT)
+        rebuilt = articles.gathered(rebuilt)
+        articles.update(visits, lambda old: old.join(visits, VISIT, "left_anti").union(rebuilt))
 
     return StreamJob(fetches, handle, f"{result}_checkpoint", result)
 
@@ -110,10 +126,17 @@ def article_count_stream(articles: DataFrame, output: str) -> StreamJob:
 
 
 def sentiment_stream(scores: DataFrame, output: str) -> StreamJob:
-    """Keep each ticker's daily sentiment current. Spark's state has a row per ticker and day."""
+    """Keep each ticker's daily sentiment current. Spark's state has a row per ticker and day.
+
+    Of a store's stream only the latest generation counts, so a rescore replaces all figures.
+    """
     result = f"{output}/daily_sentiment"
+    if GENERATION not in scores.columns:
+        scores = scores.withColumn(GENERATION, F.lit(0))
 
     def handle(batch: Batch) -> None:
-        batch.publish(result, batch.rows)
+        (latest,) = batch.rows.agg(F.max(GENERATION)).head()
+        batch.publish(result, batch.rows.where(F.col(GENERATION) == latest).drop(GENERATION))
 
-    return StreamJob(daily_sentiment(scores), handle, f"{result}_checkpoint", result, "complete")
+    figures = daily_sentiment(scores, GENERATION)
+    return StreamJob(figures, handle, f"{result}_checkpoint", result, "complete")

@@ -5,15 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwire.operators.skew import lookup_join
 from reelwire.parallel import side_by_side
 from reelwire.ratings import genres, similarity, totals
 from reelwire.ratings.audience import SEGMENT
 from reelwire.ratings.dataset import MEMBER_FOLDER, Dataset
 from reelwire.ratings.top_rated import LIST_LENGTH, best_titles
 from reelwire.scratch import materialize
+from reelwire.sources.buckets import BucketedTable
 from reelwire.sources.delimited import RATING_FILE
-from reelwire.sources.tables import Table
 from reelwire.streaming.job import Batch, StreamJob
 
 _VALUE_PAIR = ["target", "title", "target_rating", "rating"]
@@ -70,7 +69,7 @@ def similar_movies_stream(
 
     A tally holds, per title, how many users have each pair of mean ratings for the target and the
     title. A batch takes its own users' old pairs out of the tally and puts their new ones in, so
-    all other users' ratings are neither regrouped nor shuffled, and no error builds up.
+    no error builds up. Earlier ratings lie in buckets by user, of which it reads only its users'.
     """
     report = f"{output}/similar_movies"
     target_movies = movies.where(F.col("title") == target)
@@ -83,12 +82,12 @@ def similar_movies_stream(
 
     def handle(batch: Batch) -> None:
         arrived = similarity.as_totals(batch.rows)
-        history = Table(movies.sparkSession, f"{output}/rating_history", arrived.schema)
-        if batch.is_in(history):
+        table = batch.table(f"{output}/rating_history", arrived.schema)
+        history = BucketedTable(table, ["user_id"])
+        if batch.is_in(table):
             return
-        if history.exists:
-            users = materialize(arrived.select("user_id").distinct())
-            before = materialize(lookup_join(history.read(), users, "user_id", "left_semi"))
+        if table.exists:
+            before = materialize(history.matching(arrived))
             changes = pairs(before, -1).unionByName(pairs(before.unionByName(arrived), 1))
         else:
             changes = pairs(arrived, 1)

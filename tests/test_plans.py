@@ -6,8 +6,11 @@ import pytest
 
 from reelwire.news import cleaning, collection, extraction, scoring, trends
 from reelwire.news.layouts import FEED_LAYOUT
+from reelwire.queries import audience, jobs, store
+from reelwire.queries.defaults import TARGET_TITLE
 from reelwire.ratings import genres, similarity, top_rated
 from reelwire.sources.inputs import read_input, read_inputs
+from tests.support.executions import executions
 from tests.support.frames import plan_of, session_settings
 from tests.test_against_sql import MODULES
 
@@ -69,3 +72,36 @@ def test_ticker_matching_needs_no_join_with_the_texts(spark, sample_dir):
 def test_links_are_decoded_once_although_they_are_filtered(spark, odd_dir):
     links = extraction.extract_links(read_input(spark, odd_dir, "page_fetches"), FEED_LAYOUT)
     assert plan_of(links.where("href IS NOT NULL")).count("ArrowEvalPython") == 1
+
+
+def test_all_parts_of_a_page_share_one_outline(spark, odd_dir):
+    parts = collection.link_parts() | collection.article_parts()
+    parsed = collection.parse_pages(read_input(spark, odd_dir, "page_fetches"), parts)
+    assert plan_of(parsed).count("regexp_replace(html") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"), [(store.append_if_absent, 1), (jobs.news_sentiment_run, 3)]
+)
+def test_texts_are_seldom_shuffled(spark, odd_dir, as_if_huge, query, shuffles):
+    with executions(spark) as record:
+        query(spark, odd_dir)
+    assert record.shuffles_of(r"\w*text|\w*article|_extract_paragraphs") == shuffles
+
+
+def test_a_replay_numbers_no_rows_and_moves_no_text(spark, odd_dir, as_if_huge, tmp_path):
+    store.append_if_absent(spark, odd_dir, output=tmp_path)
+    with executions(spark) as record:
+        store.append_if_absent(spark, odd_dir, output=tmp_path)
+    assert any(name == "EmptyRelation" and "_range" in text for name, text in record.nodes)
+    assert record.shuffles_of(r"\w*text") == 0
+
+
+def test_large_reports_read_and_shuffle_the_ratings_seldom(spark, odd_dir, as_if_huge):
+    with executions(spark) as record:
+        audience.top_genre_by_segment(spark, odd_dir).collect()
+    assert record.shuffles_of(r"user_id#\d+L, movie_id") == 1
+    with executions(spark) as record:
+        tables = read_inputs(spark, odd_dir, "ratings", "movies")
+        similarity.similar_movies(*tables, TARGET_TITLE).collect()
+    assert record.scans_of("rating") == 4

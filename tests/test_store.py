@@ -1,14 +1,16 @@
 """Scoring and the score store."""
 
 import math
+import shutil
 from collections import defaultdict
 
+import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reelwire.news.scoring import expression_scorer, score_text
-from reelwire.news.store import ScoreStore
+from reelwire.news.store import CURRENT_ROWS_SQL, ScoreStore
 from reelwire.queries import articles as article_queries
 from reelwire.queries import store as queries
 from tests.support.frames import assert_rows, frame, records, rows_of, session_settings, sql_rows
@@ -125,6 +127,24 @@ def test_rescoring_changes_only_the_scores(spark, data_dir):
     assert_rows(queries.rescore_store(spark, data_dir, constant_scorer(0.25)), expected)
 
 
+def test_a_written_store_is_read_by_the_queries_and_by_other_engines(spark, odd_dir, tmp_path):
+    queries.rescore_store(spark, odd_dir, constant_scorer(0.25), tmp_path)
+    current = queries.append_if_absent(spark, odd_dir, constant_scorer(0.5), output=tmp_path)
+    current, path = current.drop("is_new"), f"{tmp_path}/sentiment_scores"
+    assert_rows(queries.read_store(spark, odd_dir, None, path), current)
+
+    current.write.parquet(f"{tmp_path}/sentiment_scores.parquet")
+    shutil.copy(f"{odd_dir}/tickers.parquet", tmp_path)
+    readers = "ticker_sentiment_trend", "ticker_mention_sentiment", "approx_sentiment_quantiles"
+    for query in (getattr(queries, name) for name in readers):
+        assert_rows(query(spark, odd_dir, store=path), query(spark, str(tmp_path)))
+
+    spark.read.parquet(f"{path}/v*/*.parquet").createOrReplaceTempView("files")
+    assert_rows(spark.sql(CURRENT_ROWS_SQL), current)
+    scores = duckdb.read_parquet(f"{path}/v*/*.parquet").query("files", CURRENT_ROWS_SQL)
+    assert_rows(scores.select("id, sentiment_score").fetchall(), current["id", "sentiment_score"])
+
+
 def test_the_row_limit_is_optional(spark, odd_dir):
     assert queries.read_store(spark, odd_dir, None).count() == len(
         records(odd_dir, "sentiment_scores")
