@@ -19,7 +19,7 @@ from reelwire.plans.weekday import RETRY_DELAY_SECONDS, run_weekday
 from reelwire.ratings.dataset import MEMBER_FOLDER
 from reelwire.session import cluster_session, local_session
 from reelwire.sources.inputs import read_input, read_inputs
-from reelwire.sources.tables import read_table
+from reelwire.sources.tables import Table, read_table
 
 
 def _fetches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -50,8 +50,8 @@ def _news(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load a folder of ratings archives and publish the four reports."""
-    options = {"strict": args.strict, "member_folder": args.member_folder}
+    """Load ratings from archives or unpacked files, and publish the four reports."""
+    options = {name: getattr(args, name) for name in ("strict", "member_folder", "unpacked")}
     job = RatingsJob(spark, args.archives, args.target, args.output, **options)
     return job.run().orderBy("report", "rank", "label", "age_group")
 
@@ -67,6 +67,8 @@ def _weekday(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         fetches=_fetches(spark, args),
         archives=args.archives,
         target=args.target,
+        unpacked=args.unpacked,
+        strict=args.strict,
         scorer=_scorer(spark, args),
         member_folder=args.member_folder,
         retry_delay=args.retry_delay,
@@ -79,6 +81,12 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.orderBy(table.columns[0])
 
 
+def _paths(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that hold a table's current rows, for readers of plain Parquet."""
+    for path in Table(spark, args.table).paths:
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     today = datetime.now(timezone.utc).date()
     options = {
@@ -87,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
         "--model": dict(help="saved sentiment model to use instead of the word lists"),
         "--max-articles": dict(type=int, default=MAX_ARTICLES, help="per ticker and source"),
         "--store": dict(required=True, help="the score store, created if missing"),
-        "--archives": dict(required=True, help="folder of ZIP files, or the URL of one"),
+        "--archives": dict(help="folder of ZIP files, or the URL of one"),
+        "--unpacked": dict(help="folder of unpacked files, used instead if it holds any"),
         "--member-folder": dict(default=MEMBER_FOLDER, help="folder of the files in an archive"),
         "--target": dict(required=True, help="title to find similar titles for"),
         "--output": dict(required=True, help="folder for the tables"),
@@ -110,17 +119,19 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **options[option])
         return subparser
 
-    news, ratings = ("--data", "--day"), ("--archives", "--member-folder", "--target", "--output")
+    news = ("--data", "--day")
+    ratings = ("--archives", "--unpacked", "--member-folder", "--target", "--output")
     manners = ("--retry-failed", "--tasks-per-host", "--pause")
     crawler = command("crawl", _crawl, *news, "--max-articles", *manners)
     crawler.add_argument("--fetch-log", required=True, help="the log to add to")
-    for reader in (
-        command("news", _news, *news, "--store", "--model", "--max-articles"),
-        command("weekday", _weekday, *news, *ratings, "--model", "--retry-delay"),
-    ):
+    collector = command("news", _news, *news, "--store", "--model", "--max-articles")
+    weekday = command("weekday", _weekday, *news, *ratings, "--model", "--retry-delay")
+    weekday.add_argument("--strict", action="store_true", help="fail the day on a corrupt download")
+    for reader in (collector, weekday):
         reader.add_argument("--fetch-log", help="the crawl's log; else the page_fetches input")
     command("ratings", _ratings, *ratings, "--strict")
     command("show", _show, "table")
+    command("paths", _paths, "table")
     return parser
 
 
@@ -129,4 +140,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelwire").setLevel(logging.INFO)
     spark = spark or (local_session() if args.local else cluster_session())
-    args.run(spark, args).show(args.rows, truncate=60)
+    if (result := args.run(spark, args)) is not None:
+        result.show(args.rows, truncate=60)

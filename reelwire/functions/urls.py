@@ -12,3 +12,8 @@ def search_url(template: Column, term: Column) -> Column:
 def host(url: Column) -> Column:
     """The lower-cased host with any port; empty if the URL has no ``://``."""
     return F.lower(F.regexp_extract(url, "://([^/?#]*)", 1))
+
+
+def unescaped_path(path: Column) -> Column:
+    """A URL's path with its percent escapes undone; a ``+`` stays."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

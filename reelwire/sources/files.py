@@ -21,6 +21,15 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._root)]
 
+    def empty_files(self) -> list[str]:
+        """Names of the folder's files without any bytes, which Spark's readers pass over."""
+        empty = [entry for entry in self._fs.listStatus(self._root) if not entry.getLen()]
+        return [entry.getPath().getName() for entry in empty if entry.isFile()]
+
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._fs.makeQualified(self._root).depth()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

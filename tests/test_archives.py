@@ -13,7 +13,8 @@ from reelwire.sources.delimited import RATING_FILE, USER_FILE
 from reelwire.sources.http import Response
 from reelwire.sources.tables import Table
 from tests.support import plain_archives
-from tests.support.frames import assert_rows, frame, rows_of
+from tests.support.executions import executions
+from tests.support.frames import assert_rows, frame, rows_of, session_settings
 from tests.support.odd_tables import zipped
 
 MOVIE = b"1|Caf\xe9|||" + b"|0" * 19
@@ -66,6 +67,7 @@ def test_random_lines_match_the_csv_module(spark):
     table = frame(spark, "line_no bigint, line string, archive_name string", *enumerate(lines))
     expected = [(None, n, *values) for n, values in parsed if values]
     assert len(expected) > 500
+    table = delimited.parse_lines(table, USER_FILE)
     assert_rows(delimited.typed_rows(table, USER_FILE), expected)
     assert delimited.malformed_lines(table, USER_FILE).count() == len(lines) - len(expected)
 
@@ -95,6 +97,28 @@ def test_blocks_restore_the_bytes_and_keep_line_numbers(spark):
     assert_rows(delimited.member_lines(blocks, "m").select("line_no", "line"), expected)
 
 
+def test_a_member_without_line_ends_is_cut_into_bounded_blocks(spark, monkeypatch):
+    for module in (archives, delimited):
+        monkeypatch.setattr(module, "MAX_LINE_BYTES", 30)
+    content = b"1|2|||" + b"x" * 24 + b"\r\n" + b"2|2|||" + b"x" * 999 + b"\n3|2|||"
+    table = frame(spark, "archive_name string, zip_bytes binary", ("a.zip", zipped(("m", content))))
+    blocks = archives.member_blocks(table, block_bytes=1)
+    pieces = [piece for _, piece in sorted(rows_of(blocks.select("block_no", "content")))]
+    assert max(map(len, pieces)) <= 33 and b"".join(pieces) == content
+    parsed = delimited.parse_lines(delimited.member_lines(blocks, "m"), USER_FILE)
+    assert_rows(delimited.typed_rows(parsed, USER_FILE).select("line_no"), [(1,), (3,)])
+    assert_rows(delimited.malformed_lines(parsed, USER_FILE).select("line_no"), [(2,)])
+
+
+def test_each_member_is_read_once(spark, odd_dir, tmp_path):
+    with executions(spark) as record:
+        queries.load_dataset(spark, odd_dir, output=tmp_path).collect()
+    assert record.scans_of("content") == len(ALL_FILES)
+    for form in ALL_FILES:
+        members = Table(spark, tmp_path / "members").read(partitions=[form.file_name])
+        assert {row.member.split("/")[-1] for row in members.collect()} == {form.file_name}
+
+
 def test_no_damage_to_an_archive_fails_the_job_or_yields_wrong_bytes(spark):
     whole = zipped(("a", b"first " * 20), ("b", b"second " * 20))
     flipped = [whole[:n] + bytes([whole[n] ^ 0xFF]) + whole[n + 1 :] for n in range(len(whole))]
@@ -123,10 +147,11 @@ def test_a_folder_is_loaded_archive_by_archive(spark, inbox, tmp_path):
     ("content", "complaint"),
     [
         (b"no zip", "corrupt archive a.zip"),
+        (b"", "corrupt archive a.zip"),
         (zipped(("export/u.user", b"")), "a.zip has no export/u.data"),
         (sound_archive(b"1\t1\t5\t9\n\nbad"), "a.zip, export/u.data, line 3"),
     ],
-    ids=["corrupt", "missing", "malformed"],
+    ids=["corrupt", "empty", "missing", "malformed"],
 )
 def test_strict_load_fails_every_time_and_loads_nothing(spark, inbox, tmp_path, content, complaint):
     (inbox / "a.zip").write_bytes(content)
@@ -205,10 +230,26 @@ def test_an_archive_is_downloaded_only_until_it_is_expanded(spark, tmp_path):
     assert_rows(loaded.select("archive_name"), [("a.zip",), ("b.zip",)])
 
 
-def test_unpacked_files_are_read_like_members(spark, tmp_path):
-    (tmp_path / "u.user").write_bytes(b'1|30|F|p\xe2tissier|00123\r\n\nbad\n2||"|"|NA|')
-    expected = [(1, 30, "F", "pâtissier", "00123"), (2, None, "|", "NA", None)]
-    assert_rows(delimited.read_unpacked(spark, tmp_path, USER_FILE), expected)
+def test_unpacked_files_are_read_like_members(spark, inbox, tmp_path):
+    (inbox / "u.user").write_bytes(b'1|30|F|p\xe2tissier|00123\r\n\nbad\n2||"|"|NA|')
+    dataset = Dataset(spark, tmp_path / "out", member_folder="").load_unpacked(inbox)
+    expected = [("", 1, 1, 30, "F", "pâtissier", "00123"), ("", 4, 2, None, "|", "NA", None)]
+    assert_rows(dataset.rows(USER_FILE), expected)
+    assert_rows(dataset.quarantined(USER_FILE), [("", "u.user", 3, "bad")])
+    assert_rows(dataset.rows(RATING_FILE), [])
+
+
+def test_lines_of_a_split_file_keep_their_numbers(spark, inbox, tmp_path):
+    for folder in ("a b+/export", "a b+/old/export"):
+        (inbox / folder).mkdir(parents=True)
+        (inbox / folder / "u.data").write_text("".join(f"{n}\t1\t1\t1\n\n" for n in range(500)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        dataset = Dataset(spark, tmp_path / "out").load_unpacked(inbox, [RATING_FILE])
+    found = dataset.rows(RATING_FILE).select("archive_name", "line_no", "user_id")
+    assert_rows(found, [("a b+", 2 * n + 1, n) for n in range(500)])
+
+    (inbox / "a.zip").write_bytes(sound_archive())
+    assert_rows(dataset.load(inbox).rows(RATING_FILE), [("a.zip", 1, 1, 1, 5, 9)])
 
 
 def test_a_lenient_load_warns_of_what_it_skipped(spark, odd_dir, caplog):

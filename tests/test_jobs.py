@@ -90,7 +90,7 @@ def run_day(spark, odd_dir, tmp_path):
     tables = read_inputs(spark, odd_dir, *CRAWL_TABLES, "dataset_archives")
     inputs = dict(zip(("tickers", "sources", "fetches", "archives"), tables), target=TARGET_TITLE)
     return lambda day=RUN_DAY, **more: weekday.run_weekday(
-        day, tmp_path, retry_delay=0, **inputs, **more
+        day, tmp_path, retry_delay=0, **inputs | more
     )
 
 
@@ -126,6 +126,31 @@ def test_a_ratings_step_is_retried_once_and_a_restart_does_the_rest(
     assert [calls[name] for name in REPORTS] == [2, 3, 2, 4]
 
 
+def test_a_corrupt_download_fails_a_strict_day_until_files_are_unpacked(spark, run_day, tmp_path):
+    run_day()
+    day, unpacked = date(2024, 4, 9), tmp_path / "unpacked"
+    (tmp_path / "downloads").mkdir()
+    (tmp_path / "downloads" / "new.zip").touch()
+    options = {"archives": tmp_path / "downloads", "unpacked": unpacked, "strict": True}
+
+    def changes_since(earlier):
+        changes = weekday.DayRecord.read(spark, tmp_path, day).changes_since(earlier)
+        return changes.groupBy("day_status", "state").count()
+
+    before = weekday.DayRecord.read(spark, tmp_path, day)
+    complaint = "step load_ratings failed for 2024-04-09: corrupt archive new.zip"
+    with pytest.raises(weekday.StepFailed, match=complaint):
+        run_day(day, **options)
+    assert before.status == "open"
+    assert_rows(changes_since(before), [("failed", "kept", 9)])
+
+    (unpacked / "export").mkdir(parents=True)
+    (unpacked / "export" / "u.user").write_text("1|30|F|cook|1\nbad")
+    run_day(day, **options)
+    assert_rows(changes_since(before), [("succeeded", "kept", 1), ("succeeded", "written", 8)])
+    assert_rows(read_table(spark, tmp_path / "mean_age_by_occupation"), [("cook", 30.0)])
+
+
 def test_command_line(spark, odd_dir, tmp_path, capsys):
     def run(*arguments) -> str:
         cli.main(["--rows", "99", *map(str, arguments)], spark)
@@ -140,6 +165,8 @@ def test_command_line(spark, odd_dir, tmp_path, capsys):
     assert "pâtissier" in run("ratings", *ratings)
     assert "similar_movies" in run("weekday", "--data", odd_dir, "--day", RUN_DAY, *ratings)
     assert "Echo" in run("show", out / "similar_movies")
+    plain = spark.read.parquet(*run("paths", out / "similar_movies").split())
+    assert_rows(plain, read_table(spark, out / "similar_movies"))
 
 
 def test_command_line_crawl_logs_failures_for_the_news_job(spark, tmp_path, capsys):
