@@ -48,6 +48,8 @@ def outcome() -> Column:
 class HttpFetcher:
     """Requests URLs in parallel through a transport, and logs failures instead of raising them.
 
+    A request is logged with its ``status``, or with an ``error`` if no answer came.
+
     A host's URLs are dealt to at most ``tasks_per_host`` tasks, which both spreads a large site
     and limits the load on it. Further columns reach the transport as the request's ``context``.
     """
@@ -68,9 +70,8 @@ class HttpFetcher:
             response = self.transport(request)
         except Exception as failure:
             return entry | {"error": f"{type(failure).__name__}: {failure}"}
-        if response.status >= FIRST_ERROR_STATUS:
-            return entry | {"status": response.status, "error": f"HTTP {response.status}"}
-        return entry | {"status": response.status, "html": response.body}
+        page = response.body if response.status < FIRST_ERROR_STATUS else None
+        return entry | {"status": response.status, "html": page}
 
     def _request_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

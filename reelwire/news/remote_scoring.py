@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reelwire import scratch
 from reelwire.functions.text import is_blank
 from reelwire.news.scoring import NEUTRAL, SCORE
-from reelwire.operators.ranking import keep_first
+from reelwire.operators.ranking import keep_first, number_rows
 from reelwire.operators.skew import lookup_join
 from reelwire.schemas import DOUBLE, STRING, schema
 from reelwire.sources.http import (
@@ -97,13 +98,24 @@ class ModelClient:
 class RemoteScorer:
     """A scorer that sends each distinct text to an endpoint once and keeps the answers in a table.
 
-    A later run asks only for the texts that have no score yet. ``tasks`` limits the calls in
-    flight; by default there is one per core.
+    A later run asks only for the texts that have no score yet. Answers are committed in waves of
+    ``texts_per_commit``, so a stop loses one wave at most. ``tasks`` limits the calls in flight; by
+    default there is one per core.
     """
 
     client: ModelClient
     answers_path: str
     tasks: int | None = None
+    texts_per_commit: int = 1_000_000
+
+    def _ask_in_waves(self, pending: DataFrame, answers: Table) -> None:
+        tasks = self.tasks or pending.sparkSession.sparkContext.defaultParallelism
+        with scratch.scope():
+            numbered, count = number_rows(pending, ["text_hash"], "position")
+            for done in range(0, count, self.texts_per_commit):
+                in_wave = F.col("position").between(done + 1, done + self.texts_per_commit)
+                wave = numbered.where(in_wave).drop("position").repartition(tasks, "text_hash")
+                answers.append(wave.mapInArrow(self.client.ask_all, ANSWERS))
 
     def score(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``sentiment_score``, neutral for blanks and null on failure, and the ``error``."""
@@ -116,9 +128,8 @@ class RemoteScorer:
             .select("text_hash", F.col(text).alias("text"))
             .dropDuplicates(["text_hash"])
             .join(answers.read().where(F.col(SCORE).isNotNull()), "text_hash", "left_anti")
-            .repartition(self.tasks or spark.sparkContext.defaultParallelism, "text_hash")
         )
-        answers.append(pending.mapInArrow(self.client.ask_all, ANSWERS))
+        self._ask_in_waves(pending, answers)
         best = keep_first(answers.read(), ["text_hash"], [F.asc_nulls_last(SCORE), "error"])
         return (
             lookup_join(keyed, best, "text_hash", "left")

@@ -21,6 +21,7 @@ from reelwire.news.remote_scoring import (
 )
 from reelwire.news.scoring import score_text
 from reelwire.plans.news_job import run_news_job
+from reelwire.sources.files import Folder
 from reelwire.sources.http import Request, Response, network_transport
 from tests.support.frames import assert_rows, frame, rows_of
 
@@ -68,7 +69,7 @@ def test_failures_are_logged_with_their_cause(spark, tmp_path, journal):
     expected = [
         ("a", "ok", 200, "<p>", None),
         ("empty", "ok", 200, None, None),
-        ("gone", "http_error", 404, None, "HTTP 404"),
+        ("gone", "http_error", 404, None, None),
         ("down", "transport_error", None, None, "TimeoutError: timed out"),
     ]
     assert_rows(log.read().select("url", outcome(), "status", "html", "error"), expected)
@@ -177,6 +178,23 @@ def test_remote_scoring_reports_failures_and_later_asks_only_for_them(spark, tmp
     assert journal.lines() == ["a", "bad", "bb"]
 
 
+def test_a_stop_loses_one_wave_of_answers_at_most(spark, tmp_path, journal, monkeypatch):
+    articles = frame(spark, "article_id long, text string", *enumerate("abcdefghij"))
+    scorer = RemoteScorer(model(journal), tmp_path / "answers", tasks=2, texts_per_commit=3)
+    rename = Folder.rename
+
+    def stop_at_the_third_commit(folder, old, new):
+        if new.endswith("3"):
+            raise OSError("power cut")
+        rename(folder, old, new)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "rename", stop_at_the_third_commit)
+        score_articles_remotely(articles, scorer)
+    assert score_articles_remotely(articles, scorer).where("outcome = 'scored'").count() == 10
+    assert len(journal.lines()) == 10 + 3
+
+
 def test_calls_are_retried_and_answers_checked():
     def ask(*responses):
         queue = list(responses)
