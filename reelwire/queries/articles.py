@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwire.news import cleaning, monitoring, records, scoring, stories
+from reelwire.news import cleaning, monitoring, records, revisions, scoring, stories
 from reelwire.news.scoring import Scorer, lexicon_scorer
 from reelwire.operators.frames import spread
 from reelwire.queries import shared_sql as sql
@@ -87,3 +87,28 @@ SELECT article_id, story_id, count(*) OVER story AS story_size,
     count(DISTINCT ticker) OVER story AS ticker_count, min(run_date) OVER story AS first_run
 FROM members WINDOW story AS (PARTITION BY story_id)
 """
+
+
+def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of every article URL, with what each changed and how long it stood."""
+    return revisions.article_revisions(read_input(spark, data_dir, "articles"))
+
+
+ARTICLE_REVISIONS_SQL = f"""
+WITH {sql.NORMALIZED},
+compared AS (
+    SELECT *, CASE WHEN lag(title) OVER history IS NULL THEN 'first'
+        WHEN title <> lag(title) OVER history AND text <> lag(text) OVER history THEN 'both'
+        WHEN title <> lag(title) OVER history THEN 'title'
+        WHEN text <> lag(text) OVER history THEN 'text' END AS changed
+    FROM normalized WHERE url <> '' AND title <> '' AND text <> ''
+    WINDOW history AS (PARTITION BY url ORDER BY run_date, article_id)),
+numbered AS (
+    SELECT *, count(changed) OVER (PARTITION BY url ORDER BY run_date, article_id) AS version_no
+    FROM compared),
+counted AS (SELECT *, count(*) OVER (PARTITION BY url, version_no) AS article_count FROM numbered)
+SELECT url, version_no::INT AS version_no, title, text, article_id AS first_article_id,
+    run_date AS valid_from, lead(run_date) OVER (PARTITION BY url ORDER BY version_no) AS valid_to,
+    article_count, changed
+FROM counted WHERE changed IS NOT NULL
+"""

@@ -37,6 +37,7 @@ WITH_SKEWED_JOINS = [
     similarity.debiased_title_ratings,
     articles.article_dispositions,
     articles.story_groups,
+    articles.article_revisions,
 ]
 
 
