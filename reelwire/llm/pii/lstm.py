@@ -1,10 +1,11 @@
 """A bidirectional LSTM that scores every tag at every character, and its gradients.
 
-Arrays run over (place, direction, feature, window), so that each step works on long contiguous
-rows of many windows. The backward direction is the forward one on reversed windows.
+Arrays run over (place, gate, direction, feature, window), so that each step works on long
+contiguous rows of many windows. The backward direction is the forward one on reversed windows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 
@@ -18,92 +19,90 @@ def initial_weights(
     inputs = embedding + 1 + hidden
     weights = {
         "embedding": random.normal(0, 0.7, (embedding, symbols)),
-        "gates": random.normal(0, 0.7 / inputs**0.5, (2, 4 * hidden, inputs)),
+        "gates": random.normal(0, 0.7 / inputs**0.5, (4, 2, hidden, inputs)),
         "tags": random.normal(0, 0.1, (2, tags, 1 + hidden)),
     }
-    weights["gates"][:, hidden : 2 * hidden, embedding] += 0.75
+    weights["gates"][1, :, :, embedding] += 0.75
     return {name: array.astype(np.float32) for name, array in weights.items()}
 
 
-def _gates(stacked: np.ndarray) -> np.ndarray:
-    return stacked.reshape(2, 4, -1, stacked.shape[-1]).swapaxes(0, 1)
+def _steps(weights: Weights, windows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """After each place: the input with the new state in it, the gates and the cell.
 
+    All steps work in the same few arrays, which stay in the processor's cache.
+    """
+    embedding, count = len(weights["embedding"]), windows.shape[1]
+    _, _, hidden, width = weights["gates"].shape
+    zeros = partial(np.zeros, dtype=weights["gates"].dtype)
+    inputs, gates = zeros((2, width, count)), zeros((4, 2, hidden, count))
+    cell, spare = zeros((2, 2, hidden, count))
+    inputs[:, embedding] = 1
+    (write, keep, show, content), logistic, state = gates, gates[:3], inputs[:, -hidden:]
 
-def _run(weights: Weights, windows: np.ndarray, history: list | None = None) -> np.ndarray:
-    """Each step's input, which holds the state after the step before."""
-    (length, count), embedding = windows.shape, len(weights["embedding"])
-    hidden = weights["gates"].shape[1] // 4
-    inputs = np.empty((length + 1, 2, embedding + 1 + hidden, count), weights["gates"].dtype)
     embedded = weights["embedding"].take(windows, axis=1).swapaxes(0, 1)
-    inputs[:-1, 0, :embedding], inputs[:-1, 1, :embedding] = embedded, embedded[::-1]
-    inputs[:, :, embedding], inputs[0, :, -hidden:] = 1, 0
-
-    cell = np.zeros((2, hidden, count), inputs.dtype)
-    for place in range(length):
-        stacked = weights["gates"] @ inputs[place]
+    for forward, backward in zip(embedded, embedded[::-1]):
+        inputs[0, :embedding], inputs[1, :embedding] = forward, backward
         # A logistic gate is a shifted tanh, so one call serves all four.
-        np.tanh(stacked, out=stacked)
-        logistic = stacked[:, :-hidden]
+        np.tanh(np.matmul(weights["gates"], inputs, out=gates), out=gates)
         logistic *= 0.5
         logistic += 0.5
-        write, keep, show, content = _gates(stacked)
-        earlier, cell = cell, keep * cell
-        cell += write * content
-        squashed = np.tanh(cell)
-        np.multiply(show, squashed, out=inputs[place + 1, :, -hidden:])
-        if history is not None:
-            history.append((stacked, earlier, squashed))
-    return inputs
-
-
-def _states(weights: Weights, inputs: np.ndarray) -> np.ndarray:
-    return inputs[1:, :, len(weights["embedding"]) :]
+        cell *= keep
+        cell += np.multiply(write, content, out=spare)
+        np.multiply(show, np.tanh(cell, out=spare), out=state)
+        yield inputs, gates, cell
 
 
-def _scores(weights: Weights, inputs: np.ndarray) -> np.ndarray:
-    halves = weights["tags"] @ _states(weights, inputs)
-    return halves[:, 0] + halves[::-1, 1]
+def _scores(weights: Weights, windows: np.ndarray, inputs: Iterable[np.ndarray]) -> np.ndarray:
+    (length, count), (_, tags, width) = windows.shape, weights["tags"].shape
+    scores = np.zeros((length, tags, count), weights["tags"].dtype)
+    for place, current in enumerate(inputs):
+        forward, backward = weights["tags"] @ current[:, -width:]
+        scores[place] += forward
+        scores[-1 - place] += backward
+    return scores
 
 
 def tag_scores(weights: Weights, windows: np.ndarray) -> np.ndarray:
     """Scores by (place, tag, window), for symbols by (place, window)."""
-    return _scores(weights, _run(weights, windows))
+    return _scores(weights, windows, (inputs for inputs, _, _ in _steps(weights, windows)))
+
+
+def _delayed(by_place: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros_like(by_place[:1]), by_place[:-1]])
 
 
 def differentiable_scores(
     weights: Weights, windows: np.ndarray
 ) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
     """The tag scores, and the function from a loss's slopes by them to its gradients by weight."""
-    history: list = []
-    inputs = _run(weights, windows, history)
-    embedding, hidden = len(weights["embedding"]), weights["gates"].shape[1] // 4
+    history = [[array.copy() for array in step] for step in _steps(weights, windows)]
+    inputs, gates, cells = map(np.array, zip(*history))
+    (embedding, symbols), hidden = weights["embedding"].shape, cells.shape[2]
 
     def gradients(by_score: np.ndarray) -> Weights:
+        (write, keep, show, content), squashed = gates.swapaxes(0, 1), np.tanh(cells)
+        # First how each gate's sum moves the cell, or for the output gate the state.
+        by_gate = np.stack([content, _delayed(cells), squashed, write * (1 - content**2)], axis=1)
+        by_gate[:, :3] *= 2 * gates[:, :3] * (1 - gates[:, :3])
+        state_by_cell = show * (1 - squashed**2)
+
         by_half = np.stack([by_score, by_score[::-1]], axis=1)
-        by_input = np.zeros_like(inputs)
-        _states(weights, by_input)[:] = weights["tags"].swapaxes(1, 2) @ by_half
-        by_gate = np.empty((len(history), *history[0][0].shape), inputs.dtype)
-        by_cell = 0
-        for place, (stacked, earlier, squashed) in reversed(list(enumerate(history))):
-            write, keep, show, content = _gates(stacked)
-            by_state = by_input[place + 1, :, -hidden:]
-            by_cell = by_cell + by_state * show * (1 - squashed * squashed)
-            slopes = _gates(by_gate[place])
-            slopes[:3] = by_cell * content, by_cell * earlier, by_state * squashed
-            slopes[3] = by_cell * write * (1 - content * content)
-            by_gate[place, :, :-hidden] *= 2 * stacked[:, :-hidden] * (1 - stacked[:, :-hidden])
-            by_input[place] += weights["gates"].swapaxes(1, 2) @ by_gate[place]
-            by_cell = by_cell * keep
-
-        by_embedded = by_input[:-1, 0, :embedding] + by_input[-2::-1, 1, :embedding]
-        symbols = weights["embedding"].shape[1]
-        by_embedding = [
-            np.bincount(windows.ravel(), row.ravel(), symbols) for row in by_embedded.swapaxes(0, 1)
-        ]
+        by_state = (weights["tags"].swapaxes(1, 2) @ by_half)[:, :, -hidden:]
+        by_input, by_cell, from_later = np.empty_like(inputs), 0, 0
+        for place in reversed(range(len(windows))):
+            slope = by_state[place] + from_later
+            by_cell = by_cell + slope * state_by_cell[place]
+            by_gate[place] *= by_cell, by_cell, slope, by_cell
+            by_input[place] = (weights["gates"].swapaxes(2, 3) @ by_gate[place]).sum(axis=0)
+            by_cell, from_later = by_cell * keep[place], by_input[place, :, -hidden:]
+
+        read = np.concatenate([inputs[:, :, :-hidden], _delayed(inputs[:, :, -hidden:])], axis=2)
+        by_embedded = (by_input[:, 0, :embedding] + by_input[::-1, 1, :embedding]).swapaxes(0, 1)
+        by_embedding = [np.bincount(windows.ravel(), row.ravel(), symbols) for row in by_embedded]
         return {
             "embedding": np.array(by_embedding, inputs.dtype),
-            "gates": (by_gate @ inputs[:-1].swapaxes(2, 3)).sum(axis=0),
-            "tags": (by_half @ _states(weights, inputs).swapaxes(2, 3)).sum(axis=0),
+            "gates": (by_gate @ read[:, None].swapaxes(3, 4)).sum(axis=0),
+            "tags": (by_half @ inputs[:, :, embedding:].swapaxes(2, 3)).sum(axis=0),
         }
 
-    return _scores(weights, inputs), gradients
+    return _scores(weights, windows, inputs), gradients
