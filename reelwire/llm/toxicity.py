@@ -23,7 +23,7 @@ from reelwire.llm.common.batches import list_array, map_texts, text_slices, whol
 from reelwire.llm.common.frames import bounded_sample, unused_name
 from reelwire.llm.common.linear import SparseMatrix, sigmoid
 from reelwire.llm.common.words import Words, alphanumeric
-from reelwire.operators.frames import spread, with_column_once
+from reelwire.operators.frames import with_column_once
 from reelwire.operators.ranking import keep_first
 from reelwire.scratch import materialize_measured
 
@@ -103,8 +103,7 @@ def _telling_features(
     # Toxic texts are part of the corpus, so they alone give a feature some frequency there.
     expected = F.greatest(F.col("unlabelled") * toxic_per_unlabelled, seen * prior)
     chosen = (
-        spread(sample)
-        .mapInArrow(_count_holders, "feature long, toxic long, unlabelled long")
+        sample.mapInArrow(_count_holders, "feature long, toxic long, unlabelled long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
         .where((seen > 1) & (seen * prior >= expected * settings.min_precision))
@@ -193,7 +192,7 @@ class ToxicityModel:
             return list_array(cells, np.bincount(matrix.rows, minlength=len(texts)))
 
         listed = map_texts("text", entries, "array<struct<column: long, value: double>>")
-        table = spread(sample).select("doc_id", "toxic", listed.alias("entries")).toArrow()
+        table = sample.select("doc_id", "toxic", listed.alias("entries")).toArrow()
         table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
         lists = table["entries"].combine_chunks()
         examples = SparseMatrix(
