@@ -2,16 +2,22 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.operators.skew import lookup_join, rows_per_task
 from reelwire.scratch import materialize_counted
 
 
-def bounded_sample(rows: DataFrame, size: int, *by: str | Column) -> DataFrame:
-    """At most ``size`` rows, drawn and ordered by a hash of ``by``, whatever the partitioning."""
-    return rows.orderBy(F.xxhash64(*by), *by).limit(size)
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, drawn and ordered by their hash, whatever the partitioning.
+
+    Rows are thinned out to about twice that number first. Otherwise every partition would hand
+    over ``size`` rows of its own.
+    """
+    draw, share = F.xxhash64(*rows.columns), (2 * size + 50) / max(1, rows.count())
+    thinned = rows.where(draw / 2.0**64 + 0.5 <= share).distinct()
+    return thinned.orderBy(draw, *rows.columns).limit(size)
 
 
 def unused_name() -> str:

@@ -4,6 +4,7 @@ Made-up personal data in many notations, and harmless look-alikes, are planted i
 corpus. The tagger thereby learns the notations against the text that it will meet.
 """
 
+import re
 import string
 from collections.abc import Callable
 from random import Random
@@ -16,7 +17,7 @@ from reelwire.llm.common.batches import whole_text
 from reelwire.llm.common.frames import bounded_sample
 from reelwire.llm.pii.patterns import luhn_remainder
 from reelwire.llm.pii.tagger import TRAINING_WINDOW
-from reelwire.operators.frames import literal_frame, with_column_once
+from reelwire.operators.frames import literal_frame
 from reelwire.schemas import INT, STRING, schema
 
 LABELLED = schema(text=STRING, spans=ArrayType(schema(kind=STRING, start=INT, end=INT)))
@@ -148,10 +149,9 @@ def planted_examples(docs: DataFrame, count: int = 12_000, seed: int = 0) -> Dat
     """
     text = whole_text("text")
     start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.length(text) - TRAINING_WINDOW, F.lit(1)))
-    cut = with_column_once(docs.select("text"), "cut", F.substring(text, start, TRAINING_WINDOW))
-    clean = cut.select("cut").where(~F.col("cut").rlike(r"[\p{N}@]"))
-    drawn = bounded_sample(clean, count * 9 // 10, "cut").collect()
-    passages = list(dict.fromkeys(row.cut for row in drawn))
+    cuts = docs.select(F.substring(text, start, TRAINING_WINDOW).alias("cut"))
+    drawn = bounded_sample(cuts, count * 9 // 10).collect()
+    passages = [cut for (cut,) in drawn if not re.search(r"[\d@]", cut)]
     passages += [""] * (1 + len(passages) // 9)
     random = Random(seed)
     rows = [_example(passages[number % len(passages)], random) for number in range(count)]

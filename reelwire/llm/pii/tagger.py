@@ -70,7 +70,7 @@ def _training_windows(labelled: DataFrame, limit: int) -> list[Row]:
     )
     marked = F.coalesce(F.size("spans") > 0, F.lit(False))
     halves = windows.where(marked), windows.where(~marked)
-    return [row for half in halves for row in bounded_sample(half, limit, *half.columns).collect()]
+    return [row for half in halves for row in bounded_sample(half, limit).collect()]
 
 
 def _symbols_and_tags(windows: list[Row], kinds: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -59,9 +59,9 @@ class SecretScanner:
         Findings without a label are ignored. Without any, every candidate counts as a secret.
         """
         parts = ["candidate", "before", "after", "path"]
-        labelled = findings.select(*parts, "is_secret").dropna(subset=["is_secret"]).distinct()
+        labelled = findings.select(*parts, "is_secret").dropna(subset=["is_secret"])
         examples, count = materialize_counted(
-            bounded_sample(labelled, settings.max_findings, *labelled.columns).select(
+            bounded_sample(labelled, settings.max_findings).select(
                 features(F.struct(*parts), settings.dictionary).alias("x"),
                 F.col("is_secret").cast("double").alias("label"),
             )

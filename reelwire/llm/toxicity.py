@@ -146,7 +146,7 @@ def _log_odds(share: float) -> float:
 
 def _training_sample(docs: DataFrame, toxic: DataFrame, settings: ToxicitySettings) -> DataFrame:
     def drawn(rows: DataFrame, size: int, label: bool) -> DataFrame:
-        ids = bounded_sample(rows.select("doc_id").dropna().distinct(), size, "doc_id")
+        ids = bounded_sample(rows.select("doc_id").dropna(), size)
         return ids.withColumn("toxic", F.lit(label))
 
     ids = drawn(toxic, settings.max_toxic, True).union(drawn(docs, settings.max_unlabelled, False))

@@ -101,7 +101,7 @@ class UrlModel:
         """
         address = _address(url_host("url"), url_path("url")).alias("address")
         usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(address, "verdict")
-        rows = bounded_sample(usable.distinct(), settings.max_examples, *usable.columns).collect()
+        rows = bounded_sample(usable, settings.max_examples).collect()
         examples = _gram_matrix([row.address for row in rows], settings)
         blocked = np.array([row.verdict == BLOCK for row in rows], float)
 
