@@ -6,10 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 17
+# Spark's own 64 MB batches, with their results, take several hundred MB outside the heap per task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def whole_text(text: str | Column) -> Column:
@@ -31,7 +33,12 @@ def map_texts(
     returns: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A column of type ``returns``, for which ``function`` gives one value per text."""
+    """A column of type ``returns``, for which ``function`` gives one value per text.
+
+    If the session leaves the size of Arrow batches open, it is set to ``BATCH_BYTES``.
+    """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
 
     @F.arrow_udf(returns)
     def mapped_texts(texts: pa.Array) -> pa.Array:
