@@ -71,7 +71,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product.
 
-    Components are first turned into integers, ``floor(256 * x)``, so that scores are exact.
+    Components are first turned into integers, ``floor(256 * x)``, so that scores are exact. A
+    vector takes no part if it is null, or a component is null, not finite or beyond a long.
     """
 
     def quantised(x: Column) -> Column:

@@ -144,6 +144,7 @@ def assign_shards(
     The result does not depend on the partitioning. Null keys come first and a null size is 0. Rows
     equal in key and ``record_id`` count as one record and get consecutive slots. With fewer
     records than shards, some stay empty. Columns named ``shard`` or ``slot`` are replaced.
+    The rows are read twice and must be the same both times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
