@@ -8,11 +8,11 @@ from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from reelwire.llm.bpe.splitting import pieces_from
 from reelwire.llm.bpe.tokenizer import Tokenizer, shared_length
 from reelwire.llm.common.batches import whole_text
 from reelwire.llm.common.frames import unused_name
@@ -43,8 +43,9 @@ class EditableText:
         place = self.piece_starts[kept] if kept else 0
         last_tokens, piece_starts = self.last_tokens[:place], self.piece_starts[:kept]
         old_bytes, old_ends = self.text.encode(), [*self.piece_starts[1:], len(self.last_tokens)]
-        for match in regex.finditer(tokenizer.pattern, text, pos=len(head_bytes[:place].decode())):
-            place, piece, table = len(last_tokens), match[0].encode(), []
+        pieces = pieces_from(tokenizer.pattern, text, len(head_bytes[:place].decode()))
+        for piece in map(str.encode, pieces):
+            place, table = len(last_tokens), []
             old_place = place - shift if place >= tail_start else place
             old = bisect_left(self.piece_starts, old_place)
             if self.piece_starts[old : old + 1] == [old_place]:

@@ -9,10 +9,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwire.llm.bpe.splitting import all_pieces
 from reelwire.llm.bpe.vocabulary import Vocabulary
 from reelwire.llm.common.batches import list_array, map_texts
 from reelwire.llm.common.frames import unused_name
@@ -31,7 +31,7 @@ class _Encoder:
     """One task's encoder, which remembers the ids of the pieces that it has seen."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str):
-        self._vocabulary, self._pattern = vocabulary, regex.compile(pattern)
+        self._vocabulary, self._pattern = vocabulary, pattern
         self._ids: dict[str, bytes] = {}
         self._cached_bytes = 0
 
@@ -49,7 +49,7 @@ class _Encoder:
     def __call__(self, texts: list[str]) -> pa.Array:
         if self._cached_bytes > CACHE_BYTES:
             self._ids, self._cached_bytes = {}, 0
-        split = [self._pattern.findall(text) for text in texts]
+        split = [all_pieces(self._pattern, text) for text in texts]
         self._learn(set(chain.from_iterable(split)).difference(self._ids))
         packed = [b"".join(map(self._ids.__getitem__, pieces)) for pieces in split]
         ids = np.frombuffer(b"".join(packed), np.int32)

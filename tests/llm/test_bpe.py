@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from reelwire.llm import queries
 from reelwire.llm.bpe.editing import EditableText, append_text, make_editable, replace_text
+from reelwire.llm.bpe.splitting import all_pieces
 from reelwire.llm.bpe.tokenizer import SPLIT_PATTERN, Tokenizer
 from reelwire.llm.bpe.vocabulary import Vocabulary
 from tests.llm.support import documents, prose, with_columns_named
 from tests.support.frames import assert_rows, frame, plan_of, records, rows_of
 
 PARTS = [*"aab  \n\t'=-.é中😀\0\x1c\x85\xa009", "'ll", "'r", "the", "ing", "<|endoftext|>", "===="]
+# Two letters and a digit that were assigned after Unicode 16, and a code point that never will be.
+PARTS += "\u088f\U000323b0\U00011de0\uffff"
 
 
 def library_encoding(tokenizer: Tokenizer, pattern: str = SPLIT_PATTERN):
@@ -45,6 +48,14 @@ def test_one_table_encodes_every_prefix(name):
             assert vocabulary.encoding(table) == encode(text[:end])
 
 
+@pytest.mark.parametrize("characters", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_class_as_in_the_library(characters, tokenizer):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ids = library_encoding(tokenizer, characters)(everything)
+    expected = b"".join(map(tokenizer.vocabulary.tokens.get, ids)).decode()
+    assert set(all_pieces(characters, everything)) ^ set(expected) == set()
+
+
 def test_vocabularies_that_are_not_made_of_merges_are_refused():
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     for ranks in ({b"a": 0}, single_bytes | {b"abc": 256}):
