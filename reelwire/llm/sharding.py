@@ -2,7 +2,8 @@
 
 Records are sampled with a chance that follows their size, and the sample's quantiles become
 splitters. The ranges between them are then weighed exactly, and an overfull one is sampled and
-split again, by record id if one key fills it. Consecutive ranges make up a shard.
+split again, by record id if one key fills it. Where repeats of one record fill it, they get ids of
+their own first. Consecutive ranges make up a shard.
 
 Only built-in functions run on the records. What is gathered are the samples and one row per range.
 """
@@ -83,10 +84,15 @@ class _Ranges:
             slack = max(tolerance, (end - start) * measure.largest / max(1, measure.size)) / 2
             borders = max(0, math.ceil(end - slack) - math.floor(start + slack) - 1)
             pieces = max(PIECES * borders, 2 * ((measure.rows - 1) // task_rows))
-            if pieces and measure.first != measure.last:
+            if pieces and measure.rows > 1:
                 found.append((measure, pieces))
         return found
 
+    def refined(self, shards: int, tolerance: float) -> "_Ranges":
+        """Subdivide until each range that is still overfull holds a single position."""
+        divisible = [(m, n) for m, n in self.overfull(shards, tolerance) if m.first != m.last]
+        return self.subdivided(divisible).refined(shards, tolerance) if divisible else self
+
     def _samples(self, overfull: list[tuple[Row, int]]) -> dict[int, list[tuple[Position, float]]]:
         """Sorted samples by range, each with the size that it stands for."""
         strides = [None] * (len(self.splitters) + 1)
@@ -141,8 +147,9 @@ def assign_shards(
     misses the mean by at most ``tolerance`` of it, or by the largest record if that is more. Rows
     of one key share a shard unless that would break this bound.
 
-    The result does not depend on the partitioning. Null keys come first and a null size is 0. Rows
-    equal in key and ``record_id`` count as one record and get consecutive slots. With fewer
+    Null keys come first and a null size is 0. Rows equal in key and ``record_id`` get consecutive
+    slots, unless they are too many for one task or for the bound. All rows are then written down
+    once to tell those apart, and only then may the result depend on the partitioning. With fewer
     records than shards, some stay empty. Columns named ``shard`` or ``slot`` are replaced.
     The rows are read twice and must be the same both times.
     """
@@ -153,11 +160,24 @@ def assign_shards(
         F.xxhash64(record_id).alias("tie"),
     )
     weight = F.greatest(size.cast(BIGINT), F.lit(0))
-    records = materialize(rows.select(position.alias("position"), weight.alias("size")))
-    ranges = _Ranges.weigh(records, [])
-    while overfull := ranges.overfull(shards, tolerance):
-        ranges = ranges.subdivided(overfull)
-
+    record = unused_name()
+    rows = rows.withColumn(record, F.struct(position.alias("position"), weight.alias("size")))
+    position, splitters = F.col(record)["position"], []
+    while True:
+        records = materialize(rows.select(f"{record}.*"))
+        ranges = _Ranges.weigh(records, splitters).refined(shards, tolerance)
+        splitters = ranges.splitters
+        repeated = [measure.range for measure, _ in ranges.overfull(shards, tolerance)]
+        if not repeated:
+            return _placed(rows, position, ranges, shards).drop(record)
+        own_tie = F.xxhash64(position, F.monotonically_increasing_id())
+        tie = F.when(_range_of(position, splitters).isin(repeated), own_tie)
+        told_apart = F.col(record).withField("position.tie", tie.otherwise(position["tie"]))
+        rows = materialize(rows.withColumn(record, told_apart))
+
+
+def _placed(rows: DataFrame, position: Column, ranges: _Ranges, shards: int) -> DataFrame:
+    """Add ``shard`` and ``slot``. A range goes to the shard in which its middle lies."""
     shard_of, first_slot = [0] * (len(ranges.splitters) + 1), [0] * (len(ranges.splitters) + 1)
     filled = Counter()
     for measure, start, end in ranges.spans(shards):

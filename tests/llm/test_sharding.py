@@ -51,6 +51,15 @@ def test_only_an_overfull_key_is_split(spark):
     assert_rows(split, [(0, 3)])
 
 
+@pytest.mark.parametrize("repeated_id", ["7", "null"])
+def test_a_third_of_the_rows_may_repeat_one_record(spark, repeated_id):
+    columns = f"if(id % 3 = 0, {repeated_id}, id) id", "if(id % 3 = 0, 0, hash(id)) key", "10 size"
+    table = spark.range(9000).selectExpr(*columns)
+    result = assign_shards(table, 24, size=table["size"], key=table["key"], record_id=table["id"])
+    assert_balanced(result.collect(), 24)
+    assert_rows(result.drop("shard", "slot"), table)
+
+
 def test_partitioning_has_no_effect(spark, as_if_huge):
     rows = skewed_records(spark).where("id < 3000")
     assert_rows(sharded(rows.repartition(5), 4), sharded(rows.coalesce(1), 4))
@@ -61,7 +70,8 @@ def test_odd_rows(spark):
     table = with_columns_named(frame(spark, RECORDS, *rows), "range", "position", "shard")
     result = sharded(table, 24)
     assert_rows(result.drop("shard", "slot"), table.drop("shard"))
-    assert_rows(result.where("id = 3").select("shard", "slot"), [(10, 0), (10, 1), (10, 2)])
+    assert_rows(result.where("id = 3").select("shard", "slot"), [(3, 0), (10, 0), (16, 0)])
+    assert_rows(sharded(table, 1).where("id = 3").select("slot"), zip([2, 3, 4]))
     assert_rows(sharded(table.limit(0), 24), [])
     assert_rows(sharded(table.where("id = 1"), 3).select("shard", "slot"), [(0, 0)])
 
