@@ -14,13 +14,18 @@ _TOKEN = "[A-Za-z0-9+/_-]"
 _SECRET_NAMES = "passw(?:or)?d|passphrase|pwd|secret|token|key|credentials?|auth|bearer"
 _ASSIGNMENT = r"""["']?\s{0,3}[=:]>?\s{0,3}["']?"""
 _VALUE = r"""[^\s"',;=>][^\s"',;]{5,}+"""
-# In turn: a value assigned to a name such as "password", the password of a URL, and a long token
-# that is no plain word. The first look behind of each only rules most places out cheaply.
+# A line end, also as it is escaped inside a JSON string.
+_LINE_END = r"(?:\r?\n|\\n)"
+_TOKEN_START = rf"(?:(?<!{_TOKEN})(?!(?<=\\)n)|(?<=\\n))"
+# In turn: all lines of a private key in PEM form, a value assigned to a name such as "password",
+# the password of a URL, and a long token that is no plain word. The first look behind of each only
+# rules most places out cheaply.
 PATTERN = "|".join(
     [
+        rf"(?<=[\nn])(?<=PRIVATE KEY-----{_LINE_END})[A-Za-z0-9+/=\\\s]+(?={_LINE_END} *-----END)",
         rf"""(?<=[=:>"']|[=:>\s]\s)(?<=(?i:{_SECRET_NAMES}){_ASSIGNMENT}){_VALUE}""",
         r"(?<=:)(?<=://[^\s/:@]{1,64}:)[^\s/@]{4,}+(?=@)",
-        rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++={{0,2}}",
+        rf"{_TOKEN_START}(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++={{0,2}}",
     ]
 )
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,19 @@ def test_secrets_are_placed_and_look_alikes_removed(spark, scanner):
     assert_rows(scanner.redact(docs), enumerate(redacted + LOOK_ALIKES))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\\n"])
+def test_a_private_key_goes_whole_with_its_short_last_line(spark, scanner, line_end):
+    def block(kind: str, lines: list[str]) -> str:
+        return line_end.join([f"-----BEGIN {kind}-----", *lines, f"-----END {kind}-----"])
+
+    def body(size: int) -> list[str]:
+        return re.findall(".{1,64}", base64.b64encode(Random(size).randbytes(size)).decode())
+
+    kinds = {"PRIVATE KEY": 51, "EC PRIVATE KEY": 121, "RSA PRIVATE KEY": 1206}
+    docs = documents(spark, *[block(kind, body(size)) for kind, size in kinds.items()])
+    assert_rows(scanner.redact(docs), enumerate(block(kind, ["[SECRET]"]) for kind in kinds))
+
+
 def test_forest_is_accurate_on_held_out_findings(spark, scanner):
     held_out = starter_findings(spark, 1000, first=10**6).select(
         F.col("is_secret").alias("doc_id"),
