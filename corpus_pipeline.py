@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,11 @@ from reelwire.llm.queries import toxicity_model
 from reelwire.llm.secrets.examples import starter_findings
 from reelwire.llm.secrets.scanner import MARKER, SecretScanner
 from reelwire.llm.tables import read_corpus_table
-from reelwire.scratch import materialize
+from reelwire.scratch import new_path, scope
+from reelwire.session import cluster_session, local_session
+from reelwire.sources.tables import Table
+
+log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +70,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``; each result is written as Parquet and read back.
+
+    Each stage commits a table of its name under ``output``. Started again with that folder, the
+    run skips the stages that are finished, so other documents need another folder. Without
+    ``output``, the tables last as long as the application.
+    """
+    output = output or new_path(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = Table(spark, f"{output}/{name}")
+        if table.exists:
+            log.info("%s was finished by an earlier run", name)
+        else:
+            with scope():
+                kept = table.replace(stage(spark, docs, sf_dir))
+            log.info("%s kept %d documents", name, kept)
+        docs = table.read()
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--local", action="store_true", help="run on this machine's cores")
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for one table per stage")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(spark or (local_session() if args.local else cluster_session()), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()

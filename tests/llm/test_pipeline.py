@@ -2,8 +2,12 @@
 
 import hashlib
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from reelwire.llm.bpe.tokenizer import Tokenizer
+from reelwire.sources.tables import read_table
 from tests.llm.support import prose, with_columns_named
 from tests.support.frames import assert_rows, frame
 
@@ -49,3 +53,26 @@ def test_stages_keep_the_columns_of_empty_tables(spark, tmp_path):
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.isEmpty() for result in results)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
+
+
+def test_a_failed_run_goes_on_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        healthy = (F.col("doc_id") < 3) | F.lit(started.count("second") > 1)
+        return docs.select(F.when(healthy, F.upper("text")).otherwise(F.raise_error("gone")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folder = data_folder(spark, tmp_path, {1: "ba", 2: "ce", 3: "di"}, [], [])
+    arguments = ["--data", folder, "--output", f"{tmp_path}/out"]
+    with pytest.raises(Exception, match="gone"):
+        corpus_pipeline.main(arguments, spark)
+    for _ in range(2):
+        corpus_pipeline.main(arguments, spark)
+    assert started == ["first", "second", "second"]
+    assert_rows(read_table(spark, f"{tmp_path}/out/second"), [("CE",), ("DI",)])
