@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelwire.functions.arrays import literal_array
 from reelwire.llm.secrets.candidates import DICTIONARY
 from reelwire.schemas import STRING
+from reelwire.scratch import materialize
 
 # What stands before a value.
 _AS_SECRET = (
@@ -109,7 +110,8 @@ def starter_findings(spark: SparkSession, count: int = 6_000, first: int = 0) ->
         value = F.when(F.col("format") == name, made).otherwise(value)
     before = F.concat(_one_of("word before", DICTIONARY), F.lit(" and then "), "before")
     after = F.concat(_one_of("closing", ['" ', " ", "\n", ", ", "@"]), F.lit("and so on"))
-    return (
+    # Inlined into a later aggregate, these expressions are too long for Spark to compile.
+    return materialize(
         spark.range(first, first + count, numPartitions=1)
         .withColumn("case", _number("case", len(_CASES)))
         .withColumns({"format": by_case("format", formats), "before": by_case("before", befores)})
