@@ -13,9 +13,10 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows, drawn and ordered by their hash, whatever the partitioning.
 
     Rows are thinned out to about twice that number first. Otherwise every partition would hand
-    over ``size`` rows of its own.
+    over ``size`` rows of its own. Copies count once, so however many there are, the sample is full.
     """
-    draw, share = F.xxhash64(*rows.columns), (2 * size + 50) / max(1, rows.count())
+    draw = F.xxhash64(*rows.columns)
+    share = (2 * size + 50) / max(1, rows.agg(F.approx_count_distinct(draw)).first()[0])
     thinned = rows.where(draw / 2.0**64 + 0.5 <= share).distinct()
     return thinned.orderBy(draw, *rows.columns).limit(size)
 

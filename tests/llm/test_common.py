@@ -40,3 +40,9 @@ def test_a_list_is_broadcast_only_within_its_bound(spark, as_if_huge, limit, is_
         kept = join_listed(spark.range(103), spark.range(100), ["id"], "left_anti")
     assert ("Broadcast" in plan_of(kept)) == is_broadcast
     assert_rows(kept, [(100,), (101,), (102,)])
+
+
+def test_copies_do_not_crowd_other_rows_out_of_a_sample(spark):
+    repeated = spark.range(100_000).selectExpr("least(id, 39) AS id")
+    assert bounded_sample(repeated, 50).count() == 40
+    assert bounded_sample(repeated, 9).collect() == bounded_sample(spark.range(40), 9).collect()
