@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 17
@@ -27,6 +27,20 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[lis
         yield texts[start:end].to_pylist()
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    returns: str,
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts, with the batch size of ``map_texts``."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, returns)
+
+
 def map_texts(
     text: str | Column,
     function: Callable[[list[str]], pa.Array],
@@ -37,8 +51,7 @@ def map_texts(
 
     If the session leaves the size of Arrow batches open, it is set to ``BATCH_BYTES``.
     """
-    settings = SparkSession.active().conf
-    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    _limit_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def mapped_texts(texts: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.llm.common.adam import Adam
-from reelwire.llm.common.batches import list_array, map_texts, text_slices, whole_text
+from reelwire.llm.common.batches import list_array, map_batches, map_texts, text_slices, whole_text
 from reelwire.llm.common.frames import bounded_sample, unused_name
 from reelwire.llm.common.linear import SparseMatrix, sigmoid
 from reelwire.llm.common.words import Words, alphanumeric
@@ -103,7 +103,7 @@ def _telling_features(
     # Toxic texts are part of the corpus, so they alone give a feature some frequency there.
     expected = F.greatest(F.col("unlabelled") * toxic_per_unlabelled, seen * prior)
     chosen = (
-        sample.mapInArrow(_count_holders, "feature long, toxic long, unlabelled long")
+        map_batches(sample, _count_holders, "feature long, toxic long, unlabelled long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
         .where((seen > 1) & (seen * prior >= expected * settings.min_precision))

@@ -4,7 +4,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from reelwire.llm.common.batches import text_slices
+from reelwire.llm.common.batches import BATCH_BYTES, BATCH_SETTING, map_batches, text_slices
 from reelwire.llm.common.frames import bounded_sample, join_listed
 from reelwire.llm.common.words import Words, spaced
 from reelwire.operators.skew import ROWS_PER_TASK_SETTING
@@ -19,6 +19,18 @@ def test_slices_keep_all_texts_and_stay_small():
     assert list(text_slices(pa.array([], pa.string()))) == [[]]
 
 
+def test_the_first_job_of_a_session_gets_small_batches(spark):
+    def measured(batches):
+        for batch in batches:
+            yield pa.record_batch([[len(batch)], [batch.nbytes]], ["rows", "bytes"])
+
+    spark.conf.unset(BATCH_SETTING)
+    texts = spark.range(2_000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    rows, sizes = zip(*rows_of(map_batches(texts, measured, "rows long, bytes long")))
+    assert sum(rows) == 2_000
+    assert max(sizes) < 1.1 * BATCH_BYTES
+
+
 def test_words_have_equal_hashes_exactly_if_they_are_equal():
     random = Random(1)
     texts = ["".join(random.choices("abAé😀\0  \n", k=random.randrange(30))) for _ in range(2000)]
