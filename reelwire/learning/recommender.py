@@ -6,16 +6,18 @@ only as much as their own history, and no user is ever scored against every movi
 """
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwire.functions.arrays import literal_array
-from reelwire.operators.adjacency import edges_by
+from reelwire.operators.frames import fits_broadcast
+from reelwire.operators.owner_blocks import Block, owner_blocks
 from reelwire.operators.ranking import number_rows, top_per_group
-from reelwire.operators.skew import lookup_join
-from reelwire.schemas import DOUBLE
-from reelwire.scratch import materialize, materialize_measured
+from reelwire.operators.skew import HotKeys, rows_per_task
+from reelwire.schemas import BIGINT, schema
+from reelwire.scratch import materialize
 from reelwire.sources.tables import publish, read_table
 
 GROUPS = 32
@@ -31,26 +33,39 @@ def _per_group(expression: str, groups: int) -> Column:
     return F.expr(f"array({', '.join(expression.format(group=n) for n in range(groups))})")
 
 
-def _best_groups(scored_picks: DataFrame, groups: int) -> DataFrame:
-    """Each user's most likely ``group``, from the ``log_shares`` of the movies that they picked."""
-    likelihoods = _per_group("sum(log_shares[{group}])", groups)
-    best = F.array_position("likelihoods", F.array_max("likelihoods")) - 1
-    return (
-        scored_picks.groupBy("user_id")
-        .agg(likelihoods.alias("likelihoods"), F.count("*").alias("picks"))
-        .select("user_id", best.alias("group"), "picks")
-    )
+def _best_groups(block: Block, groups: int) -> np.ndarray:
+    """Each user's most likely group, from the ``log_shares`` of the movies that they picked."""
+    parts = [part.flatten().to_numpy() for part in block.items["log_shares"].chunks]
+    best, highest = np.zeros(len(block.owners), np.int64), np.full(len(block.owners), -np.inf)
+    for group in range(groups):
+        log_shares = np.concatenate([part[group::groups] for part in parts])
+        likelihoods = np.bincount(block.owner_at, log_shares[block.item_at])
+        best[likelihoods > highest] = group
+        highest = np.maximum(highest, likelihoods)
+    return best
+
+
+def _assignments(block: Block, groups: int) -> list:
+    """Each user, their group and their number of picks."""
+    return [block.owners, _best_groups(block, groups), np.bincount(block.owner_at)]
+
 
+def _group_picks(block: Block, groups: int) -> list:
+    """Each movie, a group that picked it and how often."""
+    chosen = _best_groups(block, groups)[block.owner_at]
+    pairs, picks = np.unique(block.item_at.astype(np.int64) * groups + chosen, return_counts=True)
+    return [block.items["movie_id"].take(pairs // groups), pairs % groups, picks]
 
-def _movie_shares(grouped_picks: DataFrame, groups: int) -> DataFrame:
-    """Each movie's ``log_shares`` of every group's picks."""
-    smoothed = f"count_if(`group` = {{group}}) + count(*) * {SMOOTHING / groups}D"
-    weights = _per_group(smoothed, groups).alias("weights")
-    table = materialize(grouped_picks.groupBy("movie_id").agg(weights))
-    sizes = table.select(_per_group("sum(weights[{group}])", groups)).head()[0]
-    group_sizes = literal_array(sizes, DOUBLE)
-    log_shares = F.zip_with("weights", group_sizes, lambda picked, size: F.log(picked / size))
-    return table.select("movie_id", log_shares.alias("log_shares"))
+
+def _movie_counts(group_picks: DataFrame, groups: int) -> tuple[DataFrame, Column]:
+    """Each movie's picks by group, and the column that turns them into its ``log_shares``."""
+    counts = _per_group("sum(if(`group` = {group}, picks, 0))", groups).alias("counts")
+    per_movie = group_picks.repartition("movie_id").groupBy("movie_id")
+    table = materialize(per_movie.agg(counts, F.sum("picks").alias("picks")))
+    weight = f"(counts[{{group}}] + picks * {SMOOTHING / groups}D)"
+    sizes = table.select(_per_group(f"sum({weight})", groups)).head()[0]
+    shares = [F.expr(weight.format(group=group)) / size for group, size in enumerate(sizes)]
+    return table, F.array(*map(F.log, shares))
 
 
 def _places_to_try(users: DataFrame, depth: Column) -> DataFrame:
@@ -63,6 +78,18 @@ def _places_to_try(users: DataFrame, depth: Column) -> DataFrame:
     )
 
 
+def _movies_at(places: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Add the movie that stands at each place.
+
+    Spark takes the places for as few as the users, and left to itself would broadcast them.
+    """
+    keys = ["group", "place"]
+    if fits_broadcast(rankings):
+        return places.join(F.broadcast(rankings), keys)
+    hot = HotKeys.above(places, keys, rows_per_task(places.sparkSession))
+    return hot.scatter(places).join(hot.replicate(rankings).hint("merge"), hot.salted_keys)
+
+
 def picks_of(ratings: DataFrame) -> DataFrame:
     """Who rated what, once each, written down for the model to read repeatedly."""
     return materialize(ratings.select("user_id", "movie_id").distinct())
@@ -80,16 +107,15 @@ class TasteGroups:
         cls, picks: DataFrame, groups: int = GROUPS, iterations: int = ITERATIONS, seed: int = 0
     ) -> "TasteGroups":
         """Start from random shares, then in turn assign users and recount the groups' picks."""
-        noise = F.transform(
-            F.sequence(F.lit(1), F.lit(groups)),
-            lambda group: F.xxhash64("movie_id", group, F.lit(seed)) / 2.0**63,
-        )
-        movies = picks.select("movie_id").distinct().withColumn("log_shares", noise)
-        with edges_by(picks, "movie_id") as with_movies, edges_by(picks, "user_id") as with_users:
+        noise = [F.xxhash64("movie_id", F.lit(n + 1), F.lit(seed)) / 2.0**63 for n in range(groups)]
+        movies, log_shares = picks.select("movie_id").distinct(), F.array(*noise)
+        tally = schema(movie_id=picks.schema["movie_id"].dataType, group=BIGINT, picks=BIGINT)
+        recount = partial(_group_picks, groups=groups)
+        with owner_blocks(picks.dropna(subset="user_id"), "user_id", "movie_id") as blocks:
             for _ in range(iterations):
-                users = _best_groups(with_movies(movies), groups)
-                movies = _movie_shares(with_users(users), groups)
-        return cls(movies, groups)
+                group_picks = blocks.apply(movies, recount, tally, log_shares=log_shares)
+                movies, log_shares = _movie_counts(group_picks, groups)
+        return cls(movies.select("movie_id", log_shares.alias("log_shares")), groups)
 
     def save(self, path: str) -> None:
         publish(self.movies, path)
@@ -102,7 +128,10 @@ class TasteGroups:
 
     def assign(self, picks: DataFrame) -> DataFrame:
         """Each user's ``group`` and their number of ``picks`` among the model's movies."""
-        return _best_groups(lookup_join(picks, self.movies, "movie_id"), self.groups)
+        users = schema(user_id=picks.schema["user_id"].dataType, group=BIGINT, picks=BIGINT)
+        assign = partial(_assignments, groups=self.groups)
+        with owner_blocks(picks, "user_id", "movie_id") as blocks:
+            return materialize(blocks.apply(self.movies, assign, users))
 
     def recommend(self, picks: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Each user's first ``k`` unpicked movies in the ranking of their group.
@@ -115,9 +144,10 @@ class TasteGroups:
         place = ((F.col("position") - 1) % catalogue + 1).alias("place")
         rankings = ordered.select("group", place, "movie_id")
 
-        users, measured = materialize_measured(self.assign(picks), most_picks=F.max("picks"))
-        reached = rankings.where(F.col("place") <= (measured["most_picks"] or 0) + k)
+        users = self.assign(picks)
+        most_picks = users.agg(F.max("picks")).head()[0] or 0
+        reached = materialize(rankings.where(F.col("place") <= most_picks + k))
         places = _places_to_try(users, F.least(F.col("picks") + k, F.lit(catalogue)))
-        candidates = lookup_join(places, reached, ["group", "place"], measure=True)
-        fresh = candidates.join(picks, ["user_id", "movie_id"], "left_anti")
+        candidates = _movies_at(places, reached)
+        fresh = candidates.join(picks.hint("merge"), ["user_id", "movie_id"], "left_anti")
         return top_per_group(fresh, ["user_id"], ["place"], k).select("user_id", "rank", "movie_id")
