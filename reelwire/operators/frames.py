@@ -1,5 +1,6 @@
 """Small helpers for building and sizing DataFrames."""
 
+import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -10,6 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SMALL_INPUT_SETTING, SMALL_INPUT_BYTES = "spark.reelwire.smallInputBytes", 32 << 20
+# Stored rows take tens of times their size once a task sorts or groups them.
+TASK_BYTES_SETTING, TASK_BYTES = "spark.reelwire.storedBytesPerTask", 4 << 20
+STORED_ROW_BYTES = 8
+MAX_ESTIMATED_TASKS = 2_000
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
@@ -35,6 +40,20 @@ def fits_tasks(rows: DataFrame, tasks: int = 1) -> bool:
     return estimated_bytes(rows) <= tasks * per_task
 
 
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks to sort or group a table, so that a task's share does not grow with it.
+
+    Spark merges shuffle partitions by their compressed size, which puts many millions of narrow
+    rows in one task. A very high size estimate may be a mere guess, so then the rows are counted.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))
+    size = estimated_bytes(rows)
+    if size > MAX_ESTIMATED_TASKS * per_task:
+        size = rows.count() * STORED_ROW_BYTES
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / per_task))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 

@@ -93,9 +93,16 @@ class HotKeys:
         salts = F.explode(F.sequence(F.lit(0), F.col(SHARDS) - 1))
         return self._with_shards(rows).withColumn(SALT, salts).drop(SHARDS)
 
-    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def deal(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Partition the rows by key and shard over this many tasks."""
+        return self.scatter(rows).repartition(tasks, *self.salted_keys)
+
+    def join(
+        self, facts: DataFrame, lookup: DataFrame, how: str = "inner", tasks: int | None = None
+    ) -> DataFrame:
         """An inner, left, semi or anti join with the hot keys of ``facts`` split."""
-        return self.scatter(facts).join(self.replicate(lookup), self.salted_keys, how).drop(SALT)
+        split = self.deal(facts, tasks) if tasks else self.scatter(facts)
+        return split.join(self.replicate(lookup), self.salted_keys, how).drop(SALT)
 
 
 def lookup_join(
@@ -108,6 +115,7 @@ def lookup_join(
     keys_from: DataFrame | None = None,
     costly_facts: bool = False,
     measure: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a table with few rows per key.
 
@@ -120,6 +128,7 @@ def lookup_join(
         costly_facts: write the facts down rather than compute them twice.
         measure: write the lookup down to learn its size before large facts are shuffled for its
             sake. Spark overestimates one that comes out of a join or a narrow filter.
+        tasks: over how many tasks to shuffle the facts, if they must be; see ``task_count``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if measure and not fits_tasks(facts) and not fits_broadcast(lookup):
@@ -127,7 +136,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     if hot is not None:
-        return hot.join(facts, lookup, how)
+        return hot.join(facts, lookup, how, tasks)
     if costly_facts:
         facts = materialize(facts)
-    return HotKeys.find(facts if keys_from is None else keys_from, keys).join(facts, lookup, how)
+    hot = HotKeys.find(facts if keys_from is None else keys_from, keys)
+    return hot.join(facts, lookup, how, tasks)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwire.functions import moments
-from reelwire.operators.frames import fits_broadcast
+from reelwire.operators.frames import fits_broadcast, task_count
 from reelwire.operators.ranking import Order, top_k, top_per_group
 from reelwire.operators.skew import HotKeys, lookup_join, rows_per_task
 from reelwire.ratings import totals
@@ -46,8 +46,13 @@ def co_ratings(
     values = totals.add_up(of_targets, "user_id", "target").select(
         "user_id", "target", totals.mean_rating().alias("target_rating")
     )
-    by_raters = lookup_join(rated, values, "user_id", measure=True)
-    titled = lookup_join(by_raters, totals.titles(movies), "movie_id", hot=hot, keys_from=rated)
+    tasks = task_count(rated)
+    by_raters = lookup_join(rated, values, "user_id", measure=True, tasks=tasks)
+    titled = lookup_join(
+        by_raters, totals.titles(movies), "movie_id", hot=hot, keys_from=rated, tasks=tasks
+    )
+    # Nearly every row is a group of its own, so summing before the shuffle would only fill memory.
+    titled = titled.repartition(tasks, "user_id", "title")
     keys = ["user_id", "target", "title", "target_rating"]
     return totals.add_up(titled, *keys).select(*keys, totals.mean_rating().alias("rating"))
 
