@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelwire.functions.arrays import literal_array
-from reelwire.operators.skew import lookup_join
+from reelwire.operators.frames import fits_tasks, task_count
+from reelwire.operators.skew import HotKeys, lookup_join
 from reelwire.ratings.genres import genre_flags
 from reelwire.schemas import DOUBLE
 from reelwire.scratch import materialize_counted, materialize_measured
@@ -17,17 +18,35 @@ from reelwire.scratch import materialize_counted, materialize_measured
 CLUSTERS = 8
 # K-means stops once no centre moves farther than this; a profile's shares add up to 1.
 TOLERANCE = 0.005
+FLAGS_PER_WORD = 63
+
+
+def _as_bits(flags: Sequence[Column]) -> tuple[list[Column], list[Column]]:
+    """Numbers that hold one bit per flag, and the columns that read each flag back as 0 or 1."""
+    words, bits = [], []
+    for start in range(0, len(flags), FLAGS_PER_WORD):
+        name, held = f"flags_{start}", flags[start : start + FLAGS_PER_WORD]
+        values = [F.when(flag == 1, 1 << bit).otherwise(0) for bit, flag in enumerate(held)]
+        words.append(sum(values, F.lit(0).cast("bigint")).alias(name))
+        bits += [F.getbit(name, F.lit(bit)) for bit in range(len(held))]
+    return words, bits
 
 
 def genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, their ``entry_count`` of rated genres and each genre's share as ``profile``."""
-    flags = genre_flags(movies).values()
+    words, flags = _as_bits(list(genre_flags(movies).values()))
     picks = ratings.select("user_id", "movie_id")
-    rated = lookup_join(picks, movies.select("movie_id", *flags), "movie_id")
+    tasks, busy = task_count(picks), HotKeys.find(picks, ["user_id"])
+    rated = lookup_join(picks, movies.select("movie_id", *words), "movie_id", tasks=tasks)
+    if not fits_tasks(picks):
+        rated = busy.deal(rated, tasks)
+    merged = [F.sum(F.col("counts")[index]) for index in range(len(flags))]
     entries = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
     return (
-        rated.groupBy("user_id")
-        .agg(F.array(*[F.count_if(flag == 1) for flag in flags]).alias("counts"))
+        rated.groupBy(busy.salted_keys)
+        .agg(F.array(*map(F.sum, flags)).alias("counts"))
+        .groupBy("user_id")
+        .agg(F.array(*merged).alias("counts"))
         .withColumn("entry_count", entries)
         .where(F.col("entry_count") > 0)
         .withColumn("profile", F.transform("counts", lambda count: count / F.col("entry_count")))
