@@ -4,8 +4,8 @@ Joining a matrix to itself on the owner would shuffle every pair of every owner'
 
 1. Items with too few owners to reach the threshold are left out.
 2. The rest are dealt into blocks of a bounded number of cells. One task multiplies two blocks,
-   sees all owners of their pairs, and lets out only the pairs that reach the threshold. An owner's
-   cells reach it packed in one row.
+   sees all owners of their pairs, and lets out only the pairs that reach the threshold. The cells
+   reach it compressed, those of many owners in one row.
 3. Items that outgrow a block go into blocks apart. A tile of two of those is split by owner.
 4. The few busiest owners, whose work would be quadratic, stay out of the product. The threshold is
    lowered by their number, and their cells are added to just the pairs that pass it.
@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwire.functions import moments
-from reelwire.operators.skew import MAX_SHARDS, SHARDS, HotKeys, lookup_join, rows_per_task
+from reelwire.operators.frames import task_count
+from reelwire.operators.skew import MAX_SHARDS, SALT, SHARDS, HotKeys, lookup_join, rows_per_task
+from reelwire.operators.tile_parcels import PARCELS, pack_tiles, unpack_tiles
 from reelwire.operators.tile_product import COUNTS, PAIRS, multiply_tiles
 from reelwire.parallel import side_by_side
 from reelwire.scratch import materialize, materialize_measured
@@ -33,9 +35,6 @@ class Moments:
     schema, min_ratio = PAIRS, None
     of_point, merged = staticmethod(moments.of_point), staticmethod(moments.merged)
 
-    def may_pair(self, xs: Column, ys: Column) -> Column:
-        return F.lit(True)
-
     def suffices(self, shared: Column) -> Column:
         return F.lit(True)
 
@@ -56,10 +55,6 @@ class Overlap:
     def merged(self) -> list[Column]:
         return [F.sum("n").alias("n"), F.max("sizes").alias("sizes")]
 
-    def may_pair(self, xs: Column, ys: Column) -> Column:
-        ratios = F.array_max(xs) / F.array_min(ys), F.array_max(ys) / F.array_min(xs)
-        return F.least(*ratios) >= self.min_ratio
-
     def suffices(self, shared: Column) -> Column:
         return shared / F.greatest(F.col("sizes") - shared, F.lit(1)) >= self.min_ratio
 
@@ -67,7 +62,9 @@ class Overlap:
 Measure = Moments | Overlap
 
 
-def assign_blocks(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
+def assign_blocks(
+    cells: DataFrame, min_shared: int, tasks: int | None = None
+) -> tuple[DataFrame, int]:
     """The cells of items with enough owners, each with its ``block`` and that block's ``shards``.
 
     Also gives the number of ordinary blocks. As many again follow them, for the oversized items.
@@ -84,44 +81,35 @@ def assign_blocks(cells: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
     needed = F.ceil(F.sum("count").over(Window.partitionBy("block")) / block_cells)
     shards = F.when(is_oversized, F.least(needed, F.lit(MAX_SHARDS))).otherwise(1)
     layout = items.withColumn("block", block).select("item", "block", shards.alias("shards"))
-    return lookup_join(cells, layout, "item"), blocks
+    return lookup_join(cells, layout, "item", tasks=tasks), blocks
 
 
-def tile_rows(cells: DataFrame, blocks: int, busy: HotKeys, measure: Measure) -> DataFrame:
-    """One row per owner and tile in which it has a pair, with its cells in both blocks.
+def tile_rows(
+    cells: DataFrame, blocks: int, busy: HotKeys, measure: Measure, tasks: int | None = None
+) -> DataFrame:
+    """Parcels for each tile, with the cells in both blocks of the owners who have a pair in it.
 
     So however many blocks there are, the rows never outnumber the owners' pairs.
     """
-    packs = cells.groupBy("owner", "block").agg(
-        F.max("shards").alias("shards"), F.collect_list(F.struct("item", "value")).alias("lows")
-    )
-    low, high = F.col("block"), F.col("other")
-    # One number names the two blocks and the shard, which lets Spark order tiles by radix sort.
-    shard = F.pmod(F.xxhash64("owner"), F.least("shards", "other_shards"))
+    owned = cells.dropna(subset="owner").select("owner", "block", "shards", "item", "value")
     return (
-        busy.join(packs, packs.toDF("owner", "other", "other_shards", "highs"))
-        .where((low < high) | ((low == high) & (F.size("lows") > 1)))
-        .where(measure.may_pair(F.col("lows.value"), F.col("highs.value")))
-        .select(
-            ((low * (2 * blocks) + high) * MAX_SHARDS + shard).alias("tile"),
-            "owner",
-            F.size("lows").alias("low_cells"),
-            F.when(low < high, F.concat("lows", "highs")).otherwise(F.col("lows")).alias("cells"),
-        )
+        busy.copies(owned)
+        .repartition(tasks or cells.sparkSession.sparkContext.defaultParallelism, "owner", SALT)
+        .sortWithinPartitions("owner", SALT, "block", "item")
+        .withColumn("draw", F.xxhash64("owner"))
+        .mapInArrow(partial(pack_tiles, blocks=blocks, min_ratio=measure.min_ratio), PARCELS)
     )
 
 
-def _tile_products(rows: DataFrame, blocks: int, threshold: int, measure: Measure) -> DataFrame:
-    is_whole = F.col("tile") < blocks * (2 * blocks) * MAX_SHARDS
+def _tile_products(
+    rows: DataFrame, blocks: int, threshold: int, measure: Measure, tasks: int
+) -> DataFrame:
+    unpack = partial(unpack_tiles, blocks=blocks, threshold=threshold)
+    multiply = partial(multiply_tiles, min_ratio=measure.min_ratio)
     return (
-        rows.repartition("tile")
+        rows.repartition(tasks, "tile")
         .sortWithinPartitions("tile")
-        .withColumn("is_diagonal", F.size("cells") == F.col("low_cells"))
-        .select("*", F.posexplode_outer("cells").alias("place", "cell"))
-        .withColumn("is_high", F.col("place") >= F.col("low_cells"))
-        .withColumn("threshold", F.when(is_whole, threshold).otherwise(1))
-        .select("tile", "is_high", "is_diagonal", "threshold", "owner", "cell.*")
-        .mapInArrow(partial(multiply_tiles, min_ratio=measure.min_ratio), measure.schema)
+        .mapInArrow(lambda parcels: multiply(unpack(parcels)), measure.schema)
     )
 
 
@@ -139,7 +127,8 @@ def _contributions(pairs: DataFrame, cells: DataFrame, measure: Measure) -> Data
 
 def _pairs(cells: DataFrame, min_shared: int, busy_owner_cells: int, measure: Measure) -> DataFrame:
     find_busy = partial(HotKeys.above, cells, ["owner"], busy_owner_cells)
-    blocking = partial(assign_blocks, cells, min_shared)
+    tasks = task_count(cells)
+    blocking = partial(assign_blocks, cells, min_shared, tasks)
     busy, (blocked, blocks) = side_by_side(cells.sparkSession, [find_busy, blocking])
 
     def summed(parts: DataFrame, owners_to_come: int) -> DataFrame:
@@ -148,8 +137,8 @@ def _pairs(cells: DataFrame, min_shared: int, busy_owner_cells: int, measure: Me
         return pairs.where((at_most >= min_shared) & measure.suffices(at_most))
 
     def multiplied(chosen: DataFrame, owners_to_come: int) -> DataFrame:
-        rows = tile_rows(chosen, blocks, busy, measure)
-        products = _tile_products(rows, blocks, min_shared - owners_to_come, measure)
+        rows = tile_rows(chosen, blocks, busy, measure, tasks)
+        products = _tile_products(rows, blocks, min_shared - owners_to_come, measure, tasks)
         return summed(products, owners_to_come)
 
     if not busy:
@@ -182,7 +171,7 @@ def overlapping_pairs(
     """
     sizes = cells.groupBy("item").agg(F.count("*").cast("double").alias("value"))
     sizes = materialize(sizes.where(F.col("value") >= min_owners))
-    sized = lookup_join(cells.select("owner", "item"), sizes, "item")
+    sized = materialize(lookup_join(cells.select("owner", "item"), sizes, "item"))
     min_shared = max(1, math.floor(2 * min_owners * min_overlap / (1 + min_overlap)))
     pairs = _pairs(sized, min_shared, busy_owner_cells, Overlap(min_overlap))
     return pairs.withColumn("overlap", F.col("n") / (F.col("sizes") - F.col("n"))).drop("sizes")

@@ -2,7 +2,8 @@
 
 A cell has a ``tile``, ``owner``, ``item`` and ``value``. ``is_high`` tells the tile's two blocks
 apart, unless the tile ``is_diagonal`` and has only one. ``threshold`` is the number of shared
-owners that a pair of the tile needs.
+owners that a pair of the tile needs. An owner's cells in a tile come together, the low ones first,
+and in the order of their items.
 """
 
 from collections.abc import Iterator
@@ -23,17 +24,17 @@ _ARROW_PAIRS = to_arrow_schema(PAIRS)
 COUNTS = schema(item_x=BIGINT, item_y=BIGINT, n=BIGINT, sizes=DOUBLE)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches so that no tile is cut and many small tiles are multiplied at once."""
-    held, held_cells, last_tile = [], 0, None
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, cells: int) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``key`` into about this many cells, cutting no group."""
+    held, held_cells, last_key = [], 0, None
     for batch in batches:
-        tiles = batch["tile"].to_numpy()
-        if held_cells >= CELLS_PER_STEP and tiles[-1] != last_tile:
-            end = np.searchsorted(tiles, last_tile, side="right")
+        keys = batch[key].to_numpy()
+        if held_cells >= cells and keys[-1] != last_key:
+            end = np.searchsorted(keys, last_key, side="right")
             yield pa.Table.from_batches([*held, batch.slice(0, end)])
             held, held_cells, batch = [], 0, batch.slice(end)
         held.append(batch)
-        held_cells, last_tile = held_cells + len(batch), tiles[-1]
+        held_cells, last_key = held_cells + len(batch), keys[-1]
     if held:
         yield pa.Table.from_batches(held)
 
@@ -52,12 +53,15 @@ def _partner_runs(cells: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]
     return end, np.where(cells["is_diagonal"], later, np.where(cells["is_high"], 0, highs))
 
 
-def _slices(item: np.ndarray, products: np.ndarray) -> list[np.ndarray]:
-    """Split cell indices into sets of whole items whose products fit in memory together."""
-    by_item = np.argsort(item)
-    item_starts = np.flatnonzero(np.diff(item[by_item])) + 1
-    slice_of_item = np.cumsum(products[by_item])[item_starts - 1] // PRODUCTS_PER_SLICE
-    return np.split(by_item, item_starts[np.diff(slice_of_item, prepend=0) > 0])
+def slices(key: np.ndarray, products: np.ndarray) -> list[np.ndarray]:
+    """Split the indices that have products into sets of whole keys that fit in memory together."""
+    active = np.flatnonzero(products)
+    if products.sum() <= PRODUCTS_PER_SLICE:
+        return [active]
+    by_key = active[np.argsort(key[active])]
+    key_starts = np.flatnonzero(np.diff(key[by_key])) + 1
+    slice_of_key = np.cumsum(products[by_key])[key_starts - 1] // PRODUCTS_PER_SLICE
+    return np.split(by_key, key_starts[np.diff(slice_of_key, prepend=0) > 0])
 
 
 def _moments(cells: dict, left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -77,13 +81,13 @@ def _counts(cells: dict, left: np.ndarray, right: np.ndarray, n: np.ndarray) ->
 
 
 def _multiply(tiles: pa.Table, min_ratio: float | None) -> Iterator[pa.RecordBatch]:
-    tiles = tiles.sort_by([(name, "ascending") for name in ("tile", "owner", "is_high", "item")])
     cells = {name: tiles[name].to_numpy() for name in tiles.column_names}
-    items, item_code = np.unique(cells["item"], return_inverse=True)
+    coded = pa.array(cells["item"]).dictionary_encode()
+    items, item_code = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     run_end, partners = _partner_runs(cells)
     reduce = _moments if min_ratio is None else _counts
 
-    for part in _slices(item_code, partners):
+    for part in slices(item_code, partners):
         counts = partners[part]
         left = np.repeat(part, counts)
         right = np.repeat(run_end[part] - np.cumsum(counts), counts) + np.arange(len(left))
@@ -107,5 +111,5 @@ def multiply_tiles(
 
     With ``min_ratio``, only counts, of the pairs whose smaller value is that share of the larger.
     """
-    for tiles in _whole_tiles(batches):
+    for tiles in whole_groups(batches, "tile", CELLS_PER_STEP):
         yield from _multiply(tiles, min_ratio)

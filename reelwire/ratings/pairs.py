@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reelwire.functions import moments
 from reelwire.operators.co_occurrence import overlapping_pairs, pair_moments
 from reelwire.operators.components import connected_components
-from reelwire.operators.frames import union_all
+from reelwire.operators.frames import fits_broadcast, task_count
 from reelwire.operators.ranking import number_rows, top_per_group
-from reelwire.operators.skew import lookup_join
-from reelwire.ratings.matrix import RatingMatrix
+from reelwire.operators.skew import HotKeys, lookup_join
+from reelwire.ratings.matrix import LIKED, RatingMatrix
 from reelwire.ratings.similarity import (
     MIN_CO_OCCURRENCE,
     NEIGHBOURS,
@@ -22,6 +22,8 @@ from reelwire.scratch import materialize
 HIGH_SIMILARITY = 0.95
 LINKING_SIMILARITY = 0.5
 STRONG_OVERLAP = 0.2
+# About how many rows a cell becomes once the proposals of the liked ones are spread out.
+ROWS_PER_CELL = 4
 
 
 def _title_pairs(cells: DataFrame, min_co_occurrence: int) -> DataFrame:
@@ -120,20 +122,46 @@ def title_clusters(
     return described.select("title", "cluster_title", "cluster_size", "link_count")
 
 
+def _proposals_by_user(cells: DataFrame, lists: DataFrame) -> DataFrame:
+    """The cells dealt out by user, the liked ones with their title's ``proposals``."""
+    tasks, busy = task_count(cells), HotKeys.find(cells, ["user_id"])
+
+    def with_lists(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, lists, "rated_id", "left", tasks=tasks)
+        return joined.withColumn("proposals", F.when(F.col("liked"), F.col("proposals")))
+
+    if fits_broadcast(lists):
+        return with_lists(busy.deal(cells, ROWS_PER_CELL * tasks))
+    return busy.deal(with_lists(cells), ROWS_PER_CELL * tasks)
+
+
 def recommend_from_similar(
     matrix: RatingMatrix, min_co_occurrence: int = MIN_CO_OCCURRENCE, k: int = NEIGHBOURS
 ) -> DataFrame:
     """For each user, ``k`` unrated titles proposed by the neighbours of titles that they like.
 
-    Proposals outnumber ratings, so they travel as numbers only. They meet the user's own cells in
-    the aggregate that sums them, where a cell is the row that has no score.
+    Proposals outnumber ratings, so they travel as numbers only, in one list per liked title, and
+    are spread out in the task that ranks them. They meet the user's own cells in the aggregate
+    that sums them, where a cell is the row that has no score.
     """
     titles, _ = number_rows(matrix.titles.select("title_id", "title"), ["title"], "title_pos")
     positive = _neighbours(matrix, min_co_occurrence, NEIGHBOURS, titles).where(F.col("score") > 0)
-    proposals = materialize(positive.select("target_id", "title_id", "title_pos", "score"))
-    proposed = lookup_join(matrix.likes.toDF("user_id", "target_id"), proposals, "target_id")
+    positive = materialize(positive.select("target_id", "title_id", "title_pos", "title", "score"))
+    names = materialize(positive.select("title_id", "title").distinct())
+    lists = positive.groupBy(F.col("target_id").alias("rated_id")).agg(
+        F.collect_list(F.struct("title_id", "title_pos", "score")).alias("proposals")
+    )
+    liked = ((F.col("rating") >= LIKED) & F.col("user_id").isNotNull()).alias("liked")
+    cells = matrix.cells.select("user_id", F.col("title_id").alias("rated_id"), liked)
+    own = F.struct(
+        F.col("rated_id").alias("title_id"),
+        F.lit(None).cast("bigint").alias("title_pos"),
+        F.lit(None).cast("double").alias("score"),
+    )
+    entries = F.coalesce(F.concat(F.array(own), "proposals"), F.array(own))
     candidates = (
-        union_all([proposed, matrix.cells.select("user_id", "title_id")])
+        _proposals_by_user(cells, materialize(lists))
+        .select("user_id", F.inline(entries))
         .groupBy("user_id", "title_id")
         .agg(
             F.round(F.sum("score"), moments.SCORE_DIGITS).alias("weight"),
@@ -144,5 +172,5 @@ def recommend_from_similar(
         .where(~F.col("is_rated"))
     )
     ranked = top_per_group(candidates, ["user_id"], [F.desc("weight"), "title_pos"], k)
-    named = lookup_join(ranked, titles.drop("title_pos"), "title_id", costly_facts=True)
+    named = lookup_join(ranked.drop("title_pos"), names, "title_id", costly_facts=True)
     return named.select("user_id", "rank", "title", "weight", "liked_count")
