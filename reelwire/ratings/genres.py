@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwire.operators.frames import fits_broadcast
+from reelwire.operators.frames import task_count
 from reelwire.operators.lists import for_each_entry
 from reelwire.operators.ranking import keep_first
 from reelwire.operators.skew import lookup_join
@@ -58,16 +58,16 @@ def _genre_sums(
 ) -> DataFrame:
     """Sums over the ratings of each segment and genre.
 
-    Ratings are shuffled once at most. If the movies are too many to broadcast, they are joined to
-    sums by movie and segment, in which no movie is hot.
+    Both joins take narrow rows in tasks of a bounded size, and the only sums that a task holds
+    are those of the result.
     """
     sums = [F.sum(name).alias(name) for name in terms]
     narrow = ratings.withColumns(terms).select("user_id", "movie_id", *terms)
-    grouped = lookup_join(narrow, groups, "user_id")
+    tasks = task_count(narrow)
+    grouped = lookup_join(narrow, groups, "user_id", tasks=tasks)
     genres = movies.select("movie_id", genre_list(movies))
-    if not fits_broadcast(genres):
-        grouped = grouped.groupBy("movie_id", *SEGMENT).agg(*sums)
-    entries = grouped.join(genres, "movie_id").withColumn("genre", F.explode("genres"))
+    joined = lookup_join(grouped, genres, "movie_id", keys_from=narrow, tasks=tasks)
+    entries = joined.withColumn("genre", F.explode("genres"))
     return entries.groupBy(*SEGMENT, "genre").agg(*sums)
 
 
