@@ -42,11 +42,11 @@ def co_ratings(
     movies, if they are known.
     """
     targets = totals.titles(target_movies).withColumnRenamed("title", "target")
-    of_targets = lookup_join(rated, targets, "movie_id", hot=hot, measure=True)
+    tasks = task_count(rated)
+    of_targets = lookup_join(rated, targets, "movie_id", hot=hot, measure=True, tasks=tasks)
     values = totals.add_up(of_targets, "user_id", "target").select(
         "user_id", "target", totals.mean_rating().alias("target_rating")
     )
-    tasks = task_count(rated)
     by_raters = lookup_join(rated, values, "user_id", measure=True, tasks=tasks)
     titled = lookup_join(
         by_raters, totals.titles(movies), "movie_id", hot=hot, keys_from=rated, tasks=tasks
