@@ -44,6 +44,8 @@ def co_ratings(
     targets = totals.titles(target_movies).withColumnRenamed("title", "target")
     tasks = task_count(rated)
     of_targets = lookup_join(rated, targets, "movie_id", hot=hot, measure=True, tasks=tasks)
+    # A popular target has about as many groups as there are users.
+    of_targets = of_targets.repartition(tasks, "user_id", "target")
     values = totals.add_up(of_targets, "user_id", "target").select(
         "user_id", "target", totals.mean_rating().alias("target_rating")
     )
