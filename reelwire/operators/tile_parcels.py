@@ -1,6 +1,8 @@
 """How cells travel to the tiles of the matrix product: many owners' cells in one compressed row.
 
-An owner has only a cell or two in most tiles, so a row for each would be mostly overhead.
+An owner has only a cell or two in most tiles, so a row for each would be mostly overhead. A cell
+is its item and a one-byte tag with its role in the tile and its value, if that is a small number
+of halves. Any other value is spelled out beside the cells.
 """
 
 from collections.abc import Iterator
@@ -8,18 +10,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from reelwire.operators.skew import MAX_SHARDS, SALT, SHARDS
-from reelwire.operators.tile_product import slices, whole_groups
+from reelwire.operators.tile_product import changes, slices, whole_groups
 from reelwire.schemas import BIGINT, BINARY, schema
 
 CELLS_PER_PACKING = 1_000_000
 CELLS_PER_UNPACKING = 50_000
 
-PARCELS = schema(tile=BIGINT, size=BIGINT, cells=BINARY)
+PARCELS = schema(
+    tile=BIGINT, size=BIGINT, tags=BINARY, items=ArrayType(BINARY), values=ArrayType(BINARY)
+)
 _ARROW_PARCELS = to_arrow_schema(PARCELS)
-_CELL = np.dtype([("item", "<i8"), ("value", "<f8"), ("role", "u1")])
-_FIRST_LOW, _LOW, _HIGH = range(3)
+_TYPES = {"item": np.int64, "value": np.float64}
+# A tag's two upper bits give the role. The others count halves, or are all set.
+_OPENS_OWNER, _HIGH, _SPELLED_OUT = 128, 64, 63
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -27,30 +33,62 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row is the first or differs from the one before."""
-    return np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
+def _value_tags(values: np.ndarray) -> np.ndarray:
+    halves = 2 * np.where((values > 0) & (values < _SPELLED_OUT / 2), values, _SPELLED_OUT / 2)
+    return np.where(halves == np.floor(halves), halves, _SPELLED_OUT).astype(np.uint8)
 
 
-def _parcels(tiles: np.ndarray, starts: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    """One row per tile. The cells' first bytes come first, and so on, which compresses well."""
-    codec, octets = pa.Codec("zstd", 1), cells.view(np.uint8).reshape(len(cells), -1)
-    ends = np.append(starts[1:], len(cells))
-    packed = [codec.compress(octets[a:b].T.tobytes(), asbytes=True) for a, b in zip(starts, ends)]
-    return pa.record_batch([tiles, ends - starts, packed], schema=_ARROW_PARCELS)
+def _planes(codec: pa.Codec, numbers: np.ndarray) -> list[bytes]:
+    """The numbers' first bytes, their second bytes and so on, which compress best apart."""
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T if len(numbers) else []
+    return [codec.compress(plane.copy(), asbytes=True) for plane in planes]
+
+
+def _numbers(codec: pa.Codec, planes: list[bytes], count: int, dtype: type) -> np.ndarray:
+    """The inverse of ``_planes``."""
+    numbers = np.empty(count, dtype)
+    for place, plane in enumerate(planes):
+        octets = np.frombuffer(codec.decompress(plane, count), np.uint8)
+        numbers.view(np.uint8)[place :: numbers.itemsize] = octets
+    return numbers
+
+
+def _parcels(
+    tiles: np.ndarray, sent: list[np.ndarray], cells: dict[str, np.ndarray]
+) -> pa.RecordBatch:
+    """One row per tile, with the cells at the indices that it is ``sent``."""
+    codec, rows = pa.Codec("zstd", 1), []
+    for chosen in sent:
+        tags = cells["tag"][chosen]
+        spelled_out = chosen[tags & _SPELLED_OUT == _SPELLED_OUT]
+        items, values = cells["item"][chosen], cells["value"][spelled_out]
+        packed = codec.compress(tags, asbytes=True), _planes(codec, items), _planes(codec, values)
+        rows.append((len(chosen), *packed))
+    return pa.record_batch([tiles, *map(list, zip(*rows))], schema=_ARROW_PARCELS)
+
+
+def _opened(codec: pa.Codec, parcel: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A parcel's tags, items and values."""
+    tags = np.frombuffer(codec.decompress(parcel["tags"], parcel["size"]), np.uint8)
+    halves = tags & _SPELLED_OUT
+    values, spelled_out = halves / 2, np.flatnonzero(halves == _SPELLED_OUT)
+    values[spelled_out] = _numbers(codec, parcel["values"], len(spelled_out), _TYPES["value"])
+    return tags, _numbers(codec, parcel["items"], len(tags), _TYPES["item"]), values
 
 
 def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa.RecordBatch]:
     """An owner's cells in one block are a run, which meets itself and the owner's later runs."""
     column = {name: owners[name].to_numpy() for name in owners.column_names}
-    cells = np.zeros(len(owners), _CELL)
-    cells["item"], cells["value"] = column["item"], column["value"]
-    starts = np.flatnonzero(_changes(column["owner"], column[SALT], column["block"]))
-    run = {name: values[starts] for name, values in column.items()}
-    sizes = np.diff(starts, append=len(cells))
+    opens_run = changes(column["owner"], column[SALT], column["block"])
+    starts, tags = np.flatnonzero(opens_run), _value_tags(column["value"])
+    # Every cell is here twice: first as a low cell, then as a high one.
+    cells = {name: np.tile(column[name].astype(kind), 2) for name, kind in _TYPES.items()}
+    cells["tag"] = np.concatenate([np.where(opens_run, tags | _OPENS_OWNER, tags), tags | _HIGH])
+    run = {name: values[starts] for name, values in column.items() if name not in cells}
+    sizes = np.diff(starts, append=len(owners))
     least, most = (pick.reduceat(column["value"], starts) for pick in (np.minimum, np.maximum))
 
-    owner = np.cumsum(_changes(run["owner"], run[SALT])) - 1
+    owner = np.cumsum(changes(run["owner"], run[SALT])) - 1
     first, end = np.arange(len(starts)) + (sizes == 1), np.cumsum(np.bincount(owner))[owner]
     partners = np.where(run["block"] % run[SHARDS] == run[SALT], end - first, 0)
     load = np.where(partners > 0, partners * sizes + (starts + sizes)[end - 1] - starts, 0)
@@ -67,11 +105,10 @@ def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa
         by_tile = np.argsort(tiles)
         tiles, low, high = tiles[by_tile], low[by_tile], high[by_tile]
         lengths = np.column_stack([sizes[low], np.where(low == high, 0, sizes[high])]).ravel()
-        sent = cells.take(_ranges(starts[np.column_stack([low, high]).ravel()], lengths))
-        sent["role"] = np.repeat(np.tile(np.uint8([_LOW, _HIGH]), len(low)), lengths)
-        owner_starts, opens_tile = (np.cumsum(lengths) - lengths)[::2], _changes(tiles)
-        sent["role"][owner_starts] = _FIRST_LOW
-        yield _parcels(tiles[opens_tile], owner_starts[opens_tile], sent)
+        sent = _ranges(np.column_stack([starts[low], starts[high] + len(owners)]).ravel(), lengths)
+        opens_tile = np.flatnonzero(changes(tiles))
+        tile_ends = np.cumsum(np.add.reduceat(lengths, 2 * opens_tile))
+        yield _parcels(tiles[opens_tile], np.split(sent, tile_ends[:-1]), cells)
 
 
 def pack_tiles(
@@ -89,26 +126,29 @@ def pack_tiles(
 def unpack_tiles(
     batches: Iterator[pa.RecordBatch], blocks: int, threshold: int
 ) -> Iterator[pa.RecordBatch]:
-    """The cells of ``PARCELS``, with the owners numbered anew; a split tile has no threshold."""
-    codec, width, last_owner = pa.Codec("zstd"), _CELL.itemsize, 0
+    """The cells of ``PARCELS``, with the owners numbered anew; a split tile has no threshold.
+
+    Only neighbouring owners must be told apart, so their numbers wrap around.
+    """
+    codec, last_owner = pa.Codec("zstd"), 0
     for batch in filter(len, batches):
-        tiles, sizes, packed = batch["tile"].to_numpy(), batch["size"].to_numpy(), batch["cells"]
+        tiles, sizes = batch["tile"].to_numpy(), batch["size"].to_numpy()
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CELLS_PER_UNPACKING)) + 1
         for part in np.split(np.arange(len(batch)), cuts):
-            plain = (codec.decompress(packed[n].as_buffer(), sizes[n] * width) for n in part)
-            octets = np.hstack([np.frombuffer(data, np.uint8).reshape(width, -1) for data in plain])
-            cells, tile = octets.T.ravel().view(_CELL), np.repeat(tiles[part], sizes[part])
-            owner = last_owner + np.cumsum(cells["role"] == _FIRST_LOW)
+            opened = [_opened(codec, row) for row in batch.slice(part[0], len(part)).to_pylist()]
+            tags, items, values = map(np.concatenate, zip(*opened))
+            owner = last_owner + np.cumsum(tags >= _OPENS_OWNER, dtype=np.uint8)
             low, high = np.divmod(tiles[part] // MAX_SHARDS, 2 * blocks)
+            needed = np.where(low < blocks, threshold, 1)
             last_owner = owner[-1]
             yield pa.record_batch(
                 {
-                    "tile": tile,
-                    "is_high": cells["role"] == _HIGH,
+                    "tile": np.repeat(tiles[part], sizes[part]),
+                    "is_high": tags & _HIGH > 0,
                     "is_diagonal": np.repeat(low == high, sizes[part]),
-                    "threshold": np.repeat(np.where(low < blocks, threshold, 1), sizes[part]),
+                    "threshold": np.repeat(needed, sizes[part]),
                     "owner": owner,
-                    "item": cells["item"].copy(),
-                    "value": cells["value"].copy(),
+                    "item": items,
+                    "value": values,
                 }
             )

@@ -17,6 +17,7 @@ from reelwire.schemas import BIGINT, DOUBLE, schema
 
 CELLS_PER_STEP = 100_000
 PRODUCTS_PER_SLICE = 1_000_000
+PAIR_COUNTERS = 1 << 18
 
 PAIRS = schema(item_x=BIGINT, item_y=BIGINT, n=BIGINT, **dict.fromkeys(MEASURES, DOUBLE))
 _ARROW_PAIRS = to_arrow_schema(PAIRS)
@@ -39,17 +40,23 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, cells: int) -> Ite
         yield pa.Table.from_batches(held)
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first or differs from the one before."""
+    return np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
+
+
 def _partner_runs(cells: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For each sorted cell, where the run of its partners ends and how long it is.
 
     Among its owner's cells in the tile, a low cell's partners are the high ones, which come last.
     On the diagonal they are all the later ones.
     """
-    starts_owner = (np.diff(cells["tile"]) != 0) | (np.diff(cells["owner"]) != 0)
-    group = np.cumsum(np.concatenate([[False], starts_owner]))
-    end = np.cumsum(np.bincount(group))[group]
-    highs = np.bincount(group, cells["is_high"]).astype(np.int64)[group]
-    later = end - np.arange(len(group)) - 1
+    starts = np.flatnonzero(changes(cells["tile"], cells["owner"]))
+    sizes = np.diff(starts, append=len(cells["owner"]))
+    end = np.repeat((starts + sizes).astype(np.int32), sizes)
+    highs_so_far = np.cumsum(cells["is_high"], dtype=np.int32)
+    highs = highs_so_far[end - 1] - highs_so_far
+    later = end - np.arange(1, len(end) + 1, dtype=np.int32)
     return end, np.where(cells["is_diagonal"], later, np.where(cells["is_high"], 0, highs))
 
 
@@ -58,12 +65,23 @@ def slices(key: np.ndarray, products: np.ndarray) -> list[np.ndarray]:
     active = np.flatnonzero(products)
     if products.sum() <= PRODUCTS_PER_SLICE:
         return [active]
-    by_key = active[np.argsort(key[active])]
+    # Short keys sort in linear time, and those that become equal merely share a set.
+    key = key.astype(np.uint16)
+    by_key = active[np.argsort(key[active], kind="stable")]
     key_starts = np.flatnonzero(np.diff(key[by_key])) + 1
     slice_of_key = np.cumsum(products[by_key])[key_starts - 1] // PRODUCTS_PER_SLICE
     return np.split(by_key, key_starts[np.diff(slice_of_key, prepend=0) > 0])
 
 
+def may_reach(pair: np.ndarray, threshold: int) -> np.ndarray:
+    """The indices of all pairs that occur ``threshold`` times, and of a few that do not.
+
+    Pairs share counters, so a count can be too high but never too low.
+    """
+    counter = pair & (PAIR_COUNTERS - 1)
+    return np.flatnonzero((np.bincount(counter) >= threshold)[counter])
+
+
 def _moments(cells: dict, left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Reduce matched cells, which come in runs of ``n`` for each pair of items, to ``PAIRS``."""
     starts, x, y = np.cumsum(n) - n, cells["value"][left], cells["value"][right]
@@ -83,7 +101,9 @@ def _counts(cells: dict, left: np.ndarray, right: np.ndarray, n: np.ndarray) ->
 def _multiply(tiles: pa.Table, min_ratio: float | None) -> Iterator[pa.RecordBatch]:
     cells = {name: tiles[name].to_numpy() for name in tiles.column_names}
     coded = pa.array(cells["item"]).dictionary_encode()
-    items, item_code = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+    # An odd stride spreads an item's pairs over all counters.
+    stride, item_code = len(coded.dictionary) | 1, coded.indices.to_numpy()
+    least_threshold = cells["threshold"].min()
     run_end, partners = _partner_runs(cells)
     reduce = _moments if min_ratio is None else _counts
 
@@ -95,7 +115,9 @@ def _multiply(tiles: pa.Table, min_ratio: float | None) -> Iterator[pa.RecordBat
             x, y = cells["value"][left], cells["value"][right]
             alike = np.minimum(x, y) / np.maximum(x, y) >= min_ratio
             left, right = left[alike], right[alike]
-        pair = item_code[left] * len(items) + item_code[right]
+        pair = item_code[left].astype(np.int64) * stride + item_code[right]
+        likely = may_reach(pair, least_threshold)
+        pair, left, right = pair[likely], left[likely], right[likely]
         by_pair = np.argsort(pair)
         starts = np.flatnonzero(np.diff(pair[by_pair], prepend=-1))
         n = np.diff(starts, append=len(pair))
