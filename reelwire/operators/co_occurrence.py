@@ -5,17 +5,20 @@ Joining a matrix to itself on the owner would shuffle every pair of every owner'
 1. Items with too few owners to reach the threshold are left out.
 2. The rest are dealt into blocks of a bounded number of cells. One task multiplies two blocks,
    sees all owners of their pairs, and lets out only the pairs that reach the threshold. The cells
-   reach it compressed, those of many owners in one row.
-3. Items that outgrow a block go into blocks apart. A tile of two of those is split by owner.
+   reach it compressed, those of many owners in one row. Where owners have so few items that most
+   cells have no partner in a given tile, the blocks are widened until the tiles are full again.
+3. Items that outgrow a block go into blocks apart. A tile with such a block is split by owner
+   if its other block is large too.
 4. The few busiest owners, whose work would be quadratic, stay out of the product. The threshold is
    lowered by their number, and their cells are added to just the pairs that pass it.
 """
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwire.functions import moments
@@ -27,6 +30,7 @@ from reelwire.parallel import side_by_side
 from reelwire.scratch import materialize, materialize_measured
 
 BUSY_OWNER_CELLS = 2_000
+SAMPLED_CELLS = 500_000
 
 
 class Moments:
@@ -62,8 +66,12 @@ class Overlap:
 Measure = Moments | Overlap
 
 
+def _blocks_for_all_cores(spark: SparkSession) -> int:
+    return math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
+
+
 def assign_blocks(
-    cells: DataFrame, min_shared: int, tasks: int | None = None
+    cells: DataFrame, min_shared: int, tasks: int | None = None, most_blocks: float = math.inf
 ) -> tuple[DataFrame, int]:
     """The cells of items with enough owners, each with its ``block`` and that block's ``shards``.
 
@@ -74,16 +82,39 @@ def assign_blocks(
     items, measured = materialize_measured(
         cells.groupBy("item").count().where(F.col("count") >= min_shared), cells=F.sum("count")
     )
-    blocks_for_all_cores = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
-    blocks = max(blocks_for_all_cores, math.ceil((measured["cells"] or 0) / block_cells))
+    blocks = max(_blocks_for_all_cores(spark), math.ceil((measured["cells"] or 0) / block_cells))
+    blocks = min(blocks, most_blocks)
     is_oversized = F.col("count") > block_cells
     block = F.pmod(F.xxhash64("item"), F.lit(blocks)) + F.when(is_oversized, blocks).otherwise(0)
     needed = F.ceil(F.sum("count").over(Window.partitionBy("block")) / block_cells)
-    shards = F.when(is_oversized, F.least(needed, F.lit(MAX_SHARDS))).otherwise(1)
+    shards = F.least(needed, F.lit(MAX_SHARDS))
     layout = items.withColumn("block", block).select("item", "block", shards.alias("shards"))
     return lookup_join(cells, layout, "item", tasks=tasks), blocks
 
 
+def fewest_blocks(cells: DataFrame) -> int:
+    """The fewest blocks at which an average tile gets no more cells than two tasks' usual rows.
+
+    A cell skips each tile in which its owner has no partner for it. How many do is judged from a
+    sample of whole owners, which only steers the layout. Cells that it misses count as travelling.
+    """
+    spark, total = cells.sparkSession, cells.count()
+    block_cells, least = rows_per_task(spark), _blocks_for_all_cores(spark)
+    choices = range(least, math.ceil(total / block_cells))
+    if not choices:
+        return least
+    every = math.ceil(total / SAMPLED_CELLS)
+    sampled = cells.where(F.pmod(F.xxhash64("owner"), F.lit(every)) == 0)
+    sizes = sampled.groupBy("owner").agg(F.count("*").alias("size"))
+    histogram = sizes.groupBy("size").count().collect()
+
+    def fits(blocks: int) -> bool:
+        alone = sum(owners * size * (1 - 1 / blocks) ** (size - 1) for size, owners in histogram)
+        return total - every * alone <= blocks * block_cells
+
+    return least + bisect_left(choices, True, key=fits)
+
+
 def tile_rows(
     cells: DataFrame, blocks: int, busy: HotKeys, measure: Measure, tasks: int | None = None
 ) -> DataFrame:
@@ -128,7 +159,7 @@ def _contributions(pairs: DataFrame, cells: DataFrame, measure: Measure) -> Data
 def _pairs(cells: DataFrame, min_shared: int, busy_owner_cells: int, measure: Measure) -> DataFrame:
     find_busy = partial(HotKeys.above, cells, ["owner"], busy_owner_cells)
     tasks = task_count(cells)
-    blocking = partial(assign_blocks, cells, min_shared, tasks)
+    blocking = partial(assign_blocks, cells, min_shared, tasks, fewest_blocks(cells))
     busy, (blocked, blocks) = side_by_side(cells.sparkSession, [find_busy, blocking])
 
     def summed(parts: DataFrame, owners_to_come: int) -> DataFrame:

@@ -24,6 +24,8 @@ PARCELS = schema(
 )
 _ARROW_PARCELS = to_arrow_schema(PARCELS)
 _TYPES = {"item": np.int64, "value": np.float64}
+# A split tile's shards count from 1, and 0 stands for a whole tile.
+_SHARD_NUMBERS = MAX_SHARDS + 1
 # A tag's two upper bits give the role. The others count halves, or are all set.
 _OPENS_OWNER, _HIGH, _SPELLED_OUT = 128, 64, 63
 
@@ -76,6 +78,17 @@ def _opened(codec: pa.Codec, parcel: dict) -> tuple[np.ndarray, np.ndarray, np.n
     return tags, _numbers(codec, parcel["items"], len(tags), _TYPES["item"]), values
 
 
+def _tile_numbers(run: dict, low: np.ndarray, high: np.ndarray, blocks: int) -> np.ndarray:
+    """Where each pair of runs meets. Only a tile with oversized items may be split."""
+    low_block, high_block = run["block"][low], run["block"][high]
+    tiles = (low_block * (2 * blocks) + high_block) * _SHARD_NUMBERS
+    large = np.flatnonzero(high_block >= blocks)
+    shards, high_shards = run["shards"][low[large]], run["shards"][high[large]]
+    shards = np.where(low_block[large] < blocks, shards, np.minimum(shards, high_shards))
+    tiles[large] += run["draw"][low[large]] % shards + (shards > 1)
+    return tiles
+
+
 def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa.RecordBatch]:
     """An owner's cells in one block are a run, which meets itself and the owner's later runs."""
     column = {name: owners[name].to_numpy() for name in owners.column_names}
@@ -100,8 +113,7 @@ def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa
             low, high = low[alike], high[alike]
         if not len(low):
             continue
-        shard = run["draw"][low] % np.minimum(run["shards"][low], run["shards"][high])
-        tiles = (run["block"][low] * (2 * blocks) + run["block"][high]) * MAX_SHARDS + shard
+        tiles = _tile_numbers(run, low, high, blocks)
         by_tile = np.argsort(tiles)
         tiles, low, high = tiles[by_tile], low[by_tile], high[by_tile]
         lengths = np.column_stack([sizes[low], np.where(low == high, 0, sizes[high])]).ravel()
@@ -138,8 +150,8 @@ def unpack_tiles(
             opened = [_opened(codec, row) for row in batch.slice(part[0], len(part)).to_pylist()]
             tags, items, values = map(np.concatenate, zip(*opened))
             owner = last_owner + np.cumsum(tags >= _OPENS_OWNER, dtype=np.uint8)
-            low, high = np.divmod(tiles[part] // MAX_SHARDS, 2 * blocks)
-            needed = np.where(low < blocks, threshold, 1)
+            low, high = np.divmod(tiles[part] // _SHARD_NUMBERS, 2 * blocks)
+            needed = np.where(tiles[part] % _SHARD_NUMBERS, 1, threshold)
             last_owner = owner[-1]
             yield pa.record_batch(
                 {

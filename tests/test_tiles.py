@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelwire.operators import co_occurrence, tile_product
-from tests.support.frames import assert_rows
+from reelwire.operators.skew import MAX_SHARDS, ROWS_PER_TASK_SETTING
+from tests.support.frames import assert_rows, session_settings
 from tests.test_operators import cell_table
 
 
@@ -50,3 +51,32 @@ def test_any_item_and_value_arrives_unchanged(spark):
     sides = [found.select(f"item_{side}", "n", f"min_{side}", f"max_{side}") for side in "xy"]
     arrived = sides[0].union(sides[1]).groupBy(sides[0].columns).agg(F.count("*"))
     assert_rows(arrived, [(item, 3000, value, value, 10) for item, value in items.items()])
+
+
+def tile_sizes(spark, monkeypatch, lists: list[list[int]], rows_per_task: int) -> list[int]:
+    """The cells of each tile with an ordinary block, in a product whose result is checked."""
+    parcels, tile_rows = [], co_occurrence.tile_rows
+
+    def recorded(cells, blocks, *others):
+        rows = tile_rows(cells, blocks, *others)
+        parcels.append(rows.where(F.col("tile") < blocks * 2 * blocks * (MAX_SHARDS + 1)))
+        return rows
+
+    monkeypatch.setattr(co_occurrence, "tile_rows", recorded)
+    cells = {(owner, item): 1 for owner, own in enumerate(lists) for item in own}
+    ends = F.least("item_x", "item_y"), F.greatest("item_x", "item_y")
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: str(rows_per_task)}):
+        found = co_occurrence.pair_moments(cell_table(spark, cells), 8)
+        assert_rows(found.select(*ends, "n"), shared_counts(lists, 8))
+    return [size for _, size in parcels[0].groupBy("tile").sum("size").collect()]
+
+
+def test_sparse_cells_fill_few_tiles_beside_an_item_that_all_own(spark, monkeypatch):
+    lists = [[-3, *own] for own in sparse_lists(10_000, 3_000)]
+    sizes = tile_sizes(spark, monkeypatch, lists, 500)
+    assert len(sizes) < 500 and max(sizes) <= 2 * 500
+
+
+def test_dense_cells_keep_their_narrow_blocks(spark, monkeypatch):
+    sizes = tile_sizes(spark, monkeypatch, [list(range(400))] * 10, 400)
+    assert len(sizes) == 10 * 11 // 2
