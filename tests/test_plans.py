@@ -5,13 +5,13 @@ import inspect
 import pytest
 
 from reelwire.news import cleaning, collection, extraction, scoring, trends
-from reelwire.news.layouts import FEED_LAYOUT
+from reelwire.news.layouts import FEED_LAYOUT, SEARCH
 from reelwire.queries import audience, jobs, store
 from reelwire.queries.defaults import TARGET_TITLE
 from reelwire.ratings import genres, similarity, top_rated
 from reelwire.sources.inputs import read_input, read_inputs
 from tests.support.executions import executions
-from tests.support.frames import plan_of, session_settings
+from tests.support.frames import assert_rows, frame, plan_of, session_settings
 from tests.test_against_sql import MODULES
 
 QUERIES = [
@@ -74,6 +74,16 @@ def test_links_are_decoded_once_although_they_are_filtered(spark, odd_dir):
     assert plan_of(links.where("href IS NOT NULL")).count("ArrowEvalPython") == 1
 
 
+def test_search_links_take_one_python_worker_although_they_are_filtered(spark):
+    listed = [("hits", SEARCH, prefix) for prefix in ("site", "", None)]
+    listings = frame(spark, "url string, kind string, url_prefix string", *listed)
+    page = None, "hits", [{"href": href} for href in ("/?a&amp;b", "", None)]
+    pages = frame(spark, "run_date date, url string, search_links array<struct<href:string>>", page)
+    urls = collection.listed_links(listings, pages, SEARCH).select("url")
+    assert_rows(urls, [("site/?a&b",), ("site",), ("/?a&b",), ("",)] + 5 * [(None,)])
+    assert plan_of(urls.where("url IS NOT NULL")).count("ArrowEvalPython") == 1
+
+
 def test_all_parts_of_a_page_share_one_outline(spark, odd_dir):
     parts = collection.link_parts() | collection.article_parts()
     parsed = collection.parse_pages(read_input(spark, odd_dir, "page_fetches"), parts)
