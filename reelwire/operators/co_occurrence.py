@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from reelwire.functions import moments
 from reelwire.operators.frames import task_count
-from reelwire.operators.skew import MAX_SHARDS, SALT, SHARDS, HotKeys, lookup_join, rows_per_task
-from reelwire.operators.tile_parcels import PARCELS, pack_tiles, unpack_tiles
+from reelwire.operators.skew import MAX_SHARDS, SHARDS, HotKeys, lookup_join, rows_per_task
+from reelwire.operators.tile_parcels import PARCELS, copy_of_route, pack_tiles, route, unpack_tiles
 from reelwire.operators.tile_product import COUNTS, PAIRS, multiply_tiles
 from reelwire.parallel import side_by_side
 from reelwire.scratch import materialize, materialize_measured
@@ -120,14 +120,15 @@ def tile_rows(
 ) -> DataFrame:
     """Parcels for each tile, with the cells in both blocks of the owners who have a pair in it.
 
-    So however many blocks there are, the rows never outnumber the owners' pairs.
+    So however many blocks there are, the rows never outnumber the owners' pairs. Spark only brings
+    an owner's cells together: it sorts by one number in linear time, but not by several.
     """
-    owned = cells.dropna(subset="owner").select("owner", "block", "shards", "item", "value")
+    tasks = tasks or cells.sparkSession.sparkContext.defaultParallelism
     return (
-        busy.copies(owned)
-        .repartition(tasks or cells.sparkSession.sparkContext.defaultParallelism, "owner", SALT)
-        .sortWithinPartitions("owner", SALT, "block", "item")
-        .withColumn("draw", F.xxhash64("owner"))
+        busy.copies(cells.dropna(subset="owner"))
+        .select("owner", route(blocks).alias("route"), "item", "value")
+        .repartition(tasks, "owner", copy_of_route(blocks))
+        .sortWithinPartitions("owner")
         .mapInArrow(partial(pack_tiles, blocks=blocks, min_ratio=measure.min_ratio), PARCELS)
     )
 

@@ -1,14 +1,16 @@
 """How cells travel to the tiles of the matrix product: many owners' cells in one compressed row.
 
 An owner has only a cell or two in most tiles, so a row for each would be mostly overhead. A cell
-is its item and a one-byte tag with its role in the tile and its value, if that is a small number
-of halves. Any other value is spelled out beside the cells.
+is its item's distance from the parcel's ``base`` and a one-byte tag with its role in the tile and
+its value, if that is a small number of halves. Any other value is spelled out beside the cells.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
@@ -19,15 +21,34 @@ from reelwire.schemas import BIGINT, BINARY, schema
 CELLS_PER_PACKING = 1_000_000
 CELLS_PER_UNPACKING = 50_000
 
-PARCELS = schema(
-    tile=BIGINT, size=BIGINT, tags=BINARY, items=ArrayType(BINARY), values=ArrayType(BINARY)
-)
+_PLANES = ArrayType(BINARY)
+PARCELS = schema(tile=BIGINT, size=BIGINT, base=BIGINT, tags=BINARY, items=_PLANES, values=_PLANES)
 _ARROW_PARCELS = to_arrow_schema(PARCELS)
-_TYPES = {"item": np.int64, "value": np.float64}
 # A split tile's shards count from 1, and 0 stands for a whole tile.
 _SHARD_NUMBERS = MAX_SHARDS + 1
 # A tag's two upper bits give the role. The others count halves, or are all set.
 _OPENS_OWNER, _HIGH, _SPELLED_OUT = 128, 64, 63
+_CELL_ORDER = [(name, "ascending") for name in ("owner", "route", "item")]
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def route(blocks: int) -> Column:
+    """A cell's copy, its owner's number of copies, its block and that block's shards, in one."""
+    copy = F.col(SALT).cast("bigint") * _SHARD_NUMBERS + F.col(SHARDS)
+    return (copy * (2 * blocks) + F.col("block")) * _SHARD_NUMBERS + F.col("shards")
+
+
+def copy_of_route(blocks: int) -> Column:
+    return F.expr(f"route div {2 * blocks * _SHARD_NUMBERS**2}")
+
+
+def _runs(owners: np.ndarray, routes: np.ndarray, blocks: int) -> dict[str, np.ndarray]:
+    """The parts of each ``route``, and a ``draw`` that depends on the owner alone."""
+    rest, shards = np.divmod(routes, _SHARD_NUMBERS)
+    rest, block = np.divmod(rest, 2 * blocks)
+    copy, copies = np.divmod(rest, _SHARD_NUMBERS)
+    draw = (owners.astype(np.uint64) * _HASH_FACTOR >> np.uint64(32)).astype(np.int64)
+    return {SALT: copy, SHARDS: copies, "block": block, "shards": shards, "draw": draw}
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -40,6 +61,13 @@ def _value_tags(values: np.ndarray) -> np.ndarray:
     return np.where(halves == np.floor(halves), halves, _SPELLED_OUT).astype(np.uint8)
 
 
+def _distances(items: np.ndarray) -> tuple[int, np.ndarray]:
+    """The lowest item, and each item's distance from it in the narrowest type that holds all."""
+    base = items.min()
+    distances = (items.astype(np.int64) - base).view(np.uint64)
+    return int(base), distances.astype(np.min_scalar_type(distances.max()))
+
+
 def _planes(codec: pa.Codec, numbers: np.ndarray) -> list[bytes]:
     """The numbers' first bytes, their second bytes and so on, which compress best apart."""
     planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T if len(numbers) else []
@@ -47,8 +75,8 @@ def _planes(codec: pa.Codec, numbers: np.ndarray) -> list[bytes]:
 
 
 def _numbers(codec: pa.Codec, planes: list[bytes], count: int, dtype: type) -> np.ndarray:
-    """The inverse of ``_planes``."""
-    numbers = np.empty(count, dtype)
+    """The inverse of ``_planes``; the type may be wider than the one that was packed."""
+    numbers = np.zeros(count, dtype)
     for place, plane in enumerate(planes):
         octets = np.frombuffer(codec.decompress(plane, count), np.uint8)
         numbers.view(np.uint8)[place :: numbers.itemsize] = octets
@@ -56,7 +84,7 @@ def _numbers(codec: pa.Codec, planes: list[bytes], count: int, dtype: type) -> n
 
 
 def _parcels(
-    tiles: np.ndarray, sent: list[np.ndarray], cells: dict[str, np.ndarray]
+    tiles: np.ndarray, sent: list[np.ndarray], cells: dict[str, np.ndarray], base: int
 ) -> pa.RecordBatch:
     """One row per tile, with the cells at the indices that it is ``sent``."""
     codec, rows = pa.Codec("zstd", 1), []
@@ -65,7 +93,7 @@ def _parcels(
         spelled_out = chosen[tags & _SPELLED_OUT == _SPELLED_OUT]
         items, values = cells["item"][chosen], cells["value"][spelled_out]
         packed = codec.compress(tags, asbytes=True), _planes(codec, items), _planes(codec, values)
-        rows.append((len(chosen), *packed))
+        rows.append((len(chosen), base, *packed))
     return pa.record_batch([tiles, *map(list, zip(*rows))], schema=_ARROW_PARCELS)
 
 
@@ -74,8 +102,8 @@ def _opened(codec: pa.Codec, parcel: dict) -> tuple[np.ndarray, np.ndarray, np.n
     tags = np.frombuffer(codec.decompress(parcel["tags"], parcel["size"]), np.uint8)
     halves = tags & _SPELLED_OUT
     values, spelled_out = halves / 2, np.flatnonzero(halves == _SPELLED_OUT)
-    values[spelled_out] = _numbers(codec, parcel["values"], len(spelled_out), _TYPES["value"])
-    return tags, _numbers(codec, parcel["items"], len(tags), _TYPES["item"]), values
+    values[spelled_out] = _numbers(codec, parcel["values"], len(spelled_out), np.float64)
+    return tags, _numbers(codec, parcel["items"], len(tags), np.int64) + parcel["base"], values
 
 
 def _tile_numbers(run: dict, low: np.ndarray, high: np.ndarray, blocks: int) -> np.ndarray:
@@ -91,17 +119,19 @@ def _tile_numbers(run: dict, low: np.ndarray, high: np.ndarray, blocks: int) ->
 
 def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa.RecordBatch]:
     """An owner's cells in one block are a run, which meets itself and the owner's later runs."""
+    owners = owners.combine_chunks().sort_by(_CELL_ORDER)
     column = {name: owners[name].to_numpy() for name in owners.column_names}
-    opens_run = changes(column["owner"], column[SALT], column["block"])
+    opens_run = changes(column["owner"], column["route"])
     starts, tags = np.flatnonzero(opens_run), _value_tags(column["value"])
+    base, items = _distances(column["item"])
     # Every cell is here twice: first as a low cell, then as a high one.
-    cells = {name: np.tile(column[name].astype(kind), 2) for name, kind in _TYPES.items()}
+    cells = {"item": np.tile(items, 2), "value": np.tile(column["value"].astype(np.float64), 2)}
     cells["tag"] = np.concatenate([np.where(opens_run, tags | _OPENS_OWNER, tags), tags | _HIGH])
-    run = {name: values[starts] for name, values in column.items() if name not in cells}
+    run = _runs(column["owner"][starts], column["route"][starts], blocks)
     sizes = np.diff(starts, append=len(owners))
     least, most = (pick.reduceat(column["value"], starts) for pick in (np.minimum, np.maximum))
 
-    owner = np.cumsum(changes(run["owner"], run[SALT])) - 1
+    owner = np.cumsum(changes(column["owner"][starts], run[SALT])) - 1
     first, end = np.arange(len(starts)) + (sizes == 1), np.cumsum(np.bincount(owner))[owner]
     partners = np.where(run["block"] % run[SHARDS] == run[SALT], end - first, 0)
     load = np.where(partners > 0, partners * sizes + (starts + sizes)[end - 1] - starts, 0)
@@ -120,13 +150,13 @@ def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa
         sent = _ranges(np.column_stack([starts[low], starts[high] + len(owners)]).ravel(), lengths)
         opens_tile = np.flatnonzero(changes(tiles))
         tile_ends = np.cumsum(np.add.reduceat(lengths, 2 * opens_tile))
-        yield _parcels(tiles[opens_tile], np.split(sent, tile_ends[:-1]), cells)
+        yield _parcels(tiles[opens_tile], np.split(sent, tile_ends[:-1]), cells, base)
 
 
 def pack_tiles(
     batches: Iterator[pa.RecordBatch], blocks: int, min_ratio: float | None
 ) -> Iterator[pa.RecordBatch]:
-    """``PARCELS`` of cells that are sorted by owner, copy, block and item.
+    """``PARCELS`` of cells that have a ``route`` and are sorted by owner.
 
     The copies of a busy owner share its blocks among them. An owner's ``draw`` picks its shard of
     a tile that is split. One number names the two blocks of a tile and the shard.

@@ -1,6 +1,7 @@
 """What the tiled matrix product spares itself on sparse data, and that it stays exact."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelwire.operators import co_occurrence, tile_product
-from reelwire.operators.skew import MAX_SHARDS, ROWS_PER_TASK_SETTING
-from tests.support.frames import assert_rows, session_settings
+from reelwire.operators.skew import MAX_SHARDS, ROWS_PER_TASK_SETTING, HotKeys
+from tests.support.frames import assert_rows, plan_of, session_settings
 from tests.test_operators import cell_table
 
 
@@ -80,3 +81,14 @@ def test_sparse_cells_fill_few_tiles_beside_an_item_that_all_own(spark, monkeypa
 def test_dense_cells_keep_their_narrow_blocks(spark, monkeypatch):
     sizes = tile_sizes(spark, monkeypatch, [list(range(400))] * 10, 400)
     assert len(sizes) == 10 * 11 // 2
+
+
+def test_cells_are_sorted_by_one_number_and_travel_with_short_ids(spark):
+    lists = [[10**10 + item for item in own] for own in sparse_lists(2_000, 1_000)]
+    cells = cell_table(spark, {(owner, item): 1 for owner, own in enumerate(lists) for item in own})
+    blocked, blocks = co_occurrence.assign_blocks(cells, 1)
+    rows = co_occurrence.tile_rows(blocked, blocks, HotKeys(["owner"]), co_occurrence.Moments())
+    assert re.search(r"Sort \[owner#\d+L ASC NULLS FIRST\]", plan_of(rows))
+    assert rows.agg(F.max(F.size("items"))).head()[0] == 2
+    ends = F.least("item_x", "item_y"), F.greatest("item_x", "item_y")
+    assert_rows(co_occurrence.pair_moments(cells, 2).select(*ends, "n"), shared_counts(lists, 2))
