@@ -157,6 +157,21 @@ def _contributions(pairs: DataFrame, cells: DataFrame, measure: Measure) -> Data
     )
 
 
+def _average_busy(
+    cells: DataFrame, busy: HotKeys, busy_owner_cells: int
+) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The ordinary owners' rows, the busy owners' averaged cells, and who is still busy then.
+
+    Rows are otherwise averaged where they are packed, but a busy owner's are copied before that.
+    """
+    owners = F.broadcast(busy.table.select("owner"))
+    repeats = cells.join(owners, "owner", "semi").groupBy("owner", "item", "block", "shards")
+    averaged = materialize(repeats.agg(F.avg("value").alias("value")))
+    sizes = averaged.groupBy("owner").count()
+    still_busy = HotKeys.by_load(sizes, ["owner"], F.col("count") / busy_owner_cells)
+    return cells.join(owners, "owner", "anti").select(averaged.columns), averaged, still_busy
+
+
 def _pairs(cells: DataFrame, min_shared: int, busy_owner_cells: int, measure: Measure) -> DataFrame:
     find_busy = partial(HotKeys.above, cells, ["owner"], busy_owner_cells)
     tasks = task_count(cells)
@@ -168,17 +183,21 @@ def _pairs(cells: DataFrame, min_shared: int, busy_owner_cells: int, measure: Me
         pairs = parts.groupBy("item_x", "item_y").agg(*measure.merged())
         return pairs.where((at_most >= min_shared) & measure.suffices(at_most))
 
-    def multiplied(chosen: DataFrame, owners_to_come: int) -> DataFrame:
-        rows = tile_rows(chosen, blocks, busy, measure, tasks)
+    def multiplied(chosen: DataFrame, copied: HotKeys, owners_to_come: int) -> DataFrame:
+        rows = tile_rows(chosen, blocks, copied, measure, tasks)
         products = _tile_products(rows, blocks, min_shared - owners_to_come, measure, tasks)
         return summed(products, owners_to_come)
 
     if not busy:
-        return multiplied(blocked, 0)
+        return multiplied(blocked, busy, 0)
+    ordinary, averaged, busy = _average_busy(blocked, busy, busy_owner_cells)
+    if not busy:
+        return multiplied(ordinary.union(averaged), busy, 0)
     busiest = busy.table.orderBy(F.desc(SHARDS), "owner").limit(min_shared // 2).collect()
     is_set_aside = F.col("owner").isin([row.owner for row in busiest])
-    candidates = materialize(multiplied(blocked.where(~is_set_aside), len(busiest)))
-    added = _contributions(candidates, blocked.where(is_set_aside), measure)
+    others = ordinary.union(averaged.where(~is_set_aside))
+    candidates = materialize(multiplied(others, busy, len(busiest)))
+    added = _contributions(candidates, averaged.where(is_set_aside), measure)
     return summed(candidates.unionByName(added), 0)
 
 
@@ -187,8 +206,9 @@ def pair_moments(
 ) -> DataFrame:
     """One row of ``PAIRS`` per unordered pair of items with at least ``min_shared`` shared owners.
 
-    ``cells`` is a written table with one row per ``owner`` and ``item``, both 64-bit ids, and a
-    ``value``. The moments are those of the two items' values over their shared owners.
+    ``cells`` is a written table of ``owner`` and ``item``, both 64-bit ids, and a ``value``. Rows
+    of the same owner and item are one cell with their mean value. The moments are those of the two
+    items' values over their shared owners.
     """
     return _pairs(cells, min_shared, busy_owner_cells, Moments())
 

@@ -28,7 +28,7 @@ _ARROW_PARCELS = to_arrow_schema(PARCELS)
 _SHARD_NUMBERS = MAX_SHARDS + 1
 # A tag's two upper bits give the role. The others count halves, or are all set.
 _OPENS_OWNER, _HIGH, _SPELLED_OUT = 128, 64, 63
-_CELL_ORDER = [(name, "ascending") for name in ("owner", "route", "item")]
+_CELL_KEY = ("owner", "route", "item")
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,9 +69,13 @@ def _distances(items: np.ndarray) -> tuple[int, np.ndarray]:
 
 
 def _planes(codec: pa.Codec, numbers: np.ndarray) -> list[bytes]:
-    """The numbers' first bytes, their second bytes and so on, which compress best apart."""
-    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T if len(numbers) else []
-    return [codec.compress(plane.copy(), asbytes=True) for plane in planes]
+    """The numbers' first bytes, their second bytes and so on, which compress best apart.
+
+    The last bytes are left out as far as they are zero in all numbers.
+    """
+    bits = numbers.view(f"u{numbers.itemsize}")
+    shifts = range(0, int(bits.max(initial=0)).bit_length(), 8)
+    return [codec.compress((bits >> shift).astype(np.uint8), asbytes=True) for shift in shifts]
 
 
 def _numbers(codec: pa.Codec, planes: list[bytes], count: int, dtype: type) -> np.ndarray:
@@ -117,18 +121,27 @@ def _tile_numbers(run: dict, low: np.ndarray, high: np.ndarray, blocks: int) ->
     return tiles
 
 
+def _sorted_cells(owners: pa.Table) -> dict[str, np.ndarray]:
+    """The columns of these rows in order, with the repeats of a cell reduced to their mean."""
+    rows = owners.combine_chunks().sort_by([(name, "ascending") for name in _CELL_KEY])
+    key = {name: rows[name].to_numpy() for name in _CELL_KEY}
+    starts = np.flatnonzero(changes(*key.values()))
+    sums = np.add.reduceat(rows["value"].to_numpy().astype(np.float64), starts)
+    means = sums / np.diff(starts, append=len(rows))
+    return {name: values[starts] for name, values in key.items()} | {"value": means}
+
+
 def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa.RecordBatch]:
     """An owner's cells in one block are a run, which meets itself and the owner's later runs."""
-    owners = owners.combine_chunks().sort_by(_CELL_ORDER)
-    column = {name: owners[name].to_numpy() for name in owners.column_names}
+    column = _sorted_cells(owners)
     opens_run = changes(column["owner"], column["route"])
     starts, tags = np.flatnonzero(opens_run), _value_tags(column["value"])
     base, items = _distances(column["item"])
     # Every cell is here twice: first as a low cell, then as a high one.
-    cells = {"item": np.tile(items, 2), "value": np.tile(column["value"].astype(np.float64), 2)}
+    cells = {"item": np.tile(items, 2), "value": np.tile(column["value"], 2)}
     cells["tag"] = np.concatenate([np.where(opens_run, tags | _OPENS_OWNER, tags), tags | _HIGH])
     run = _runs(column["owner"][starts], column["route"][starts], blocks)
-    sizes = np.diff(starts, append=len(owners))
+    sizes = np.diff(starts, append=len(items))
     least, most = (pick.reduceat(column["value"], starts) for pick in (np.minimum, np.maximum))
 
     owner = np.cumsum(changes(column["owner"][starts], run[SALT])) - 1
@@ -147,7 +160,7 @@ def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa
         by_tile = np.argsort(tiles)
         tiles, low, high = tiles[by_tile], low[by_tile], high[by_tile]
         lengths = np.column_stack([sizes[low], np.where(low == high, 0, sizes[high])]).ravel()
-        sent = _ranges(np.column_stack([starts[low], starts[high] + len(owners)]).ravel(), lengths)
+        sent = _ranges(np.column_stack([starts[low], starts[high] + len(items)]).ravel(), lengths)
         opens_tile = np.flatnonzero(changes(tiles))
         tile_ends = np.cumsum(np.add.reduceat(lengths, 2 * opens_tile))
         yield _parcels(tiles[opens_tile], np.split(sent, tile_ends[:-1]), cells, base)
@@ -168,11 +181,11 @@ def pack_tiles(
 def unpack_tiles(
     batches: Iterator[pa.RecordBatch], blocks: int, threshold: int
 ) -> Iterator[pa.RecordBatch]:
-    """The cells of ``PARCELS``, with the owners numbered anew; a split tile has no threshold.
+    """The cells of ``PARCELS``, with tiles and owners numbered anew; a split tile has no threshold.
 
     Only neighbouring owners must be told apart, so their numbers wrap around.
     """
-    codec, last_owner = pa.Codec("zstd"), 0
+    codec, last_owner, tile_numbers = pa.Codec("zstd"), 0, {}
     for batch in filter(len, batches):
         tiles, sizes = batch["tile"].to_numpy(), batch["size"].to_numpy()
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CELLS_PER_UNPACKING)) + 1
@@ -182,10 +195,12 @@ def unpack_tiles(
             owner = last_owner + np.cumsum(tags >= _OPENS_OWNER, dtype=np.uint8)
             low, high = np.divmod(tiles[part] // _SHARD_NUMBERS, 2 * blocks)
             needed = np.where(tiles[part] % _SHARD_NUMBERS, 1, threshold)
+            needed = needed.astype(np.min_scalar_type(threshold))
+            numbers = [tile_numbers.setdefault(tile, len(tile_numbers)) for tile in tiles[part]]
             last_owner = owner[-1]
             yield pa.record_batch(
                 {
-                    "tile": np.repeat(tiles[part], sizes[part]),
+                    "tile": np.repeat(np.array(numbers, np.int32), sizes[part]),
                     "is_high": tags & _HIGH > 0,
                     "is_diagonal": np.repeat(low == high, sizes[part]),
                     "threshold": np.repeat(needed, sizes[part]),

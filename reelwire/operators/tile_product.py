@@ -7,6 +7,8 @@ and in the order of their items.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,13 @@ _ARROW_PAIRS = to_arrow_schema(PAIRS)
 COUNTS = schema(item_x=BIGINT, item_y=BIGINT, n=BIGINT, sizes=DOUBLE)
 
 
+def _drained(batches: list[pa.RecordBatch]) -> pa.Table:
+    """The batches as a table, which is then their only holder."""
+    table = pa.Table.from_batches(batches)
+    batches.clear()
+    return table
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, cells: int) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by ``key`` into about this many cells, cutting no group."""
     held, held_cells, last_key = [], 0, None
@@ -32,12 +41,13 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, cells: int) -> Ite
         keys = batch[key].to_numpy()
         if held_cells >= cells and keys[-1] != last_key:
             end = np.searchsorted(keys, last_key, side="right")
-            yield pa.Table.from_batches([*held, batch.slice(0, end)])
-            held, held_cells, batch = [], 0, batch.slice(end)
+            held.append(batch.slice(0, end))
+            yield _drained(held)
+            held_cells, batch = 0, batch.slice(end)
         held.append(batch)
         held_cells, last_key = held_cells + len(batch), keys[-1]
     if held:
-        yield pa.Table.from_batches(held)
+        yield _drained(held)
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:
@@ -98,8 +108,11 @@ def _counts(cells: dict, left: np.ndarray, right: np.ndarray, n: np.ndarray) ->
     return pa.record_batch([items[x], items[y], n, sizes[x] + sizes[y]], COUNTS.names)
 
 
-def _multiply(tiles: pa.Table, min_ratio: float | None) -> Iterator[pa.RecordBatch]:
-    cells = {name: tiles[name].to_numpy() for name in tiles.column_names}
+def _arrays(tiles: pa.Table) -> dict[str, np.ndarray]:
+    return {name: tiles[name].to_numpy() for name in tiles.column_names}
+
+
+def _multiply(cells: dict[str, np.ndarray], min_ratio: float | None) -> Iterator[pa.RecordBatch]:
     coded = pa.array(cells["item"]).dictionary_encode()
     # An odd stride spreads an item's pairs over all counters.
     stride, item_code = len(coded.dictionary) | 1, coded.indices.to_numpy()
@@ -111,12 +124,11 @@ def _multiply(tiles: pa.Table, min_ratio: float | None) -> Iterator[pa.RecordBat
         counts = partners[part]
         left = np.repeat(part, counts)
         right = np.repeat(run_end[part] - np.cumsum(counts), counts) + np.arange(len(left))
-        if min_ratio is not None:
-            x, y = cells["value"][left], cells["value"][right]
-            alike = np.minimum(x, y) / np.maximum(x, y) >= min_ratio
-            left, right = left[alike], right[alike]
-        pair = item_code[left].astype(np.int64) * stride + item_code[right]
+        pair = np.repeat(item_code[part].astype(np.int64) * stride, counts) + item_code[right]
         likely = may_reach(pair, least_threshold)
+        if min_ratio is not None:
+            x, y = cells["value"][left[likely]], cells["value"][right[likely]]
+            likely = likely[np.minimum(x, y) / np.maximum(x, y) >= min_ratio]
         pair, left, right = pair[likely], left[likely], right[likely]
         by_pair = np.argsort(pair)
         starts = np.flatnonzero(np.diff(pair[by_pair], prepend=-1))
@@ -133,5 +145,6 @@ def multiply_tiles(
 
     With ``min_ratio``, only counts, of the pairs whose smaller value is that share of the larger.
     """
-    for tiles in whole_groups(batches, "tile", CELLS_PER_STEP):
-        yield from _multiply(tiles, min_ratio)
+    # Unlike a loop's variable, ``map`` lets go of each tile as soon as it has been used.
+    groups = map(_arrays, whole_groups(batches, "tile", CELLS_PER_STEP))
+    return chain.from_iterable(map(partial(_multiply, min_ratio=min_ratio), groups))

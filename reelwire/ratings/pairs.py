@@ -26,16 +26,20 @@ STRONG_OVERLAP = 0.2
 ROWS_PER_CELL = 4
 
 
-def _title_pairs(cells: DataFrame, min_co_occurrence: int) -> DataFrame:
-    """Each unordered pair ``(id_a, id_b)`` with enough shared raters; its score may be null."""
-    owned = cells.select("user_id", "title_id", "rating").toDF("owner", "item", "value")
+def _title_pairs(rated: DataFrame, min_co_occurrence: int) -> DataFrame:
+    """Each unordered pair ``(id_a, id_b)`` with enough shared raters; its score may be null.
+
+    ``rated`` is a written table of the matrix's cells or of its entries. The product averages
+    entries on its way, so a job with no other use for the cells saves a shuffle of all ratings.
+    """
+    owned = rated.select("user_id", "title_id", "rating").toDF("owner", "item", "value")
     summed = pair_moments(owned, min_co_occurrence)
     pairs = summed.select("item_x", "item_y", moments.pearson(), "n")
     return pairs.toDF("id_a", "id_b", "score", "co_occurrence")
 
 
-def _scored_pairs(matrix: RatingMatrix, min_co_occurrence: int, min_score: float) -> DataFrame:
-    pairs = _title_pairs(matrix.cells, min_co_occurrence)
+def _scored_pairs(rated: DataFrame, min_co_occurrence: int, min_score: float) -> DataFrame:
+    pairs = _title_pairs(rated, min_co_occurrence)
     return materialize(pairs.where(F.col("score") >= min_score))
 
 
@@ -55,11 +59,9 @@ def _in_title_order(pairs: DataFrame, *measures: str) -> DataFrame:
     return pairs.select(first.alias("title_a"), second.alias("title_b"), *measures)
 
 
-def _neighbours(
-    matrix: RatingMatrix, min_co_occurrence: int, k: int, titles: DataFrame
-) -> DataFrame:
+def _neighbours(rated: DataFrame, min_co_occurrence: int, k: int, titles: DataFrame) -> DataFrame:
     """The ``k`` most similar titles of each ``target_id``, with their columns in ``titles``."""
-    pairs = _scored_pairs(matrix, min_co_occurrence, -1.0)
+    pairs = _scored_pairs(rated, min_co_occurrence, -1.0)
     directions = [
         F.struct(F.col(target).alias("target_id"), F.col(title).alias("title_id"))
         for target, title in (("id_a", "id_b"), ("id_b", "id_a"))
@@ -75,7 +77,8 @@ def similar_movies_all(
     """The ``k`` most correlated titles of every title."""
     titles = matrix.titles.select("title_id", "title", F.col("rating_count").alias("strength"))
     targets = matrix.titles.select("title_id", "title").toDF("target_id", "target")
-    listed = _neighbours(matrix, min_co_occurrence, k, titles).join(targets, "target_id")
+    rated = materialize(matrix.entries(min_co_occurrence))
+    listed = _neighbours(rated, min_co_occurrence, k, titles).join(targets, "target_id")
     return listed.select("target", "rank", *SIMILARITY_COLUMNS)
 
 
@@ -85,7 +88,8 @@ def highly_similar_pairs(
     min_co_occurrence: int = MIN_CO_OCCURRENCE,
 ) -> DataFrame:
     """All pairs of titles that pass both thresholds."""
-    pairs = _scored_pairs(matrix, min_co_occurrence, min_score)
+    rated = materialize(matrix.entries(min_co_occurrence))
+    pairs = _scored_pairs(rated, min_co_occurrence, min_score)
     named = _with_both_sides(pairs, matrix.titles.select("title_id", "title"))
     return _in_title_order(named, "score", "co_occurrence")
 
@@ -107,7 +111,8 @@ def title_clusters(
     min_co_occurrence: int = MIN_CO_OCCURRENCE,
 ) -> DataFrame:
     """Families of titles joined by chains of similar pairs, each named by its first title."""
-    links = _scored_pairs(matrix, min_co_occurrence, min_score)
+    rated = materialize(matrix.entries(min_co_occurrence))
+    links = _scored_pairs(rated, min_co_occurrence, min_score)
     ends = links.select(F.explode(F.array("id_a", "id_b")).alias("title_id"))
     members = materialize(
         connected_components(links, "id_a", "id_b")
@@ -145,7 +150,8 @@ def recommend_from_similar(
     that sums them, where a cell is the row that has no score.
     """
     titles, _ = number_rows(matrix.titles.select("title_id", "title"), ["title"], "title_pos")
-    positive = _neighbours(matrix, min_co_occurrence, NEIGHBOURS, titles).where(F.col("score") > 0)
+    nearest = _neighbours(matrix.cells, min_co_occurrence, NEIGHBOURS, titles)
+    positive = nearest.where(F.col("score") > 0)
     positive = materialize(positive.select("target_id", "title_id", "title_pos", "title", "score"))
     names = materialize(positive.select("title_id", "title").distinct())
     lists = positive.groupBy(F.col("target_id").alias("rated_id")).agg(

@@ -7,12 +7,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from reelwire.operators import co_occurrence, tile_product
 from reelwire.operators.skew import MAX_SHARDS, ROWS_PER_TASK_SETTING, HotKeys
-from tests.support.frames import assert_rows, plan_of, session_settings
-from tests.test_operators import cell_table
+from reelwire.scratch import materialize
+from tests.support.frames import assert_rows, frame, plan_of, session_settings
+from tests.test_operators import cell_table, skewed_matrix
 
 
 def sparse_lists(owners: int, items: int) -> list[list[int]]:
@@ -92,3 +94,16 @@ def test_cells_are_sorted_by_one_number_and_travel_with_short_ids(spark):
     assert rows.agg(F.max(F.size("items"))).head()[0] == 2
     ends = F.least("item_x", "item_y"), F.greatest("item_x", "item_y")
     assert_rows(co_occurrence.pair_moments(cells, 2).select(*ends, "n"), shared_counts(lists, 2))
+
+
+@pytest.mark.parametrize("busy_owner_cells", [20, 500, 100_000])
+def test_repeated_rows_count_as_one_cell_with_their_mean(spark, busy_owner_cells):
+    pick = random.Random(5)
+    given = {cell: pick.choices(range(-1, 7), k=pick.randint(1, 3)) for cell in skewed_matrix()}
+    given[max(given)] *= 3000
+    rows = [(*cell, value) for cell, values in given.items() for value in values]
+    repeated = materialize(frame(spark, "owner long, item long, value int", *rows))
+    means = cell_table(spark, {cell: sum(values) / len(values) for cell, values in given.items()})
+    expected = co_occurrence.pair_moments(means, 6).collect()
+    assert expected
+    assert_rows(co_occurrence.pair_moments(repeated, 6, busy_owner_cells), expected)
