@@ -29,7 +29,6 @@ _SHARD_NUMBERS = MAX_SHARDS + 1
 # A tag's two upper bits give the role. The others count halves, or are all set.
 _OPENS_OWNER, _HIGH, _SPELLED_OUT = 128, 64, 63
 _CELL_KEY = ("owner", "route", "item")
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def route(blocks: int) -> Column:
@@ -42,12 +41,11 @@ def copy_of_route(blocks: int) -> Column:
     return F.expr(f"route div {2 * blocks * _SHARD_NUMBERS**2}")
 
 
-def _runs(owners: np.ndarray, routes: np.ndarray, blocks: int) -> dict[str, np.ndarray]:
-    """The parts of each ``route``, and a ``draw`` that depends on the owner alone."""
+def _runs(draw: np.ndarray, routes: np.ndarray, blocks: int) -> dict[str, np.ndarray]:
+    """The parts of each ``route``, beside its owner's ``draw``."""
     rest, shards = np.divmod(routes, _SHARD_NUMBERS)
     rest, block = np.divmod(rest, 2 * blocks)
     copy, copies = np.divmod(rest, _SHARD_NUMBERS)
-    draw = (owners.astype(np.uint64) * _HASH_FACTOR >> np.uint64(32)).astype(np.int64)
     return {SALT: copy, SHARDS: copies, "block": block, "shards": shards, "draw": draw}
 
 
@@ -124,11 +122,11 @@ def _tile_numbers(run: dict, low: np.ndarray, high: np.ndarray, blocks: int) ->
 def _sorted_cells(owners: pa.Table) -> dict[str, np.ndarray]:
     """The columns of these rows in order, with the repeats of a cell reduced to their mean."""
     rows = owners.combine_chunks().sort_by([(name, "ascending") for name in _CELL_KEY])
-    key = {name: rows[name].to_numpy() for name in _CELL_KEY}
-    starts = np.flatnonzero(changes(*key.values()))
-    sums = np.add.reduceat(rows["value"].to_numpy().astype(np.float64), starts)
+    column = {name: rows[name].to_numpy() for name in rows.column_names}
+    starts = np.flatnonzero(changes(*(column[name] for name in _CELL_KEY)))
+    sums = np.add.reduceat(column["value"].astype(np.float64), starts)
     means = sums / np.diff(starts, append=len(rows))
-    return {name: values[starts] for name, values in key.items()} | {"value": means}
+    return {name: values[starts] for name, values in column.items()} | {"value": means}
 
 
 def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa.RecordBatch]:
@@ -140,7 +138,7 @@ def _pack(owners: pa.Table, blocks: int, min_ratio: float | None) -> Iterator[pa
     # Every cell is here twice: first as a low cell, then as a high one.
     cells = {"item": np.tile(items, 2), "value": np.tile(column["value"], 2)}
     cells["tag"] = np.concatenate([np.where(opens_run, tags | _OPENS_OWNER, tags), tags | _HIGH])
-    run = _runs(column["owner"][starts], column["route"][starts], blocks)
+    run = _runs(column["draw"][starts], column["route"][starts], blocks)
     sizes = np.diff(starts, append=len(items))
     least, most = (pick.reduceat(column["value"], starts) for pick in (np.minimum, np.maximum))
 
